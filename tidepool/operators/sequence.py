@@ -99,7 +99,9 @@ def ordered_scan(
     lags: Mapping[str, tuple[str, int]] | None = None,
     running: Mapping[str, tuple[str, str | None]] | None = None,
     following: Mapping[str, str] | None = None,
+    prior: Mapping[str, tuple[str, str | None]] | None = None,
     position: str | None = None,
+    remaining: str | None = None,
     block_on: str | None = None,
     block_rows: int | None = None,
 ) -> DataFrame:
@@ -112,14 +114,18 @@ def ordered_scan(
     key's rows up to and including this one (``count`` with column None counts rows).
     ``following``: output -> column: the first non-null value of the column
     among strictly later rows of the key, or null.
+    ``prior``: like ``running`` but over strictly earlier rows only (null or
+    0 for the first row).
     ``position``: output for the 0-based index of the row within its key.
+    ``remaining``: output for the number of strictly later rows of the key.
     ``block_on``: numeric or time column, rising with ``order``; defaults to
     the first order column.
     """
     lags = dict(lags or {})
     running = dict(running or {})
     following = dict(following or {})
-    for op, _ in running.values():
+    prior = dict(prior or {})
+    for op, _ in list(running.values()) + list(prior.values()):
         if op not in _RUNNING_OPS:
             raise ValueError(f"unknown running op {op!r}")
 
@@ -151,6 +157,8 @@ def ordered_scan(
         *[F.lag(F.col(c), k).over(w).alias(f"{_P}l_{n}") for n, (c, k) in lags.items()],
         *[run_agg(op, c, upto).alias(f"{_P}r_{n}") for n, (op, c) in running.items()],
         *[F.last(F.col(c), ignorenulls=True).over(rev_before).alias(f"{_P}f_{n}") for n, c in following.items()],
+        *[run_agg(op, c, w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"{_P}p_{n}") for n, (op, c) in prior.items()],
+        *([F.count(F.lit(1)).over(rev_before).alias(f"{_P}rem")] if remaining else []),
     )
 
     # Per-block summaries of split keys, then what each block inherits.
@@ -159,7 +167,7 @@ def ordered_scan(
     lag_src = list(dict.fromkeys(c for c, _ in lags.values()))
     depth = max((k for _, k in lags.values()), default=0)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_cnt")]
-    for n, (op, c) in running.items():
+    for n, (op, c) in list(running.items()) + [(f"p_{n}", v) for n, v in prior.items()]:
         if op == "count":
             aggs.append(F.count(F.lit(1) if c is None else F.col(c)).alias(f"_t_{n}"))
         else:
@@ -187,8 +195,11 @@ def ordered_scan(
     bw = Window.partitionBy(*keys).orderBy(f"{_P}blk")
     before = bw.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*keys).orderBy(F.col(f"{_P}blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols: list[Column] = [F.sum("_cnt").over(before).alias(f"{_P}c_cnt")]
-    for n, (op, _) in running.items():
+    carry_cols: list[Column] = [
+        F.sum("_cnt").over(before).alias(f"{_P}c_cnt"),
+        F.sum("_cnt").over(after).alias(f"{_P}c_rem"),
+    ]
+    for n, (op, _) in list(running.items()) + [(f"p_{n}", v) for n, v in prior.items()]:
         agg = "sum" if op in ("sum", "count") else op
         carry_cols.append(getattr(F, agg)(F.col(f"_t_{n}")).over(before).alias(f"{_P}c_{n}"))
     for n in following:
@@ -196,9 +207,9 @@ def ordered_scan(
     if depth:
         empty = F.filter(F.col("_tail"), lambda x: F.lit(False))
         pieces = [F.coalesce(F.lag("_tail", k).over(bw), empty) for k in range(depth, 0, -1)]
-        prior = F.concat(*pieces)
+        prev_rows = F.concat(*pieces)
         carry_cols.append(
-            F.slice(prior, F.greatest(F.size(prior) - F.lit(depth) + 1, F.lit(1)), depth).alias(f"{_P}c_tail")
+            F.slice(prev_rows, F.greatest(F.size(prev_rows) - F.lit(depth) + 1, F.lit(1)), depth).alias(f"{_P}c_tail")
         )
     carries = summary.select(*[F.col(c).alias(f"{_P}j{i}") for i, c in enumerate(part)], *carry_cols)
 
@@ -214,8 +225,12 @@ def ordered_scan(
         idx = F.size(tail) - F.lit(k) + rn
         from_tail = F.when(tail.isNotNull() & (idx >= 1), F.element_at(tail, idx.cast("int"))[f"_s{lag_src.index(c)}"])
         result.append(F.when(rn > k, F.col(f"{_P}l_{n}")).otherwise(from_tail).alias(n))
-    for n, (op, _) in running.items():
-        loc, car = F.col(f"{_P}r_{n}"), F.col(f"{_P}c_{n}")
+    if remaining:
+        result.append((F.col(f"{_P}rem") + F.coalesce(F.col(f"{_P}c_rem"), F.lit(0))).cast("long").alias(remaining))
+    combos = [(n, op, f"{_P}r_{n}", f"{_P}c_{n}") for n, (op, _c) in running.items()]
+    combos += [(n, op, f"{_P}p_{n}", f"{_P}c_p_{n}") for n, (op, _c) in prior.items()]
+    for n, op, loc_name, car_name in combos:
+        loc, car = F.col(loc_name), F.col(car_name)
         if op in ("sum", "count"):
             val = F.coalesce(loc + car, loc, car)
         elif op == "max":
