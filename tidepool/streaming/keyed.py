@@ -1,0 +1,119 @@
+"""Keyed state on streams: per-key memory kept across micro-batches.
+
+Rows of a key reach the state function unsorted, so each function first sorts
+the key's new rows by the arrival-order columns, then continues from the state
+left by the previous micro-batch.  This relies on a key's arrival order rising
+across micro-batches, which holds when a key lives in one topic partition (the
+usual key-hashed partitioning) or when files land in arrival order.
+
+State is small per key (a pending value, a partial group, the last action)
+and is checkpointed with the query, so a stopped job resumes where it left off.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+PAIR_MEAN_SCHEMA = "metric_key bigint, chunk_no bigint, average bigint, part_no int, msg_offset bigint"
+PAIR_MEAN_STATE = "pending boolean, value bigint, next_chunk bigint"
+
+GROUP_SCHEMA = "part_no int, msg_offset bigint, metric_key bigint, metric_value bigint, group_no bigint"
+GROUP_STATE = "offsets array<bigint>, keys array<bigint>, vals array<bigint>, next_group bigint"
+
+PAIR_SCHEMA = "user_id bigint, prev_seq bigint, prev_action string, seq bigint, action string, ts_ms bigint"
+PAIR_STATE = "seq bigint, action string, has_action boolean"
+
+
+def _sorted(frames: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    rows = pd.concat(list(frames), ignore_index=True)
+    return rows.sort_values(list(order), kind="stable").reset_index(drop=True)
+
+
+def _half_toward_zero(total: int) -> int:
+    """``total / 2`` truncated toward zero, exact for Python integers."""
+    return total // 2 if total >= 0 else -((-total) // 2)
+
+
+def _pair_means(key, frames, state: GroupState):
+    rows = _sorted(frames, ["kts", "part_no", "msg_offset"])
+    pending, value, chunk = (state.get if state.exists else (False, None, 0))
+    out = []
+    for v, part, offset in zip(rows["metric_value"], rows["part_no"], rows["msg_offset"]):
+        if pending:
+            out.append((key[0], chunk, _half_toward_zero(int(value) + int(v)), int(part), int(offset)))
+            pending, value, chunk = False, None, chunk + 1
+        else:
+            pending, value = True, int(v)
+    state.update((pending, value, chunk))
+    yield pd.DataFrame(out, columns=["metric_key", "chunk_no", "average", "part_no", "msg_offset"])
+
+
+def stream_pair_means(valid: DataFrame) -> DataFrame:
+    """Integer mean of each consecutive pair of a key's values, on a stream.
+
+    ``valid`` has metric_key, metric_value, kts, part_no and msg_offset.  A
+    key's unpaired last value waits in state for the next micro-batch.
+    """
+    cols = valid.select("metric_key", "metric_value", "kts", "part_no", "msg_offset")
+    return cols.groupBy("metric_key").applyInPandasWithState(
+        _pair_means, PAIR_MEAN_SCHEMA, PAIR_MEAN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _groups_of_two(key, frames, state: GroupState):
+    rows = _sorted(frames, ["msg_offset"])
+    if state.exists:
+        offsets, keys, vals, group = state.get
+        offsets, keys, vals = list(offsets), list(keys), list(vals)
+    else:
+        offsets, keys, vals, group = [], [], [], 0
+    out = []
+    for o, k, v in zip(rows["msg_offset"], rows["metric_key"], rows["metric_value"]):
+        offsets.append(int(o))
+        keys.append(int(k))
+        vals.append(int(v))
+        if len(offsets) == 2:
+            out.extend((key[0], offsets[i], keys[i], vals[i], group) for i in range(2))
+            offsets, keys, vals, group = [], [], [], group + 1
+    state.update((offsets, keys, vals, group))
+    yield pd.DataFrame(out, columns=["part_no", "msg_offset", "metric_key", "metric_value", "group_no"])
+
+
+def stream_groups_of_two(valid: DataFrame) -> DataFrame:
+    """Release each partition's records in complete groups of two, by offset.
+
+    The buffer belongs to the partition (``part_no``); an incomplete group
+    stays in state, across restarts, until its second record arrives.
+    """
+    cols = valid.select("part_no", "msg_offset", "metric_key", "metric_value")
+    return cols.groupBy("part_no").applyInPandasWithState(
+        _groups_of_two, GROUP_SCHEMA, GROUP_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _previous_action(key, frames, state: GroupState):
+    rows = _sorted(frames, ["arrived_at", "seq"])
+    prev_seq, prev_action, has = state.get if state.exists else (None, None, False)
+    out = []
+    for seq, action, ts in zip(rows["seq"], rows["action"], rows["ts_ms"]):
+        action = None if pd.isna(action) else action
+        if has:
+            out.append((key[0], prev_seq, prev_action, int(seq), action, int(ts)))
+        prev_seq, prev_action, has = int(seq), action, True
+    state.update((prev_seq, prev_action, has))
+    yield pd.DataFrame(out, columns=["user_id", "prev_seq", "prev_action", "seq", "action", "ts_ms"])
+
+
+def stream_action_pairs(actions: DataFrame) -> DataFrame:
+    """Each action with the user's previous action in arrival order, on a stream.
+
+    Only the last action of each user is kept in state.
+    """
+    cols = actions.where("user_id IS NOT NULL").select("user_id", "seq", "action", "ts_ms", "arrived_at")
+    return cols.groupBy("user_id").applyInPandasWithState(
+        _previous_action, PAIR_SCHEMA, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
+    )
