@@ -9,7 +9,11 @@ def first_delivery(df: DataFrame, id_col: str = "log_id") -> DataFrame:
     """One row per event id.
 
     A redelivered row is an exact copy of the first delivery, so any copy can
-    stand for the event.  The hash aggregate collapses copies map-side before
-    the shuffle, so an id delivered many times does not overload one task.
+    stand for the event.  In batch this is a plain ``distinct``: a hash
+    aggregate on the whole row that collapses copies map-side before the
+    shuffle, so an id delivered many times does not overload one task.  On a
+    stream the ids seen so far are kept in the state store.
     """
-    return df.dropDuplicates([id_col])
+    if df.isStreaming:
+        return df.dropDuplicates([id_col])
+    return df.distinct()

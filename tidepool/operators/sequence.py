@@ -61,12 +61,23 @@ def _numeric_block_column(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot cut key ranges on column {name!r} of type {dtype.simpleString()}")
 
 
-def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None) -> DataFrame:
+# At most this many split keys are broadcast; beyond it the key table is joined
+# with a shuffle (rare: it takes that many keys of ``block_rows`` rows each).
+MAX_BROADCAST_SPLIT_KEYS = 200_000
+
+
+def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None) -> DataFrame | None:
     """Add ``__tp_blk`` (block number within the key) and ``__tp_split``.
 
     A key with more than ``block_rows`` rows is cut into ``ceil(n / block_rows)``
     equal-width ranges of ``block_on``; block numbers rise with ``block_on``, so
     the key's order is (block, order).  Other keys are one block, number 0.
+    Returns None when no key needs splitting.
+
+    The split keys are found with one aggregate pass (partial aggregation, so
+    no skew) and fetched: there are at most ``rows / block_rows`` of them.  Up
+    to ``MAX_BROADCAST_SPLIT_KEYS`` they are broadcast; more are joined with a
+    shuffle.
     """
     limit = _block_rows(df, block_rows)
     bo = _numeric_block_column(df, block_on)
@@ -76,13 +87,19 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
         .where(F.col("_n") > limit)
         .select(
             *[F.col(k).alias(f"{_P}k{i}") for i, k in enumerate(keys)],
-            F.col("_lo").alias(f"{_P}lo"),
-            (F.floor((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(limit))) + 1).alias(f"{_P}w"),
+            F.col("_lo").cast("double").alias(f"{_P}lo"),
+            (F.floor((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(limit))) + 1).cast("double").alias(f"{_P}w"),
         )
     )
-    # At most rows / block_rows keys qualify, so the broadcast side is bounded.
+    found = stats.limit(MAX_BROADCAST_SPLIT_KEYS + 1).collect()
+    if not found:
+        return None
+    if len(found) <= MAX_BROADCAST_SPLIT_KEYS:
+        side = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
+    else:
+        side = stats
     cond = [F.col(k).eqNullSafe(F.col(f"{_P}k{i}")) for i, k in enumerate(keys)]
-    joined = df.join(F.broadcast(stats), cond, "left")
+    joined = df.join(side, cond, "left")
     blk = F.coalesce(F.floor((bo - F.col(f"{_P}lo")) / F.col(f"{_P}w")).cast("long"), F.lit(0).cast("long"))
     return joined.select(
         *df.columns,
@@ -136,6 +153,8 @@ def ordered_scan(
         keys = [f"{_P}all"]
     order = list(order)
     blocked = assign_blocks(df, keys, block_on or order[0], block_rows)
+    if blocked is None:
+        return _single_block_scan(df, keys, order, base_cols, lags, running, following, prior, position, remaining)
 
     part = keys + [f"{_P}blk"]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -241,3 +260,29 @@ def ordered_scan(
     for n in following:
         result.append(F.coalesce(F.col(f"{_P}f_{n}"), F.col(f"{_P}c_{n}")).alias(n))
     return out.select(*[F.col(c) for c in base_cols], *result)
+
+
+def _single_block_scan(df, keys, order, base_cols, lags, running, following, prior, position, remaining):
+    """The scan when no key needs splitting: one window per key, nothing to carry."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rev_before = (
+        Window.partitionBy(*keys)
+        .orderBy(*[F.col(c).desc_nulls_last() for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def agg(op: str, col: str | None, frame):
+        if op == "count":
+            return F.count(F.lit(1) if col is None else F.col(col)).over(frame)
+        return getattr(F, op)(F.col(col)).over(frame)
+
+    cols: list[Column] = []
+    if position:
+        cols.append((F.row_number().over(w) - 1).cast("long").alias(position))
+    cols += [F.lag(F.col(c), k).over(w).alias(n) for n, (c, k) in lags.items()]
+    if remaining:
+        cols.append(F.count(F.lit(1)).over(rev_before).cast("long").alias(remaining))
+    cols += [agg(op, c, w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(n) for n, (op, c) in running.items()]
+    cols += [agg(op, c, w.rowsBetween(Window.unboundedPreceding, -1)).alias(n) for n, (op, c) in prior.items()]
+    cols += [F.last(F.col(c), ignorenulls=True).over(rev_before).alias(n) for n, c in following.items()]
+    return df.select(*[F.col(c) for c in base_cols], *cols)
