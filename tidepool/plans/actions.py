@@ -27,6 +27,7 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_user_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's actions counted per action (as written) and epoch-aligned hour."""
     acts = _actions(spark, data_dir)
     return acts.groupBy("user_id", window_start_ms(F.col("ts_ms"), HOUR_MS).alias("window_start_ms"), "action").agg(
         F.count(F.lit(1)).alias("actions")
@@ -84,7 +85,11 @@ def rule_matches(actions: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule alerts over the whole action table (the batch form of the rule job)."""
+    """Rule alerts over the whole action table (the batch form of the rule job).
+
+    Useful to replay the rule table's history over stored actions, for example
+    to check a new rule before it goes live.
+    """
     return rule_matches(_actions(spark, data_dir), read_table(spark, data_dir, "action_rules"))
 
 

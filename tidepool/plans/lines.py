@@ -16,6 +16,7 @@ def line_count_window(lines: DataFrame) -> DataFrame:
 
 
 def line_count_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On every line, the ids of the last three lines with exactly its text."""
     return line_count_window(read_table(spark, data_dir, "text_lines"))
 
 

@@ -46,6 +46,7 @@ def fail_pairs(logins: DataFrame) -> DataFrame:
 
 
 def consecutive_fail_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of directly consecutive failed logins of a user less than 5 s apart."""
     return fail_pairs(_events(spark, data_dir, "login_log", "user_id"))
 
 
@@ -116,11 +117,13 @@ def classify_creates(pays: DataFrame) -> DataFrame:
 
 
 def paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order creations with the first later payment of the order, when it came within 600 s."""
     c = classify_creates(_events(spark, data_dir, "pay_log", "order_id"))
     return c.where("matched").drop("matched")
 
 
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order creations without a payment within 600 s (the end of input times out the rest)."""
     c = classify_creates(_events(spark, data_dir, "pay_log", "order_id"))
     return c.where(~F.col("matched")).select(
         "order_id", "create_log_id", "create_ts_ms", (F.col("create_ts_ms") + F.lit(PAY_WITHIN_MS)).alias("timeout_ts_ms")
@@ -175,6 +178,7 @@ def positive_spend():
 
 
 def spend_burst_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spends starting five or more positive spends of an account within 24 h, with match counts."""
     spends = _events(spark, data_dir, "money_log", None)
     return repeated_within_starts(
         spends, ["uid"], "ts_ms", "log_id", positive_spend(), BURST_MIN_SPENDS, BURST_WITHIN_MS
@@ -182,6 +186,7 @@ def spend_burst_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_burst_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match of five or more positive spends within 24 h, one row per (start, length)."""
     spends = _events(spark, data_dir, "money_log", None)
     return repeated_within_matches(
         spends, ["uid"], "ts_ms", "log_id", positive_spend(), BURST_MIN_SPENDS, BURST_WITHIN_MS
