@@ -1,0 +1,38 @@
+"""Generated sequences, as batch DataFrames or rate-driven streams.
+
+These replace hand-written generator loops: Spark's ``range`` and ``rate``
+sources produce the numbers in parallel, and a projection shapes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def numbered_rows(spark: SparkSession, count: int, prefix: str = "name", start: int = 1) -> DataFrame:
+    """``(prefix + n, n)`` for n from ``start``: one sequence, generated in parallel."""
+    return spark.range(start, start + count).select(
+        F.concat(F.lit(prefix), F.col("id").cast("string")).alias("name"), F.col("id").cast("int").alias("num")
+    )
+
+
+def counter_strings(spark: SparkSession, count: int) -> DataFrame:
+    """``"0", "1", ...`` as a ``value`` column."""
+    return spark.range(count).select(F.col("id").cast("string").alias("value"))
+
+
+def per_task_copies(seq: DataFrame, tasks: int, suffix: str = "") -> DataFrame:
+    """Every value once per producing task, as when each of ``tasks`` parallel
+    producers emits the whole sequence; ``suffix`` is appended to each value."""
+    copies = seq.select(F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"), "*")
+    return copies.withColumn("value", F.concat(F.col("value"), F.lit(suffix)))
+
+
+def numbered_stream(spark: SparkSession, rows_per_second: int = 1, prefix: str = "name") -> DataFrame:
+    """A live stream of ``(prefix + n, n)`` from Spark's rate source, n from 1."""
+    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return rate.select(
+        F.concat(F.lit(prefix), (F.col("value") + 1).cast("string")).alias("name"),
+        (F.col("value") + 1).cast("int").alias("num"),
+    )
