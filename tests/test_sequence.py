@@ -71,3 +71,19 @@ def test_global_sequence_without_keys(spark):
     for rid, _, v in ordered:
         best = v if best is None else max(best, v)
         assert got[rid] == best
+
+
+def test_bursty_hot_key_blocks_stay_near_the_limit(spark):
+    from tidepool.operators.sequence import assign_blocks
+
+    # Half of the hot key's rows fall in a tenth of its time range.
+    burst = [(i, "hot", 1000 + i * 25) for i in range(4000)]
+    spread = [(4000 + i, "hot", i * 250) for i in range(4000)]
+    cold = [(9000 + i, f"k{i % 7}", i) for i in range(300)]
+    df = spark.createDataFrame(burst + spread + cold, "id long, k string, ts long")
+    blocks = assign_blocks(df, ["k"], "ts", 500)
+    sizes = [r["count"] for r in blocks.where("k = 'hot'").groupBy("__tp_blk").count().collect()]
+    assert sum(sizes) == 8000
+    # At most the limit plus one cell of rows, far below the 2,500 of equal-width blocks.
+    assert max(sizes) <= 2 * 500
+    assert blocks.where("k != 'hot'").where("__tp_blk != 0 OR __tp_split").count() == 0

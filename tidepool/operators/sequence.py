@@ -61,50 +61,79 @@ def _numeric_block_column(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot cut key ranges on column {name!r} of type {dtype.simpleString()}")
 
 
-# At most this many split keys are broadcast; beyond it the key table is joined
-# with a shuffle (rare: it takes that many keys of ``block_rows`` rows each).
+# At most this many split keys (or cells of split keys) are broadcast; beyond
+# it the tables are joined with a shuffle.
 MAX_BROADCAST_SPLIT_KEYS = 200_000
+# Each split key's range is first cut into this many cells per block; blocks
+# are then formed from whole cells by cumulative row count.
+CELLS_PER_BLOCK = 16
 
 
 def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None) -> DataFrame | None:
     """Add ``__tp_blk`` (block number within the key) and ``__tp_split``.
 
-    A key with more than ``block_rows`` rows is cut into ``ceil(n / block_rows)``
-    equal-width ranges of ``block_on``; block numbers rise with ``block_on``, so
-    the key's order is (block, order).  Other keys are one block, number 0.
+    Keys with more than ``block_rows`` rows are split into ordered blocks of
+    about ``block_rows`` rows each; block numbers rise with ``block_on``, so a
+    key's order is (block, order).  Other keys are one block, number 0.
     Returns None when no key needs splitting.
 
-    The split keys are found with one aggregate pass (partial aggregation, so
-    no skew) and fetched: there are at most ``rows / block_rows`` of them.  Up
-    to ``MAX_BROADCAST_SPLIT_KEYS`` they are broadcast; more are joined with a
-    shuffle.
+    1. One aggregate pass (partial aggregation, so no skew) counts each key's
+       rows and the range of ``block_on``; keys over the limit are fetched:
+       there are at most ``rows / block_rows`` of them.
+    2. Each split key's range is cut into ``CELLS_PER_BLOCK`` equal-width cells
+       per block needed, and its rows are counted per cell (again partial
+       aggregation, over the split keys' rows only).
+    3. Cells are assigned to blocks by the key's cumulative row count, so a
+       burst in time does not put most of a key into one block; only a single
+       cell holding more than ``block_rows`` rows can exceed the size.
+    The split-key and cell tables are bounded by ``rows / block_rows`` (times
+    the cells per block) and broadcast up to ``MAX_BROADCAST_SPLIT_KEYS`` rows.
     """
     limit = _block_rows(df, block_rows)
+    spark = df.sparkSession
     bo = _numeric_block_column(df, block_on)
+    kcols = [f"{_P}k{i}" for i in range(len(keys))]
     stats = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(bo).alias("_lo"), F.max(bo).alias("_hi"))
         .where(F.col("_n") > limit)
         .select(
-            *[F.col(k).alias(f"{_P}k{i}") for i, k in enumerate(keys)],
+            *[F.col(k).alias(c) for k, c in zip(keys, kcols)],
             F.col("_lo").cast("double").alias(f"{_P}lo"),
-            (F.floor((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / F.lit(limit))) + 1).cast("double").alias(f"{_P}w"),
+            (
+                (F.col("_hi") - F.col("_lo") + 1).cast("double")
+                / (F.ceil(F.col("_n") / F.lit(limit)) * F.lit(CELLS_PER_BLOCK))
+            ).alias(f"{_P}cw"),
         )
     )
     found = stats.limit(MAX_BROADCAST_SPLIT_KEYS + 1).collect()
     if not found:
         return None
-    if len(found) <= MAX_BROADCAST_SPLIT_KEYS:
-        side = F.broadcast(df.sparkSession.createDataFrame(found, stats.schema))
-    else:
-        side = stats
-    cond = [F.col(k).eqNullSafe(F.col(f"{_P}k{i}")) for i, k in enumerate(keys)]
-    joined = df.join(side, cond, "left")
-    blk = F.coalesce(F.floor((bo - F.col(f"{_P}lo")) / F.col(f"{_P}w")).cast("long"), F.lit(0).cast("long"))
+    hot = spark.createDataFrame(found, stats.schema) if len(found) <= MAX_BROADCAST_SPLIT_KEYS else stats
+    same_key = [F.col(k).eqNullSafe(F.col(c)) for k, c in zip(keys, kcols)]
+    cell = F.floor((bo - F.col(f"{_P}lo")) / F.col(f"{_P}cw")).cast("long")
+    with_cell = df.join(F.broadcast(hot) if hot is not stats else hot, same_key, "left").withColumn(f"{_P}cell", cell)
+
+    hist = (
+        with_cell.where(F.col(f"{_P}cell").isNotNull())
+        .groupBy(*kcols, f"{_P}cell")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    before = Window.partitionBy(*kcols).orderBy(f"{_P}cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = hist.select(
+        *kcols, f"{_P}cell",
+        F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.lit(limit)).cast("long").alias(f"{_P}blk"),
+    )
+    cell_rows = cells.limit(MAX_BROADCAST_SPLIT_KEYS + 1).collect()
+    if len(cell_rows) <= MAX_BROADCAST_SPLIT_KEYS:
+        cells = F.broadcast(spark.createDataFrame(cell_rows, cells.schema))
+    cells = cells.select(*[F.col(c).alias(c + "c") for c in kcols], F.col(f"{_P}cell").alias(f"{_P}cellc"), f"{_P}blk")
+    same_cell = [F.col(c).eqNullSafe(F.col(c + "c")) for c in kcols] + [F.col(f"{_P}cell") == F.col(f"{_P}cellc")]
+    joined = with_cell.join(cells, same_cell, "left")
     return joined.select(
         *df.columns,
-        F.greatest(blk, F.lit(0).cast("long")).alias(f"{_P}blk"),
-        F.col(f"{_P}w").isNotNull().alias(f"{_P}split"),
+        F.coalesce(F.col(f"{_P}blk"), F.lit(0).cast("long")).alias(f"{_P}blk"),
+        F.col(f"{_P}cw").isNotNull().alias(f"{_P}split"),
     )
 
 
