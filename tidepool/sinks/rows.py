@@ -8,11 +8,17 @@ the partition and epoch, so a writer can make a retried epoch idempotent.
 
 from __future__ import annotations
 
+import sys
 import json
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark import cloudpickle
+
+# Functions here run on executors; ship them with the job rather than
+# requiring the package to be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def foreach_rows(stream: DataFrame, writer) -> DataStreamWriter:

@@ -12,11 +12,17 @@ and is checkpointed with the query, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark import cloudpickle
+
+# Functions here run on executors; ship them with the job rather than
+# requiring the package to be installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_MEAN_SCHEMA = "metric_key bigint, chunk_no bigint, average bigint, part_no int, msg_offset bigint"
 PAIR_MEAN_STATE = "pending boolean, value bigint, next_chunk bigint"
