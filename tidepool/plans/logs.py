@@ -283,3 +283,28 @@ SELECT 'login' AS source, log_id, user_id AS entity_id, state, ts_ms FROM login_
 UNION ALL
 SELECT 'pay', log_id, order_id, state, ts_ms FROM pay_log
 """
+
+
+def payment_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of creation: paid creations and the milliseconds from create to payment.
+
+    Uses the same pairing as ``paid_orders``; the median is exact (the
+    percentile of each hour's paid creations).
+    """
+    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id")).where("matched")
+    latency = F.col("pay_ts_ms") - F.col("create_ts_ms")
+    return c.groupBy(window_start_ms(F.col("create_ts_ms"), HOUR_MS).alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("paid"),
+        F.min(latency).alias("min_latency_ms"),
+        F.percentile(latency, 0.5).alias("median_latency_ms"),
+        F.max(latency).alias("max_latency_ms"),
+    )
+
+
+PAYMENT_LATENCY_HOURLY_SQL = _CLASSIFIED_SQL + """
+SELECT create_ts_ms - (create_ts_ms % 3600000 + 3600000) % 3600000 AS hour_start_ms, count(*)::BIGINT AS paid,
+       min(pay_ts_ms - create_ts_ms) AS min_latency_ms,
+       quantile_cont(pay_ts_ms - create_ts_ms, 0.5) AS median_latency_ms,
+       max(pay_ts_ms - create_ts_ms) AS max_latency_ms
+FROM c WHERE matched GROUP BY 1
+"""
