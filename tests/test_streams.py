@@ -108,3 +108,17 @@ def test_ingest_stamps(spark):
     assert all(before <= r.ingest_time[:19] <= after for r in rows)
     assert {r.digit for r in rows} == {"0", "1", "2", "3", "4"}
     _compare(out.select("line_id", "value"), oracle.duck(src), streams.INGEST_STAMP_SQL)
+
+
+@pytest.mark.parametrize("name", ["word_count_stream_job", "keyed_average_job", "rule_alert_job"])
+def test_stream_job_on_empty_folder(spark, scratch, name):
+    _, fn, _ = KEYED[name]
+    kwargs = {"rules_path": os.path.join(oracle.data_dir(SOURCE), "action_rules.parquet")} if name == "rule_alert_job" else {}
+    os.makedirs(os.path.join(scratch, "landed"))
+    assert fn(spark, os.path.join(scratch, "landed"), run_dir=os.path.join(scratch, "run"), **kwargs).count() == 0
+
+
+def test_alert_job_on_empty_folder(spark, scratch):
+    os.makedirs(os.path.join(scratch, "landed"))
+    out = alerts.login_fail_alert_job(spark, os.path.join(scratch, "landed"), run_dir=os.path.join(scratch, "run"))
+    assert out.count() == 0

@@ -25,7 +25,7 @@ from tidepool.sinks.topics import csv_messages, read_topic_folder, write_topic
 from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
 from tidepool.streaming.keyed import stream_action_pairs, stream_groups_of_two, stream_pair_means
-from tidepool.streaming.runner import batch_folder_writer, latest_by_key, read_batches, start
+from tidepool.streaming.runner import batch_folder_writer, latest_by_key, read_batches, read_output, start
 from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_word_totals
 
 STUDENT_FIELDS = [("name", "string"), ("age", "int")]
@@ -96,7 +96,7 @@ def ingest_stamp_job(spark: SparkSession, data_dir: str, run_dir: str | None = N
     run = _dir(spark, "ingest_stamp_job", run_dir)
     stamped = ingest_stamps(stream_table(spark, data_dir, "text_lines"))
     start(stamped.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return spark.read.schema("line_id bigint, value string, ingest_time string, digit string").parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", "line_id bigint, value string, ingest_time string, digit string")
 
 
 def line_session_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -113,7 +113,7 @@ def line_session_window_job(spark: SparkSession, data_dir: str, run_dir: str | N
         "line_id", "value", F.unix_millis(F.current_timestamp()).alias("proc_ms")
     )
     start(stamped.writeStream.format("parquet").option("path", f"{run}/stamped"), f"{run}/checkpoint", trigger)
-    landed = spark.read.schema("line_id bigint, value string, proc_ms bigint").parquet(f"{run}/stamped")
+    landed = read_output(spark, f"{run}/stamped", "line_id bigint, value string, proc_ms bigint")
     cut = sessions(landed, ["value"], ["proc_ms", "line_id"], "proc_ms", 10_000)
     return cut.select(
         "value", "session_start_ms", "session_end_ms", "n",
@@ -130,7 +130,7 @@ def stream_sql_job(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     stream_table(spark, data_dir, "students").select("name", "age").createOrReplaceTempView(view)
     evens = as_changelog(spark.sql(f"SELECT name, age FROM {view} WHERE mod(age, 2) = 0"))
     start(evens.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return spark.read.schema("is_add boolean, name string, age int").parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", "is_add boolean, name string, age int")
 
 
 def read_student_csv_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,9 +174,7 @@ def custom_row_sink(spark: SparkSession, data_dir: str, run_dir: str | None = No
     run = _dir(spark, "custom_row_sink", run_dir)
     logins = stream_table(spark, data_dir, "login_log").select("log_id", "user_id", "state", "ts_ms")
     start(foreach_rows(logins, JsonLinesWriter(f"{run}/external")), f"{run}/checkpoint", trigger)
-    return spark.read.schema("log_id bigint, user_id bigint, state string, ts_ms bigint").json(
-        f"{run}/external/*/*.jsonl"
-    )
+    return read_output(spark, f"{run}/external/*/*.jsonl", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json")
 
 
 # ---------------------------------------------------------------- metrics
@@ -203,9 +201,7 @@ def keyed_average_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = _dir(spark, "keyed_average_job", run_dir)
     means = stream_pair_means(_metric_stream(spark, data_dir, run, trigger))
     start(means.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return spark.read.schema(
-        "metric_key bigint, chunk_no bigint, average bigint, part_no int, msg_offset bigint"
-    ).parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", "metric_key bigint, chunk_no bigint, average bigint, part_no int, msg_offset bigint")
 
 
 def buffered_sink_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -214,9 +210,7 @@ def buffered_sink_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     run = _dir(spark, "buffered_sink_job", run_dir)
     groups = stream_groups_of_two(_metric_stream(spark, data_dir, run, trigger))
     start(groups.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return spark.read.schema(
-        "part_no int, msg_offset bigint, metric_key bigint, metric_value bigint, group_no bigint"
-    ).parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", "part_no int, msg_offset bigint, metric_key bigint, metric_value bigint, group_no bigint")
 
 
 # ---------------------------------------------------------------- rules

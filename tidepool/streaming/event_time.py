@@ -36,7 +36,7 @@ from pyspark.sql.utils import AnalysisException
 from tidepool.functions.timefn import window_start_ms
 from tidepool.operators.patterns import consecutive_pairs, followed_by, repeated_within_starts
 from tidepool.operators.sequence import ordered_scan
-from tidepool.streaming.runner import start
+from tidepool.streaming.runner import read_output, start
 
 
 @dataclass(frozen=True)
@@ -264,12 +264,9 @@ class EventTimeJob:
 
     def results(self, spark: SparkSession) -> DataFrame:
         cols = [f.split()[0] for f in self.pattern.output_schema.split(",")]
-        out = spark.read.schema(self.pattern.output_schema).parquet(f"{self.root}/out").select(*cols)
-        try:
-            final = spark.read.schema(self.pattern.output_schema).parquet(f"{self.root}/final").select(*cols)
-        except AnalysisException:
-            return out
+        out = read_output(spark, f"{self.root}/out", self.pattern.output_schema).select(*cols)
+        final = read_output(spark, f"{self.root}/final", self.pattern.output_schema).select(*cols)
         return out.unionByName(final)
 
     def late_rows(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(f"{schema}, watermark_ms bigint").parquet(f"{self.root}/late")
+        return read_output(spark, f"{self.root}/late", f"{schema}, watermark_ms bigint")

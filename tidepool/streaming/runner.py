@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -38,9 +39,19 @@ def batch_folder_writer(out_dir: str):
     return write
 
 
+def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """A job's output (Parquet by default), or no rows if it has written none yet."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All rows written by ``batch_folder_writer`` (with their ``batch_id``)."""
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(out_dir)
+    return read_output(spark, out_dir, f"{schema}, batch_id bigint")
 
 
 def latest_by_key(spark: SparkSession, out_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
