@@ -81,10 +81,10 @@ def followed_by(
     starts = scanned.where("_is_start")
     matched = F.coalesce(F.col(f"_next_end.{ts}") - F.col(ts) < F.lit(within_ms), F.lit(False))
     return starts.select(
-        *[c for c in df.columns],
+        *df.columns,
         *[F.col(f"_next_end.{c}").alias(f"end_{c}") for c in end_cols],
         matched.alias("matched"),
-    ).drop("_is_start", "_end")
+    )
 
 
 def _qualifying_positions(df, keys, ts, tie, qualifies, within_ms):
