@@ -122,3 +122,30 @@ def test_alert_job_on_empty_folder(spark, scratch):
     os.makedirs(os.path.join(scratch, "landed"))
     out = alerts.login_fail_alert_job(spark, os.path.join(scratch, "landed"), run_dir=os.path.join(scratch, "run"))
     assert out.count() == 0
+
+
+@pytest.mark.parametrize("name", ["keyed_average_job", "buffered_sink_job", "rule_alert_job"])
+def test_keyed_stream_job_with_hot_keys_split(spark, scratch, name):
+    spark.conf.set("tidepool.scan.blockRows", "7")
+    try:
+        test_stream_job_survives_restart(spark, scratch, name)
+    finally:
+        spark.conf.unset("tidepool.scan.blockRows")
+
+
+def test_in_pandas_state_operators_match_batch(spark, scratch):
+    from tidepool.operators.messages import parse_metrics
+    from tidepool.sources.tables import stream_table
+    from tidepool.sources.topics import topic_records_of
+    from tidepool.streaming.keyed import stream_groups_of_two, stream_pair_means
+    from tidepool.streaming.runner import start
+
+    src = oracle.data_dir(SOURCE)
+    landed = os.path.join(scratch, "landed")
+    land(src, "topic_records", landed, 3, 0, 3)
+    records = topic_records_of(stream_table(spark, landed, "topic_records", 1), "metrics")
+    valid = parse_metrics(records.select("part_no", "msg_offset", "kts", "value")).where("reason IS NULL")
+    for name, op, sql in [("means", stream_pair_means, topics.KEYED_AVERAGE_SQL), ("groups", stream_groups_of_two, topics.BUFFERED_SINK_SQL)]:
+        out = os.path.join(scratch, name)
+        start(op(valid).writeStream.format("parquet").option("path", out), out + "_ckpt")
+        _compare(spark.read.parquet(out), oracle.duck(src), sql)

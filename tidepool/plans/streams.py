@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidepool.functions.parsing import decode_csv, encode_csv
 from tidepool.operators.dedup import first_delivery
 from tidepool.operators.messages import parse_metrics
-from tidepool.operators.rules import match_rules
 from tidepool.operators.tables import as_changelog
 from tidepool.operators.windows import sessions
 from tidepool.session import new_run_dir
@@ -24,7 +23,8 @@ from tidepool.sinks.rows import JsonLinesWriter, foreach_rows
 from tidepool.sinks.topics import csv_messages, read_topic_folder, write_topic
 from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
-from tidepool.streaming.keyed import stream_action_pairs, stream_groups_of_two, stream_pair_means
+from tidepool.streaming.arrival import groups_of_two_pattern, pair_mean_pattern, rule_pattern
+from tidepool.streaming.event_time import EventTimeJob
 from tidepool.streaming.runner import batch_folder_writer, latest_by_key, read_batches, read_output, start
 from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_word_totals
 
@@ -199,18 +199,21 @@ def keyed_average_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     every 2 seconds); a key's pending value survives a stop and restart.
     """
     run = _dir(spark, "keyed_average_job", run_dir)
-    means = stream_pair_means(_metric_stream(spark, data_dir, run, trigger))
-    start(means.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return read_output(spark, f"{run}/out", "metric_key bigint, chunk_no bigint, average bigint, part_no int, msg_offset bigint")
+    job = EventTimeJob(run, pair_mean_pattern(), ["kts", "part_no", "msg_offset"], None, None)
+    job.run(_metric_stream(spark, data_dir, run, trigger), trigger, end_of_input=False)
+    return job.results(spark)
 
 
 def buffered_sink_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                       trigger: str | None = None) -> DataFrame:
-    """Metric records released to the sink only in complete groups of two per partition."""
+    """Metric records released to the sink only in complete groups of two per partition.
+
+    An incomplete group stays buffered in the job's state, across restarts.
+    """
     run = _dir(spark, "buffered_sink_job", run_dir)
-    groups = stream_groups_of_two(_metric_stream(spark, data_dir, run, trigger))
-    start(groups.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return read_output(spark, f"{run}/out", "part_no int, msg_offset bigint, metric_key bigint, metric_value bigint, group_no bigint")
+    job = EventTimeJob(run, groups_of_two_pattern(), ["msg_offset"], None, None)
+    job.run(_metric_stream(spark, data_dir, run, trigger), trigger, end_of_input=False)
+    return job.results(spark)
 
 
 # ---------------------------------------------------------------- rules
@@ -219,28 +222,15 @@ def rule_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = Non
                    trigger: str | None = None, rules_path: str | None = None) -> DataFrame:
     """User actions against a rule table that may change while the job runs.
 
-    Each user's last action is kept in state; every micro-batch re-reads the
+    Each user's last action is kept as state; every micro-batch re-reads the
     rule table, so a new rule applies from the next batch without a restart.
     """
     run = _dir(spark, "rule_alert_job", run_dir)
     rules_path = rules_path or table_path(data_dir, "action_rules")
-    pairs = stream_action_pairs(stream_table(spark, data_dir, "user_actions"))
-    out = f"{run}/alerts"
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        rules = batch.sparkSession.read.schema(
-            "rule_id bigint, first_action string, second_action string, valid_from_ms bigint"
-        ).parquet(rules_path)
-        matched = match_rules(batch, rules, "prev_action", "action", "ts_ms")
-        matched.select(
-            "user_id", "rule_id", F.col("prev_seq").alias("first_seq"), F.col("seq").alias("second_seq"),
-            F.col("ts_ms").alias("second_ts_ms"),
-        ).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    start(pairs.writeStream.foreachBatch(alert), f"{run}/checkpoint", trigger)
-    return read_batches(
-        spark, out, "user_id bigint, rule_id bigint, first_seq bigint, second_seq bigint, second_ts_ms bigint"
-    ).drop("batch_id")
+    actions = stream_table(spark, data_dir, "user_actions").select("user_id", "seq", "action", "ts_ms", "arrived_at")
+    job = EventTimeJob(run, rule_pattern(rules_path), ["arrived_at", "seq"], None, None)
+    job.run(actions, trigger, end_of_input=False)
+    return job.results(spark)
 
 
 def dedup_stream(events: DataFrame, id_col: str = "log_id") -> DataFrame:

@@ -175,20 +175,22 @@ class EventTimeJob:
     """Runs a ``Pattern`` over a stream with the arrival-order watermark.
 
     ``arrival``: columns giving arrival order; ``ts``: event time (ms);
+    ``delay_ms`` None: no lateness, rows are taken as they arrive (the
+    pattern orders them by arrival);
     ``late_value``: the value compared with a row's watermark (the event time,
     or the last millisecond of the row's window); ``keep``: columns of the
     late output; ``split_by``: an output column whose values go to separate
     output folders (such as matches and timeouts).
     """
 
-    def __init__(self, run_dir: str, pattern: Pattern, arrival: Sequence[str], ts: str, delay_ms: int,
+    def __init__(self, run_dir: str, pattern: Pattern, arrival: Sequence[str], ts: str | None, delay_ms: int | None,
                  late_value: Column | None = None, keep: Sequence[str] = (), split_by: str | None = None):
         self.root = run_dir
         self.pattern = pattern
         self.arrival = list(arrival)
         self.ts = ts
         self.delay = delay_ms
-        self.late_value = late_value if late_value is not None else F.col(ts)
+        self.late_value = late_value if late_value is not None or ts is None else F.col(ts)
         self.keep = list(keep)
         self.split_by = split_by
 
@@ -222,6 +224,11 @@ class EventTimeJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.delay is None:
+            # Arrival order only: every row is on time and final as it arrives.
+            emitted, state = self.pattern.step(self._state(spark, batch_id - 1), batch, None, False)
+            self._save(spark, batch_id, emitted, state, None)
+            return
         prev_max = self._meta(spark, batch_id - 1)
         scanned = ordered_scan(batch, [], self.arrival, prior={"_before": ("max", self.ts)})
         carried = F.lit(prev_max).cast("long")
@@ -249,7 +256,7 @@ class EventTimeJob:
     def flush(self, spark: SparkSession) -> None:
         """Declare the end of input: release and decide everything buffered."""
         last = self.last_batch(spark)
-        if last is None:
+        if last is None or self.delay is None:
             return
         max_ts = self._meta(spark, last)
         wm = None if max_ts is None else max_ts - self.delay

@@ -8,6 +8,11 @@ usual key-hashed partitioning) or when files land in arrival order.
 
 State is small per key (a pending value, a partial group, the last action)
 and is checkpointed with the query, so a stopped job resumes where it left off.
+
+These operators keep per-event latency low, but all new rows of a key in one
+micro-batch are handled by one task.  The registered jobs use the arrival
+patterns of ``tidepool.streaming.arrival`` instead, which split hot keys;
+use these where keys are known to stay small per micro-batch.
 """
 
 from __future__ import annotations
