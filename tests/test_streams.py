@@ -149,3 +149,23 @@ def test_in_pandas_state_operators_match_batch(spark, scratch):
         out = os.path.join(scratch, name)
         start(op(valid).writeStream.format("parquet").option("path", out), out + "_ckpt")
         _compare(spark.read.parquet(out), oracle.duck(src), sql)
+
+
+def test_side_outputs_hold_rejects_and_late_rows(spark, scratch):
+    from tidepool.streaming.runner import read_output
+
+    src = oracle.data_dir("sf0.01")
+    con = oracle.duck(src)
+    run = os.path.join(scratch, "avg")
+    streams.keyed_average_job(spark, src, run_dir=run)
+    quarantine = read_output(spark, f"{run}/quarantine", "part_no int, msg_offset bigint, value string, reason string")
+    _compare(quarantine.select("part_no", "msg_offset", "reason"), con,
+             topics.METRICS_PARSE_QUARANTINE_SQL.replace("FROM r\n", "FROM r WHERE reason IS NOT NULL\n"))
+    run = os.path.join(scratch, "ticks")
+    alerts.tick_window_job(spark, src, run_dir=run)
+    late = read_output(spark, f"{run}/late", "part_no int, msg_offset bigint, probe string, event_ms bigint, watermark_ms bigint")
+    _compare(late.select("part_no", "msg_offset", "probe", "event_ms", "watermark_ms"), con, topics.LATE_TICK_ROWS_SQL.replace("window_start_ms, watermark_ms FROM w", "watermark_ms FROM w"))
+    rejects = read_output(spark, f"{run}/rejects", "part_no int, msg_offset bigint, kts timestamp, value string")
+    n_ticks = con.execute("SELECT count(*) FROM topic_records WHERE topic = 'ticks'").fetchone()[0]
+    n_valid = con.execute(topics._TICKS_SQL + " SELECT count(*) FROM t").fetchone()[0]
+    assert rejects.count() == n_ticks - n_valid

@@ -25,7 +25,6 @@ from tidepool.streaming.event_time import (
     spend_burst_pattern,
     tick_window_pattern,
 )
-from tidepool.streaming.runner import start
 
 OUT_OF_ORDER_MS = 500
 TICK_DELAY_MS = 3_000
@@ -82,14 +81,18 @@ def tick_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
     """
     run = run_dir or new_run_dir(spark, "tick_window_job")
     records = topic_records_of(stream_table(spark, data_dir, "topic_records", max_files_per_trigger), "ticks")
-    parsed = parse_ticks(records.select("part_no", "msg_offset", "kts", "value"))
-    rejects = parsed.where(~F.col("valid")).select("part_no", "msg_offset", "kts", "value")
-    start(rejects.writeStream.format("parquet").option("path", f"{run}/rejects"), f"{run}/checkpoint_rejects", trigger)
-    ticks = parsed.where("valid").select("part_no", "msg_offset", "kts", "probe", "event_ms")
+
+    def split_rejects(batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = parse_ticks(batch)
+        parsed.where(~F.col("valid")).select("part_no", "msg_offset", "kts", "value").write.mode("overwrite").parquet(
+            f"{run}/rejects/batch_id={batch_id}"
+        )
+        return parsed.where("valid").select("part_no", "msg_offset", "kts", "probe", "event_ms")
+
     late_value = window_start_ms(F.col("event_ms"), 4_000) + F.lit(3_999)
     job = EventTimeJob(run, tick_window_pattern(), ["kts", "part_no", "msg_offset"], "event_ms", TICK_DELAY_MS,
-                       late_value=late_value, keep=["part_no", "msg_offset", "probe", "event_ms"])
-    job.run(ticks, trigger, end_of_input)
+                       late_value=late_value, keep=["part_no", "msg_offset", "probe", "event_ms"], prepare=split_rejects)
+    job.run(records.select("part_no", "msg_offset", "kts", "value"), trigger, end_of_input)
     return job.results(spark)
 
 

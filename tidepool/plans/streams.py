@@ -179,16 +179,24 @@ def custom_row_sink(spark: SparkSession, data_dir: str, run_dir: str | None = No
 
 # ---------------------------------------------------------------- metrics
 
-def _metric_stream(spark: SparkSession, data_dir: str, run: str, trigger: str | None) -> DataFrame:
-    """Parsed metric messages; rejects are appended to ``<run>/quarantine``."""
-    parsed = parse_metrics(
-        topic_records_of(stream_table(spark, data_dir, "topic_records"), "metrics").select(
-            "part_no", "msg_offset", "kts", "value"
-        )
+def _metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topic_records_of(stream_table(spark, data_dir, "topic_records"), "metrics").select(
+        "part_no", "msg_offset", "kts", "value"
     )
-    rejects = parsed.where(F.col("reason").isNotNull()).select("part_no", "msg_offset", "value", "reason")
-    start(rejects.writeStream.format("parquet").option("path", f"{run}/quarantine"), f"{run}/checkpoint_quarantine", trigger)
-    return parsed.where(F.col("reason").isNull())
+
+
+def _quarantine_rejects(run: str):
+    """Parse a micro-batch of metric messages, append its rejects (with their
+    reason) to ``<run>/quarantine`` and return the valid rows."""
+
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = parse_metrics(batch)
+        parsed.where(F.col("reason").isNotNull()).select("part_no", "msg_offset", "value", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{run}/quarantine/batch_id={batch_id}")
+        return parsed.where(F.col("reason").isNull()).select("metric_key", "metric_value", "kts", "part_no", "msg_offset")
+
+    return prepare
 
 
 def keyed_average_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -199,8 +207,9 @@ def keyed_average_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     every 2 seconds); a key's pending value survives a stop and restart.
     """
     run = _dir(spark, "keyed_average_job", run_dir)
-    job = EventTimeJob(run, pair_mean_pattern(), ["kts", "part_no", "msg_offset"], None, None)
-    job.run(_metric_stream(spark, data_dir, run, trigger), trigger, end_of_input=False)
+    job = EventTimeJob(run, pair_mean_pattern(), ["kts", "part_no", "msg_offset"], None, None,
+                       prepare=_quarantine_rejects(run))
+    job.run(_metric_records(spark, data_dir), trigger, end_of_input=False)
     return job.results(spark)
 
 
@@ -211,8 +220,9 @@ def buffered_sink_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     An incomplete group stays buffered in the job's state, across restarts.
     """
     run = _dir(spark, "buffered_sink_job", run_dir)
-    job = EventTimeJob(run, groups_of_two_pattern(), ["msg_offset"], None, None)
-    job.run(_metric_stream(spark, data_dir, run, trigger), trigger, end_of_input=False)
+    job = EventTimeJob(run, groups_of_two_pattern(), ["msg_offset"], None, None,
+                       prepare=_quarantine_rejects(run))
+    job.run(_metric_records(spark, data_dir), trigger, end_of_input=False)
     return job.results(spark)
 
 

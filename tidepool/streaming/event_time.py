@@ -184,7 +184,8 @@ class EventTimeJob:
     """
 
     def __init__(self, run_dir: str, pattern: Pattern, arrival: Sequence[str], ts: str | None, delay_ms: int | None,
-                 late_value: Column | None = None, keep: Sequence[str] = (), split_by: str | None = None):
+                 late_value: Column | None = None, keep: Sequence[str] = (), split_by: str | None = None,
+                 prepare: Callable[[DataFrame, int], DataFrame] | None = None):
         self.root = run_dir
         self.pattern = pattern
         self.arrival = list(arrival)
@@ -193,6 +194,7 @@ class EventTimeJob:
         self.late_value = late_value if late_value is not None or ts is None else F.col(ts)
         self.keep = list(keep)
         self.split_by = split_by
+        self.prepare = prepare
 
     def _meta(self, spark: SparkSession, batch_id: int) -> int | None:
         try:
@@ -218,17 +220,28 @@ class EventTimeJob:
         self._write_out(emitted, f"{self.root}/out/batch_id={batch_id}")
         # The new state is cut from the previous one, so it is written in full before it is read again.
         state.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
-        spark.createDataFrame([(max_ts,)], "max_ts bigint").write.mode("overwrite").parquet(
-            f"{self.root}/meta/batch_id={batch_id}"
-        )
+        if self.delay is not None:
+            spark.createDataFrame([(max_ts,)], "max_ts bigint").write.mode("overwrite").parquet(
+                f"{self.root}/meta/batch_id={batch_id}"
+            )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self.delay is None:
-            # Arrival order only: every row is on time and final as it arrives.
-            emitted, state = self.pattern.step(self._state(spark, batch_id - 1), batch, None, False)
-            self._save(spark, batch_id, emitted, state, None)
-            return
+        if self.prepare is not None:
+            batch = batch.persist()
+        try:
+            rows = self.prepare(batch, batch_id) if self.prepare is not None else batch
+            if self.delay is None:
+                # Arrival order only: every row is on time and final as it arrives.
+                emitted, state = self.pattern.step(self._state(spark, batch_id - 1), rows, None, False)
+                self._save(spark, batch_id, emitted, state, None)
+            else:
+                self._process_event_time(spark, rows, batch_id)
+        finally:
+            if self.prepare is not None:
+                batch.unpersist()
+
+    def _process_event_time(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         prev_max = self._meta(spark, batch_id - 1)
         scanned = ordered_scan(batch, [], self.arrival, prior={"_before": ("max", self.ts)})
         carried = F.lit(prev_max).cast("long")
@@ -239,7 +252,8 @@ class EventTimeJob:
                 f"{self.root}/late/batch_id={batch_id}"
             )
             batch_max = marked.agg(F.max(self.ts)).first()[0]
-            new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max, batch_max) != (None, None) else None
+            known = [v for v in (prev_max, batch_max) if v is not None]
+            new_max = max(known) if known else None
             wm = None if new_max is None else new_max - self.delay
             emitted, state = self.pattern.step(self._state(spark, batch_id - 1), marked.where(~F.col("_late")), wm, False)
             self._save(spark, batch_id, emitted, state, new_max)
