@@ -32,7 +32,7 @@ LOG_ARRIVAL = ["arrived_at", "log_id"]
 
 
 def _log_stream(spark: SparkSession, data_dir: str, name: str, cols: list[str], max_files: int | None) -> DataFrame:
-    return first_delivery(stream_table(spark, data_dir, name, max_files)).select(*cols, "arrived_at")
+    return first_delivery(stream_table(spark, data_dir, name, max_files).select(*cols, "arrived_at"))
 
 
 def login_fail_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,

@@ -31,8 +31,15 @@ OUT_OF_ORDER_MS = 500
 HOUR_MS = 3_600_000
 
 
-def _events(spark: SparkSession, data_dir: str, name: str, key: str | None) -> DataFrame:
-    df = first_delivery(read_table(spark, data_dir, name))
+LOGIN_COLS = ["log_id", "user_id", "state", "ts_ms"]
+PAY_COLS = ["log_id", "order_id", "state", "ts_ms"]
+SPEND_COLS = ["log_id", "uid", "money", "ts_ms"]
+
+
+def _events(spark: SparkSession, data_dir: str, name: str, key: str | None, cols: list[str]) -> DataFrame:
+    """One row per event of a log, projected to ``cols`` (which include
+    ``log_id``) before copies are dropped, so the scan reads only those."""
+    df = first_delivery(read_table(spark, data_dir, name).select(*cols))
     return df.where(F.col(key).isNotNull()) if key else df
 
 
@@ -47,7 +54,7 @@ def fail_pairs(logins: DataFrame) -> DataFrame:
 
 def consecutive_fail_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of directly consecutive failed logins of a user less than 5 s apart."""
-    return fail_pairs(_events(spark, data_dir, "login_log", "user_id"))
+    return fail_pairs(_events(spark, data_dir, "login_log", "user_id", LOGIN_COLS))
 
 
 CONSECUTIVE_FAIL_LOGINS_SQL = """
@@ -62,7 +69,7 @@ FROM o WHERE ps = 'fail' AND state = 'fail' AND ts_ms - pt < 5000
 
 def login_burst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's login attempts in bursts split by gaps of more than 10 s."""
-    logins = _events(spark, data_dir, "login_log", "user_id")
+    logins = _events(spark, data_dir, "login_log", "user_id", LOGIN_COLS)
     bursts = sessions(
         logins, ["user_id"], ["ts_ms", "log_id"], "ts_ms", LOGIN_BURST_GAP_MS,
         aggs=[
@@ -118,13 +125,13 @@ def classify_creates(pays: DataFrame) -> DataFrame:
 
 def paid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order creations with the first later payment of the order, when it came within 600 s."""
-    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id"))
+    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id", PAY_COLS))
     return c.where("matched").drop("matched")
 
 
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order creations without a payment within 600 s (the end of input times out the rest)."""
-    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id"))
+    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id", PAY_COLS))
     return c.where(~F.col("matched")).select(
         "order_id", "create_log_id", "create_ts_ms", (F.col("create_ts_ms") + F.lit(PAY_WITHIN_MS)).alias("timeout_ts_ms")
     )
@@ -132,7 +139,7 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid and timed-out creations per hour of creation time."""
-    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id"))
+    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id", PAY_COLS))
     hourly = c.groupBy(window_start_ms(F.col("create_ts_ms"), HOUR_MS).alias("hour_start_ms")).agg(
         F.count(F.lit(1)).alias("creates"),
         F.count_if("matched").alias("paid"),
@@ -179,7 +186,7 @@ def positive_spend():
 
 def spend_burst_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spends starting five or more positive spends of an account within 24 h, with match counts."""
-    spends = _events(spark, data_dir, "money_log", None)
+    spends = _events(spark, data_dir, "money_log", None, SPEND_COLS)
     return repeated_within_starts(
         spends, ["uid"], "ts_ms", "log_id", positive_spend(), BURST_MIN_SPENDS, BURST_WITHIN_MS
     ).select("uid", "start_log_id", "start_ts_ms", "qualifying_rows", "matches")
@@ -187,7 +194,7 @@ def spend_burst_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_burst_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of five or more positive spends within 24 h, one row per (start, length)."""
-    spends = _events(spark, data_dir, "money_log", None)
+    spends = _events(spark, data_dir, "money_log", None, SPEND_COLS)
     return repeated_within_matches(
         spends, ["uid"], "ts_ms", "log_id", positive_spend(), BURST_MIN_SPENDS, BURST_WITHIN_MS
     ).select("uid", "start_log_id", "end_log_id", "end_ts_ms", "rows_in_match")
@@ -195,7 +202,7 @@ def spend_burst_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's positive spends per UTC day: count, sum and maximum."""
-    spends = _events(spark, data_dir, "money_log", None).where(positive_spend())
+    spends = _events(spark, data_dir, "money_log", None, SPEND_COLS).where(positive_spend())
     return spends.groupBy("uid", utc_day_of_ms(F.col("ts_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("spends"), F.sum("money").alias("total"), F.max("money").alias("largest")
     )
@@ -231,9 +238,8 @@ GROUP BY 1, 2
 # ---------------------------------------------------------------- all logs
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return first_delivery(read_table(spark, data_dir, name)).select(
-        F.lit(name).alias("source"), "log_id", "ts_ms", "arrived_at"
-    )
+    rows = read_table(spark, data_dir, name).select("log_id", "ts_ms", "arrived_at")
+    return first_delivery(rows).select(F.lit(name).alias("source"), "log_id", "ts_ms", "arrived_at")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +297,7 @@ def payment_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     Uses the same pairing as ``paid_orders``; the median is exact (the
     percentile of each hour's paid creations).
     """
-    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id")).where("matched")
+    c = classify_creates(_events(spark, data_dir, "pay_log", "order_id", PAY_COLS)).where("matched")
     latency = F.col("pay_ts_ms") - F.col("create_ts_ms")
     return c.groupBy(window_start_ms(F.col("create_ts_ms"), HOUR_MS).alias("hour_start_ms")).agg(
         F.count(F.lit(1)).alias("paid"),
