@@ -81,9 +81,26 @@ def test_bursty_hot_key_blocks_stay_near_the_limit(spark):
     spread = [(4000 + i, "hot", i * 250) for i in range(4000)]
     cold = [(9000 + i, f"k{i % 7}", i) for i in range(300)]
     df = spark.createDataFrame(burst + spread + cold, "id long, k string, ts long")
-    blocks = assign_blocks(df, ["k"], "ts", 500)
+    blocks = assign_blocks(df, ["k"], "ts", 500).rows
     sizes = [r["count"] for r in blocks.where("k = 'hot'").groupBy("__tp_blk").count().collect()]
     assert sum(sizes) == 8000
     # At most the limit plus one cell of rows, far below the 2,500 of equal-width blocks.
     assert max(sizes) <= 2 * 500
     assert blocks.where("k != 'hot'").where("__tp_blk != 0 OR __tp_split").count() == 0
+
+
+def test_ordered_scan_without_broadcasts(spark, monkeypatch):
+    import tidepool.operators.sequence as seq
+
+    # With the bound at 2, the split keys, cells and carries are all joined with a shuffle.
+    monkeypatch.setattr(seq, "MAX_BROADCAST_SPLIT_KEYS", 2)
+    rows = _rows(4, n=800)
+    df = spark.createDataFrame(rows, "id long, k string, ts long, v long")
+    got = ordered_scan(
+        df, ["k"], ["ts", "id"], lags={"p1": ("v", 1), "p2": ("v", 2)}, running={"s": ("sum", "v")},
+        following={"nx": "v"}, position="pos", block_rows=5,
+    ).collect()
+    exp = _expected(rows)
+    for r in got:
+        e = exp[r["id"]]
+        assert (r.p1, r.p2, r.s, r.nx, r.pos) == (e["p1"], e["p2"], e["s"], e["nx"], e["pos"]), r["id"]

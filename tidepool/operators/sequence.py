@@ -29,6 +29,7 @@ form a total order within a key (include a unique tie-breaker).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,7 +70,15 @@ MAX_BROADCAST_SPLIT_KEYS = 200_000
 CELLS_PER_BLOCK = 16
 
 
-def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None) -> DataFrame | None:
+class Blocks(NamedTuple):
+    """Rows with their block numbers, and whether the split keys' blocks are few
+    enough (``MAX_BROADCAST_SPLIT_KEYS``) to broadcast one carry row per block."""
+
+    rows: DataFrame
+    few: bool
+
+
+def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None) -> Blocks | None:
     """Add ``__tp_blk`` (block number within the key) and ``__tp_split``.
 
     Keys with more than ``block_rows`` rows are split into ordered blocks of
@@ -125,16 +134,19 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
         F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.lit(limit)).cast("long").alias(f"{_P}blk"),
     )
     cell_rows = cells.limit(MAX_BROADCAST_SPLIT_KEYS + 1).collect()
+    few_blocks = False
     if len(cell_rows) <= MAX_BROADCAST_SPLIT_KEYS:
         cells = F.broadcast(spark.createDataFrame(cell_rows, cells.schema))
+        few_blocks = len({(*r[: len(kcols)], r[f"{_P}blk"]) for r in cell_rows}) <= MAX_BROADCAST_SPLIT_KEYS
     cells = cells.select(*[F.col(c).alias(c + "c") for c in kcols], F.col(f"{_P}cell").alias(f"{_P}cellc"), f"{_P}blk")
     same_cell = [F.col(c).eqNullSafe(F.col(c + "c")) for c in kcols] + [F.col(f"{_P}cell") == F.col(f"{_P}cellc")]
     joined = with_cell.join(cells, same_cell, "left")
-    return joined.select(
+    blocked = joined.select(
         *df.columns,
         F.coalesce(F.col(f"{_P}blk"), F.lit(0).cast("long")).alias(f"{_P}blk"),
         F.col(f"{_P}cw").isNotNull().alias(f"{_P}split"),
     )
+    return Blocks(blocked, few_blocks)
 
 
 def ordered_scan(
@@ -181,9 +193,10 @@ def ordered_scan(
         df = df.withColumn(f"{_P}all", F.lit(0))
         keys = [f"{_P}all"]
     order = list(order)
-    blocked = assign_blocks(df, keys, block_on or order[0], block_rows)
-    if blocked is None:
+    blocks = assign_blocks(df, keys, block_on or order[0], block_rows)
+    if blocks is None:
         return _single_block_scan(df, keys, order, base_cols, lags, running, following, prior, position, remaining)
+    blocked = blocks.rows
 
     part = keys + [f"{_P}blk"]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -261,9 +274,9 @@ def ordered_scan(
         )
     carries = summary.select(*[F.col(c).alias(f"{_P}j{i}") for i, c in enumerate(part)], *carry_cols)
 
-    # One carry row per block of a split key: bounded like the split-key table.
+    # One carry row per block of a split key, broadcast when their count is within the bound.
     cond = [F.col(c).eqNullSafe(F.col(f"{_P}j{i}")) for i, c in enumerate(part)]
-    out = local.join(F.broadcast(carries), cond, "left")
+    out = local.join(F.broadcast(carries) if blocks.few else carries, cond, "left")
     rn = F.col(f"{_P}rn")
     result: list[Column] = []
     if position:
