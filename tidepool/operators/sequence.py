@@ -102,6 +102,7 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
     spark = df.sparkSession
     bo = _numeric_block_column(df, block_on)
     kcols = [f"{_P}k{i}" for i in range(len(keys))]
+    nblk = F.ceil(F.col("_n") / F.lit(limit))
     stats = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(bo).alias("_lo"), F.max(bo).alias("_hi"))
@@ -109,19 +110,21 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
         .select(
             *[F.col(k).alias(c) for k, c in zip(keys, kcols)],
             F.col("_lo").cast("double").alias(f"{_P}lo"),
-            (
-                (F.col("_hi") - F.col("_lo") + 1).cast("double")
-                / (F.ceil(F.col("_n") / F.lit(limit)) * F.lit(CELLS_PER_BLOCK))
-            ).alias(f"{_P}cw"),
+            ((F.col("_hi") - F.col("_lo") + 1).cast("double") / (nblk * F.lit(CELLS_PER_BLOCK))).alias(f"{_P}cw"),
+            nblk.cast("long").alias(f"{_P}nblk"),
         )
     )
-    found = stats.limit(MAX_BROADCAST_SPLIT_KEYS + 1).collect()
+    # Bounded by rows / block_rows: each listed key holds more than block_rows rows.
+    found = stats.collect()
     if not found:
         return None
-    hot = spark.createDataFrame(found, stats.schema) if len(found) <= MAX_BROADCAST_SPLIT_KEYS else stats
+    blocks_bound = sum(r[f"{_P}nblk"] for r in found)
+    hot = spark.createDataFrame(found, stats.schema).drop(f"{_P}nblk")
+    if len(found) <= MAX_BROADCAST_SPLIT_KEYS:
+        hot = F.broadcast(hot)
     same_key = [F.col(k).eqNullSafe(F.col(c)) for k, c in zip(keys, kcols)]
     cell = F.floor((bo - F.col(f"{_P}lo")) / F.col(f"{_P}cw")).cast("long")
-    with_cell = df.join(F.broadcast(hot) if hot is not stats else hot, same_key, "left").withColumn(f"{_P}cell", cell)
+    with_cell = df.join(hot, same_key, "left").withColumn(f"{_P}cell", cell)
 
     hist = (
         with_cell.where(F.col(f"{_P}cell").isNotNull())
@@ -133,11 +136,9 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
         *kcols, f"{_P}cell",
         F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.lit(limit)).cast("long").alias(f"{_P}blk"),
     )
-    cell_rows = cells.limit(MAX_BROADCAST_SPLIT_KEYS + 1).collect()
-    few_blocks = False
-    if len(cell_rows) <= MAX_BROADCAST_SPLIT_KEYS:
-        cells = F.broadcast(spark.createDataFrame(cell_rows, cells.schema))
-        few_blocks = len({(*r[: len(kcols)], r[f"{_P}blk"]) for r in cell_rows}) <= MAX_BROADCAST_SPLIT_KEYS
+    # Non-empty cells are at most CELLS_PER_BLOCK per block, blocks at most blocks_bound.
+    if blocks_bound * CELLS_PER_BLOCK <= MAX_BROADCAST_SPLIT_KEYS:
+        cells = F.broadcast(spark.createDataFrame(cells.collect(), cells.schema))
     cells = cells.select(*[F.col(c).alias(c + "c") for c in kcols], F.col(f"{_P}cell").alias(f"{_P}cellc"), f"{_P}blk")
     same_cell = [F.col(c).eqNullSafe(F.col(c + "c")) for c in kcols] + [F.col(f"{_P}cell") == F.col(f"{_P}cellc")]
     joined = with_cell.join(cells, same_cell, "left")
@@ -146,7 +147,7 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
         F.coalesce(F.col(f"{_P}blk"), F.lit(0).cast("long")).alias(f"{_P}blk"),
         F.col(f"{_P}cw").isNotNull().alias(f"{_P}split"),
     )
-    return Blocks(blocked, few_blocks)
+    return Blocks(blocked, blocks_bound <= MAX_BROADCAST_SPLIT_KEYS)
 
 
 def ordered_scan(
