@@ -1,4 +1,5 @@
-"""The small scenarios of the original programs, end to end."""
+"""Small end-to-end scenarios: a word count written and read back, and a rule
+replaced while actions flow."""
 
 from tidepool.operators.rules import match_rules, neighbour_pairs
 from tidepool.plans.words import word_count_batch

@@ -1,6 +1,6 @@
 """Event-time pattern jobs with an exact arrival-order watermark.
 
-The alert jobs judge lateness row by row: the watermark before an event is
+The alert jobs decide lateness row by row: the watermark before an event is
 the greatest event time among the events that arrived before it, minus an
 out-of-order allowance, and an event at or below it is late.  Spark's own
 streaming watermark advances only between micro-batches, so it would keep
