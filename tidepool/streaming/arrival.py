@@ -57,14 +57,15 @@ def rule_pattern(rules_path: str) -> Pattern:
 
 def _weighted(st: DataFrame, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
     """State rows (weight = rows so far) then new rows (weight 1), with ``pos``:
-    the row's 0-based position in the key's whole stream."""
+    the row's 0-based position in the key's whole stream.  Persisted: both the
+    emitted rows and the new state are read from it."""
     fresh = batch.select(*[F.col(c) for c in st.columns if c not in ("weight", "is_ctx")],
                          F.lit(1).cast("long").alias("weight"), F.lit(False).alias("is_ctx"))
     pool = st.unionByName(fresh)
     scanned = ordered_scan(pool, [key], order, running={"_w": ("sum", "weight")},
                            lags={"prev_value": ("metric_value", 1), "prev_offset": ("msg_offset", 1),
                                  "prev_key": ("metric_key", 1), "prev_part": ("part_no", 1)})
-    return scanned.withColumn("pos", F.col("_w") - 1).drop("_w")
+    return scanned.withColumn("pos", F.col("_w") - 1).drop("_w").persist()
 
 
 def _carry(scanned: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -98,7 +99,7 @@ def pair_mean_pattern() -> Pattern:
             F.when(half >= 0, F.floor(half)).otherwise(F.ceil(half)).cast("long").alias("average"),
             "part_no", "msg_offset",
         )
-        return means, _carry(scanned, "metric_key", order)
+        return means, _carry(scanned, "metric_key", order), [scanned]
 
     return Pattern(METRICS_INPUT, METRICS_STATE, output, step)
 
@@ -120,7 +121,7 @@ def groups_of_two_pattern() -> Pattern:
         released = second.select("part_no", group.alias("group_no"), F.explode(pair).alias("r")).select(
             "part_no", "r.msg_offset", "r.metric_key", "r.metric_value", "group_no"
         )
-        return released, _carry_group(scanned)
+        return released, _carry_group(scanned), [scanned]
 
     return Pattern(METRICS_INPUT, METRICS_STATE, output, step)
 

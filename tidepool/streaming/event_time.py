@@ -44,13 +44,16 @@ class Pattern:
     """A pattern's state layout and its step over one micro-batch.
 
     ``step(state, on_time, watermark, final)`` returns (emitted rows, new
-    state); ``watermark`` is None before any event, ``final`` releases all.
+    state), optionally followed by a list of intermediate DataFrames both are
+    computed from; those are persisted for the micro-batch and released after
+    it is written.  ``watermark`` is None before any event, ``final`` releases
+    all.
     """
 
     input_schema: str
     state_schema: str
     output_schema: str
-    step: Callable[[DataFrame, DataFrame, int | None, bool], tuple[DataFrame, DataFrame]]
+    step: Callable[..., tuple]
 
 
 def _released(pool: DataFrame, ts: str, watermark: int | None, final: bool) -> Column:
@@ -98,7 +101,7 @@ def pay_timeout_pattern(within_ms: int = 600_000) -> Pattern:
         creates = followed_by(
             released, ["order_id"], ["ts_ms", "log_id"], F.col("state") == F.lit("create"),
             F.col("state") == F.lit("pay"), "ts_ms", within_ms, ["log_id", "ts_ms"],
-        )
+        ).persist()
         # Undecided while no pay is released and a future on-time pay could still come in time.
         if final:
             expired = F.lit(True)
@@ -113,7 +116,7 @@ def pay_timeout_pattern(within_ms: int = 600_000) -> Pattern:
             F.when(F.col("matched"), F.col("end_log_id")).alias("pay_log_id"),
         )
         pending = creates.where(~decided).select("order_id", "log_id", "ts_ms", "state", F.lit(True).alias("is_ctx"))
-        return emitted, pending.unionByName(kept)
+        return emitted, pending.unionByName(kept), [creates]
 
     return Pattern("order_id bigint, log_id bigint, ts_ms bigint, state string", state, output, step)
 
@@ -156,7 +159,7 @@ def tick_window_pattern(size_ms: int = 4_000) -> Pattern:
         )
         merged = st.unionByName(fresh).groupBy("probe", "window_start_ms").agg(
             F.sum("ticks").cast("long").alias("ticks"), F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
-        )
+        ).persist()
         closed = F.lit(True) if final else (
             F.lit(False) if wm is None else F.col("window_start_ms") + F.lit(size_ms - 1) <= F.lit(wm)
         )
@@ -164,7 +167,7 @@ def tick_window_pattern(size_ms: int = 4_000) -> Pattern:
             "probe", "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
             "ticks", "first_ms", "last_ms",
         )
-        return emitted, merged.where(~closed)
+        return emitted, merged.where(~closed), [merged]
 
     return Pattern("probe string, event_ms bigint", state, output, step)
 
@@ -216,10 +219,15 @@ class EventTimeJob:
             writer = writer.partitionBy(self.split_by)
         writer.parquet(path)
 
-    def _save(self, spark, batch_id, emitted, state, max_ts):
-        self._write_out(emitted, f"{self.root}/out/batch_id={batch_id}")
-        # The new state is cut from the previous one, so it is written in full before it is read again.
-        state.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
+    def _save(self, spark, batch_id, step, max_ts):
+        emitted, state, shared = step[0], step[1], (step[2] if len(step) > 2 else [])
+        try:
+            self._write_out(emitted, f"{self.root}/out/batch_id={batch_id}")
+            # The new state is cut from the previous one, so it is written in full before it is read again.
+            state.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
+        finally:
+            for df in shared:
+                df.unpersist()
         if self.delay is not None:
             spark.createDataFrame([(max_ts,)], "max_ts bigint").write.mode("overwrite").parquet(
                 f"{self.root}/meta/batch_id={batch_id}"
@@ -233,8 +241,7 @@ class EventTimeJob:
             rows = self.prepare(batch, batch_id) if self.prepare is not None else batch
             if self.delay is None:
                 # Arrival order only: every row is on time and final as it arrives.
-                emitted, state = self.pattern.step(self._state(spark, batch_id - 1), rows, None, False)
-                self._save(spark, batch_id, emitted, state, None)
+                self._save(spark, batch_id, self.pattern.step(self._state(spark, batch_id - 1), rows, None, False), None)
             else:
                 self._process_event_time(spark, rows, batch_id)
         finally:
@@ -255,8 +262,8 @@ class EventTimeJob:
             known = [v for v in (prev_max, batch_max) if v is not None]
             new_max = max(known) if known else None
             wm = None if new_max is None else new_max - self.delay
-            emitted, state = self.pattern.step(self._state(spark, batch_id - 1), marked.where(~F.col("_late")), wm, False)
-            self._save(spark, batch_id, emitted, state, new_max)
+            step = self.pattern.step(self._state(spark, batch_id - 1), marked.where(~F.col("_late")), wm, False)
+            self._save(spark, batch_id, step, new_max)
         finally:
             marked.unpersist()
 
@@ -275,8 +282,12 @@ class EventTimeJob:
         max_ts = self._meta(spark, last)
         wm = None if max_ts is None else max_ts - self.delay
         empty = spark.createDataFrame([], self.pattern.input_schema)
-        emitted, _ = self.pattern.step(self._state(spark, last), empty, wm, True)
-        self._write_out(emitted, f"{self.root}/final")
+        step = self.pattern.step(self._state(spark, last), empty, wm, True)
+        try:
+            self._write_out(step[0], f"{self.root}/final")
+        finally:
+            for df in step[2] if len(step) > 2 else []:
+                df.unpersist()
 
     def run(self, events: DataFrame, trigger: str | None = None, end_of_input: bool = True) -> None:
         start(events.writeStream.foreachBatch(self.process), f"{self.root}/checkpoint", trigger)
