@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import decode_csv, encode_csv
-from tidepool.operators.dedup import first_delivery
 from tidepool.operators.messages import parse_metrics
 from tidepool.operators.tables import as_changelog
 from tidepool.operators.windows import sessions
@@ -25,7 +24,7 @@ from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
 from tidepool.streaming.arrival import groups_of_two_pattern, pair_mean_pattern, rule_pattern
 from tidepool.streaming.event_time import EventTimeJob
-from tidepool.streaming.runner import batch_folder_writer, latest_by_key, read_batches, read_output, start
+from tidepool.streaming.runner import batch_folder_writer, latest_by_key, read_output, start
 from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_word_totals
 
 STUDENT_FIELDS = [("name", "string"), ("age", "int")]
@@ -241,28 +240,3 @@ def rule_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     job = EventTimeJob(run, rule_pattern(rules_path), ["arrived_at", "seq"], None, None)
     job.run(actions, trigger, end_of_input=False)
     return job.results(spark)
-
-
-def dedup_stream(events: DataFrame, id_col: str = "log_id") -> DataFrame:
-    """First arrival of each event id on a stream (ids seen are kept in state)."""
-    return first_delivery(events, id_col)
-
-
-WORD_COUNT_WINDOWED_SQL = """
-SELECT timezone('UTC', date_trunc('hour', timezone('UTC', kts))) AS window_start,
-       timezone('UTC', date_trunc('hour', timezone('UTC', kts))) + INTERVAL 1 HOUR AS window_end,
-       word, count(*)::BIGINT AS count
-FROM (SELECT kts, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
-                         ELSE string_split(rtrim(value, ','), ',') END) AS word
-      FROM topic_records WHERE topic = 'words' AND value IS NOT NULL)
-GROUP BY 1, 2, 3
-"""
-
-WORD_LIST_PUSH_SQL = """
-SELECT 'm_word' AS list_key, (row_number() OVER (ORDER BY line_id DESC) - 1)::BIGINT AS list_index, line_id, value
-FROM text_lines
-"""
-
-CUSTOM_ROW_SINK_SQL = "SELECT log_id, user_id, state, ts_ms FROM login_log"
-
-INGEST_STAMP_SQL = "SELECT line_id, value FROM text_lines"
