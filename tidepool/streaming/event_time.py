@@ -198,6 +198,7 @@ class EventTimeJob:
         self.keep = list(keep)
         self.split_by = split_by
         self.prepare = prepare
+        self._written: list[int] = []
 
     def _meta(self, spark: SparkSession, batch_id: int) -> int | None:
         try:
@@ -232,6 +233,25 @@ class EventTimeJob:
             spark.createDataFrame([(max_ts,)], "max_ts bigint").write.mode("overwrite").parquet(
                 f"{self.root}/meta/batch_id={batch_id}"
             )
+        self._prune(spark, batch_id)
+
+    def _prune(self, spark: SparkSession, batch_id: int) -> None:
+        """Drop state versions this job wrote itself two or more batches ago.
+
+        Batch ``batch_id`` has been written, so batch ``batch_id - 1`` is
+        committed and no retry can need anything older than it.
+        """
+        self._written.append(batch_id)
+        old = [b for b in self._written if b < batch_id - 1]
+        if not old:
+            return
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for b in old:
+            for kind in ("state", "meta"):
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}/batch_id={b}")
+                path.getFileSystem(conf).delete(path, True)
+        self._written = [b for b in self._written if b >= batch_id - 1]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -289,10 +309,12 @@ class EventTimeJob:
             for df in step[2] if len(step) > 2 else []:
                 df.unpersist()
 
-    def run(self, events: DataFrame, trigger: str | None = None, end_of_input: bool = True) -> None:
-        start(events.writeStream.foreachBatch(self.process), f"{self.root}/checkpoint", trigger)
+    def run(self, events: DataFrame, trigger: str | None = None, end_of_input: bool = True):
+        """Run the job; returns its streaming query (still running when a trigger is given)."""
+        query = start(events.writeStream.foreachBatch(self.process), f"{self.root}/checkpoint", trigger)
         if trigger is None and end_of_input:
             self.flush(events.sparkSession)
+        return query
 
     def results(self, spark: SparkSession) -> DataFrame:
         cols = [f.split()[0] for f in self.pattern.output_schema.split(",")]
