@@ -28,7 +28,7 @@ form a total order within a key (include a unique tie-breaker).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -180,25 +180,70 @@ def ordered_scan(
     ``block_on``: numeric or time column, rising with ``order``; defaults to
     the first order column.
     """
-    lags = dict(lags or {})
-    running = dict(running or {})
-    following = dict(following or {})
-    prior = dict(prior or {})
-    for op, _ in list(running.values()) + list(prior.values()):
-        if op not in _RUNNING_OPS:
-            raise ValueError(f"unknown running op {op!r}")
+    spec = dict(lags=lags, running=running, following=following, prior=prior, position=position, remaining=remaining)
+    return ordered_scans(df, keys, order, [(None, spec)], block_on=block_on, block_rows=block_rows)
 
-    base_cols = list(df.columns)
+
+def ordered_scans(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    steps: Sequence[tuple[Callable[[DataFrame], DataFrame] | None, Mapping]],
+    *,
+    block_on: str | None = None,
+    block_rows: int | None = None,
+) -> DataFrame:
+    """Several ordered scans, one after another, over the same key blocks.
+
+    Each step is ``(prepare, spec)``: ``prepare`` (or None) derives columns
+    from the previous step's output, then the scan described by ``spec`` (the
+    keyword arguments of ``ordered_scan``) runs.  Hot keys are found and cut
+    once, and every step keeps the same partitioning and order, so later steps
+    add no shuffle.
+    """
     keys = list(keys)
+    order = list(order)
+    base_cols = list(df.columns)
     if not keys:
         df = df.withColumn(f"{_P}all", F.lit(0))
         keys = [f"{_P}all"]
-    order = list(order)
     blocks = assign_blocks(df, keys, block_on or order[0], block_rows)
-    if blocks is None:
-        return _single_block_scan(df, keys, order, base_cols, lags, running, following, prior, position, remaining)
-    blocked = blocks.rows
+    cur = df if blocks is None else blocks.rows
+    added: list[str] = []
+    for prepare, spec in steps:
+        if prepare is not None:
+            before = set(cur.columns)
+            cur = prepare(cur)
+            added += [c for c in cur.columns if c not in before]
+        spec = _normalize(spec)
+        names = list(spec["lags"]) + list(spec["running"]) + list(spec["following"]) + list(spec["prior"])
+        names += [n for n in (spec["position"], spec["remaining"]) if n]
+        if blocks is None:
+            cur = _single_block_scan(cur, keys, order, list(cur.columns), **spec)
+        else:
+            cur = _blocked_scan(cur, blocks.few, keys, order, **spec)
+        added += names
+    return cur.select(*base_cols, *dict.fromkeys(added))
+
+
+def _normalize(spec: Mapping) -> dict:
+    out = dict(
+        lags=dict(spec.get("lags") or {}),
+        running=dict(spec.get("running") or {}),
+        following=dict(spec.get("following") or {}),
+        prior=dict(spec.get("prior") or {}),
+        position=spec.get("position"),
+        remaining=spec.get("remaining"),
+    )
+    for op, _ in list(out["running"].values()) + list(out["prior"].values()):
+        if op not in _RUNNING_OPS:
+            raise ValueError(f"unknown running op {op!r}")
+    return out
+
 
+def _blocked_scan(blocked, few, keys, order, lags, running, following, prior, position, remaining):
+    """One scan over rows carrying ``__tp_blk``/``__tp_split``; keeps those columns."""
+    base_cols = list(blocked.columns)
     part = keys + [f"{_P}blk"]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -277,7 +322,7 @@ def ordered_scan(
 
     # One carry row per block of a split key, broadcast when their count is within the bound.
     cond = [F.col(c).eqNullSafe(F.col(f"{_P}j{i}")) for i, c in enumerate(part)]
-    out = local.join(F.broadcast(carries) if blocks.few else carries, cond, "left")
+    out = local.join(F.broadcast(carries) if few else carries, cond, "left")
     rn = F.col(f"{_P}rn")
     result: list[Column] = []
     if position:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefn import sliding_starts_ms, window_start_ms
-from tidepool.operators.sequence import ordered_scan
+from tidepool.operators.sequence import ordered_scan, ordered_scans
 
 
 def tumbling(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int, aggs: Sequence[Column],
@@ -47,12 +47,21 @@ def sliding(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int, slide_ms:
 def session_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, gap_ms: int,
                     name: str = "session_no") -> DataFrame:
     """Number each key's sessions: a new one starts at the first row and at every
-    row more than ``gap_ms`` after the row before it (``order`` must rise with ``ts``)."""
-    with_prev = ordered_scan(df, keys, order, lags={"_prev_ts": (ts, 1)})
-    flagged = with_prev.withColumn(
-        "_new", F.when(F.col("_prev_ts").isNull() | (F.col(ts) - F.col("_prev_ts") > F.lit(gap_ms)), 1).otherwise(0)
-    ).drop("_prev_ts")
-    return ordered_scan(flagged, keys, order, running={name: ("sum", "_new")}).drop("_new")
+    row more than ``gap_ms`` after the row before it (``order`` must rise with ``ts``).
+
+    Two ordered passes over the same key blocks (the previous time, then a
+    running count of session starts), sharing one shuffle.
+    """
+
+    def flag_starts(d: DataFrame) -> DataFrame:
+        gap = F.col(ts) - F.col("_prev_ts") > F.lit(gap_ms)
+        return d.withColumn("_new", F.when(F.col("_prev_ts").isNull() | gap, 1).otherwise(0))
+
+    out = ordered_scans(
+        df, keys, order,
+        [(None, {"lags": {"_prev_ts": (ts, 1)}}), (flag_starts, {"running": {name: ("sum", "_new")}})],
+    )
+    return out.drop("_prev_ts", "_new")
 
 
 def sessions(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, gap_ms: int,
