@@ -169,3 +169,15 @@ def test_side_outputs_hold_rejects_and_late_rows(spark, scratch):
     n_ticks = con.execute("SELECT count(*) FROM topic_records WHERE topic = 'ticks'").fetchone()[0]
     n_valid = con.execute(topics._TICKS_SQL + " SELECT count(*) FROM t").fetchone()[0]
     assert rejects.count() == n_ticks - n_valid
+
+
+def test_line_sessions_cover_every_line(spark):
+    src = oracle.data_dir(SOURCE)
+    out = streams.line_session_window_job(spark, src).collect()
+    counts = dict(oracle.duck(src).execute("SELECT value, count(*) FROM text_lines GROUP BY value").fetchall())
+    # One micro-batch stamps every line with the same processing time: one session per text.
+    assert len(out) == len(counts)
+    for r in out:
+        assert r.n == counts[r.value]
+        assert r.lines == r.value * r.n
+        assert r.session_end_ms - r.session_start_ms == 10_000
