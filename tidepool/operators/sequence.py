@@ -28,6 +28,7 @@ form a total order within a key (include a unique tie-breaker).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ from pyspark.sql import types as T
 DEFAULT_BLOCK_ROWS = 2_000_000
 
 _P = "__tp_"
+log = logging.getLogger(__name__)
 _RUNNING_OPS = ("sum", "count", "max", "min")
 
 
@@ -119,6 +121,8 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
     if not found:
         return None
     blocks_bound = sum(r[f"{_P}nblk"] for r in found)
+    log.info("splitting %d hot key(s) of %s into at most %d blocks of about %d rows",
+             len(found), ",".join(keys), blocks_bound, limit)
     hot = spark.createDataFrame(found, stats.schema).drop(f"{_P}nblk")
     if len(found) <= MAX_BROADCAST_SPLIT_KEYS:
         hot = F.broadcast(hot)
