@@ -181,3 +181,17 @@ def test_line_sessions_cover_every_line(spark):
         assert r.n == counts[r.value]
         assert r.lines == r.value * r.n
         assert r.session_end_ms - r.session_start_ms == 10_000
+
+
+def test_update_log_compaction_keeps_latest_values(spark, scratch):
+    from tidepool.streaming.runner import UpdateLog
+
+    log = UpdateLog(os.path.join(scratch, "log"), "k string, v bigint", ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 3)]]
+    for i, rows in enumerate(batches):
+        log.write(spark.createDataFrame(rows, "k string, v bigint"), i)
+    assert {(r.k, r.v) for r in log.read(spark).collect()} == {("a", 3), ("b", 5), ("c", 1)}
+    assert sorted(os.listdir(os.path.join(scratch, "log", "snapshots"))) == ["upto=1", "upto=3"]
+    # A retried batch rewrites its folder and the snapshot it belongs to.
+    log.write(spark.createDataFrame([("b", 6)], "k string, v bigint"), 3)
+    assert {(r.k, r.v) for r in log.read(spark).collect()} == {("a", 3), ("b", 6), ("c", 1)}

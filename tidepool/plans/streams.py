@@ -24,7 +24,7 @@ from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
 from tidepool.streaming.arrival import groups_of_two_pattern, pair_mean_pattern, rule_pattern
 from tidepool.streaming.event_time import EventTimeJob
-from tidepool.streaming.runner import batch_folder_writer, latest_by_key, read_output, start
+from tidepool.streaming.runner import UpdateLog, read_output, start
 from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_word_totals
 
 STUDENT_FIELDS = [("name", "string"), ("age", "int")]
@@ -43,9 +43,9 @@ def word_count_stream_job(spark: SparkSession, data_dir: str, run_dir: str | Non
     """Word totals over text files landing in ``data_dir``, updated per batch."""
     run = _dir(spark, "word_count_stream_job", run_dir)
     totals = line_word_totals(stream_table(spark, data_dir, "text_lines"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{run}/updates"))
-    start(writer, f"{run}/checkpoint", trigger)
-    return latest_by_key(spark, f"{run}/updates", "word string, count bigint", ["word"])
+    log = UpdateLog(f"{run}/totals", "word string, count bigint", ["word"])
+    start(totals.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger)
+    return log.read(spark)
 
 
 def topic_word_count_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -53,9 +53,9 @@ def topic_word_count_job(spark: SparkSession, data_dir: str, run_dir: str | None
     """Word totals over the words topic, read from its earliest offset."""
     run = _dir(spark, "topic_word_count_job", run_dir)
     totals = topic_word_totals(stream_table(spark, data_dir, "topic_records"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{run}/updates"))
-    start(writer, f"{run}/checkpoint", trigger)
-    return latest_by_key(spark, f"{run}/updates", "word string, count bigint", ["word"])
+    log = UpdateLog(f"{run}/totals", "word string, count bigint", ["word"])
+    start(totals.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger)
+    return log.read(spark)
 
 
 def word_count_windowed_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -63,12 +63,10 @@ def word_count_windowed_stream(spark: SparkSession, data_dir: str, run_dir: str
     """Word counts of the words topic per hour of message append time."""
     run = _dir(spark, "word_count_windowed_stream", run_dir)
     hourly = topic_word_hourly(stream_table(spark, data_dir, "topic_records"))
-    writer = hourly.writeStream.outputMode("update").foreachBatch(batch_folder_writer(f"{run}/updates"))
-    start(writer, f"{run}/checkpoint", trigger)
-    return latest_by_key(
-        spark, f"{run}/updates", "window_start timestamp, window_end timestamp, word string, count bigint",
-        ["window_start", "word"],
-    ).select("window_start", "window_end", "word", "count")
+    log = UpdateLog(f"{run}/counts", "window_start timestamp, window_end timestamp, word string, count bigint",
+                    ["window_start", "word"])
+    start(hourly.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger)
+    return log.read(spark).select("window_start", "window_end", "word", "count")
 
 
 def word_list_push_job(spark: SparkSession, data_dir: str) -> DataFrame:

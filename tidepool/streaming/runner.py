@@ -61,3 +61,49 @@ def latest_by_key(spark: SparkSession, out_dir: str, schema: str, keys: Sequence
     cols = [c for c in rows.columns if c not in (*keys, "batch_id")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return latest.select(*keys, "_r.*")
+
+
+class UpdateLog:
+    """The output of an update-mode aggregation, kept readable on long runs.
+
+    Each micro-batch's changed rows land in ``updates/batch_id=N``; every
+    ``compact_every`` batches the current value of every key is written as
+    ``snapshots/upto=N``.  Reading takes the latest snapshot plus only the
+    newer batch folders (partition pruning), so reads do not grow with the
+    number of batches.  Retried batches overwrite their folders.
+    """
+
+    def __init__(self, root: str, schema: str, keys: Sequence[str], compact_every: int = 100):
+        self.root = root
+        self.schema = schema
+        self.keys = list(keys)
+        self.compact_every = compact_every
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.root}/updates/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            current = self._current(batch.sparkSession, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={batch_id}")
+
+    def _last_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        snaps = read_output(spark, f"{self.root}/snapshots", f"{self.schema}, upto bigint")
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") < upto)
+        return snaps.agg(F.max("upto")).first()[0]
+
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snap = self._last_snapshot(spark, upto)
+        rows = read_batches(spark, f"{self.root}/updates", self.schema)
+        if snap is not None:
+            rows = rows.where(F.col("batch_id") > snap)
+            base = read_output(spark, f"{self.root}/snapshots/upto={snap}", self.schema)
+            rows = rows.unionByName(base.withColumn("batch_id", F.lit(snap).cast("long")))
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        cols = [c for c in rows.columns if c not in (*self.keys, "batch_id")]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
+        return latest.select(*self.keys, "_r.*")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current value of every key."""
+        return self._current(spark)
