@@ -82,3 +82,30 @@ def test_repeated_within_matches_brute_force(spark, evs, need):
             if c >= need:
                 want.add((s[3], c, c - need + 1))
     assert got == want
+
+
+@SETTINGS
+@given(evs=st.lists(st.tuples(KEYS, st.integers(0, 40)), min_size=0, max_size=60), gap=st.integers(1, 5))
+def test_sessions_match_brute_force(spark, evs, gap):
+    from tidepool.operators.windows import sessions
+
+    spark.conf.set("tidepool.scan.blockRows", "3")
+    try:
+        rows = [(k, t, i) for i, (k, t) in enumerate(evs)]
+        df = spark.createDataFrame(rows, "k long, ts long, id long")
+        got = {(r.k, r.session_start_ms, r.session_end_ms, r.n) for r in sessions(df, ["k"], ["ts", "id"], "ts", gap).collect()}
+    finally:
+        spark.conf.unset("tidepool.scan.blockRows")
+    want = set()
+    by = {}
+    for k, t, i in sorted(rows, key=lambda r: (r[1], r[2])):
+        by.setdefault(k, []).append(t)
+    for k, ts in by.items():
+        start, prev, n = ts[0], ts[0], 1
+        for t in ts[1:]:
+            if t - prev > gap:
+                want.add((k, start, prev + gap, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.add((k, start, prev + gap, n))
+    assert got == want
