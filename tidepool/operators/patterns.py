@@ -87,23 +87,33 @@ def followed_by(
     )
 
 
-def _qualifying_positions(df, keys, ts, tie, qualifies, within_ms):
-    """Qualifying rows with ``pos`` (0-based rank in key order) and ``run``:
-    the number of qualifying rows r at or after it with ``r.ts - ts < within``.
-
-    ``run`` is found without a range self-join: for each row a probe at
-    ``ts + within`` is merged into the key's sequence, sorting before real rows
-    of equal time, and the running count of real rows at the probe is the
-    number of rows earlier than ``ts + within``.
+def _runs(df, keys, ts, tie, qualifies, within_ms):
+    """(starts, reals) for the qualifying rows of each key in (ts, tie) order.
+
+    ``starts``: every qualifying row as a start with ``pos`` (0-based rank in
+    key order) and ``run``, the number of qualifying rows r at or after it with
+    ``r.ts - ts < within``.  ``reals``: every qualifying row with its ``pos``.
+
+    No range self-join: for each row a probe at ``ts + within`` is merged into
+    the key's sequence, sorting before real rows of equal time.  Probes keep
+    the order of their rows, so the k-th probe belongs to the k-th row; at a
+    probe, the running count of real rows is the number earlier than
+    ``ts + within`` and the running count of probes gives k.
     """
     q = df.where(F.coalesce(qualifies, F.lit(False))).select(*keys, F.col(ts).alias("_t"), F.col(tie).alias("_id"))
     real = q.select(*keys, "_t", F.lit(1).alias("_kind"), "_id")
     probe = q.select(*keys, (F.col("_t") + F.lit(within_ms)).alias("_t"), F.lit(0).alias("_kind"), "_id")
-    scanned = ordered_scan(real.unionByName(probe), keys, ["_t", "_kind", "_id"], running={"_reals": ("sum", "_kind")})
+    merged = real.unionByName(probe).withColumn("_probe", 1 - F.col("_kind"))
+    scanned = ordered_scan(
+        merged, keys, ["_t", "_kind", "_id"], running={"_reals": ("sum", "_kind"), "_probes": ("sum", "_probe")}
+    )
+    starts = scanned.where("_kind = 0").select(
+        *keys, "_id", (F.col("_t") - F.lit(within_ms)).alias("_t"),
+        (F.col("_probes") - 1).cast("long").alias("pos"),
+        (F.col("_reals") - F.col("_probes") + 1).cast("long").alias("run"),
+    )
     reals = scanned.where("_kind = 1").select(*keys, "_id", "_t", (F.col("_reals") - 1).cast("long").alias("pos"))
-    probes = scanned.where("_kind = 0").select(F.col("_id").alias("_pid"), F.col("_reals").alias("_before_end"))
-    joined = reals.join(probes, reals["_id"] == probes["_pid"])
-    return joined.select(*keys, "_id", "_t", "pos", (F.col("_before_end") - F.col("pos")).cast("long").alias("run"))
+    return starts, reals
 
 
 def repeated_within_starts(
@@ -117,8 +127,8 @@ def repeated_within_starts(
     matches.  Columns: keys, ``start_<tie>``, ``start_<ts>``, ``qualifying_rows``
     (c) and ``matches``, for starts with at least one match.
     """
-    pos = _qualifying_positions(df, keys, ts, tie, qualifies, within_ms)
-    return pos.where(F.col("run") >= min_count).select(
+    starts, _ = _runs(df, keys, ts, tie, qualifies, within_ms)
+    return starts.where(F.col("run") >= min_count).select(
         *keys,
         F.col("_id").alias(f"start_{tie}"),
         F.col("_t").alias(f"start_{ts}"),
@@ -137,14 +147,14 @@ def repeated_within_matches(
     ``end_<tie>``, ``end_<ts>``, ``rows_in_match``.  The output grows with the
     square of a run's length, as the pattern's semantics require.
     """
-    pos = _qualifying_positions(df, keys, ts, tie, qualifies, within_ms)
-    starts = pos.where(F.col("run") >= min_count).select(
+    runs, reals = _runs(df, keys, ts, tie, qualifies, within_ms)
+    starts = runs.where(F.col("run") >= min_count).select(
         *keys,
         F.col("_id").alias("_start"),
         F.explode(F.sequence(F.lit(min_count), F.col("run").cast("int"))).alias("rows_in_match"),
         F.col("pos"),
     ).withColumn("_end_pos", F.col("pos") + F.col("rows_in_match") - 1)
-    ends = pos.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("pos").alias("_e_pos"), "_id", "_t")
+    ends = reals.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("pos").alias("_e_pos"), "_id", "_t")
     cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_end_pos") == F.col("_e_pos")]
     joined = starts.join(ends, cond)
     return joined.select(
