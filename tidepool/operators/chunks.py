@@ -23,11 +23,11 @@ def pair_means(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return second.select(
         *df.columns,
         F.floor(F.col("_pos") / 2).cast("long").alias("chunk_no"),
-        _truncated_half(F.col("_prev"), F.col(value)).alias("average"),
+        truncated_half(F.col("_prev"), F.col(value)).alias("average"),
     )
 
 
-def _truncated_half(a, b):
+def truncated_half(a, b):
     """(a + b) / 2 truncated toward zero, exact for any two 64-bit values."""
     total = a.cast("decimal(20,0)") + b.cast("decimal(20,0)")
     halved = total / F.lit(2).cast("decimal(20,0)")

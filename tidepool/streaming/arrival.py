@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.chunks import truncated_half
 from tidepool.operators.rules import match_rules
 from tidepool.operators.sequence import ordered_scan
 from tidepool.streaming.event_time import Pattern
@@ -21,6 +22,8 @@ from tidepool.streaming.event_time import Pattern
 ACTIONS_INPUT = "user_id bigint, seq bigint, action string, ts_ms bigint, arrived_at timestamp"
 METRICS_INPUT = "metric_key bigint, metric_value bigint, kts timestamp, part_no int, msg_offset bigint"
 RULES_SCHEMA = "rule_id bigint, first_action string, second_action string, valid_from_ms bigint"
+METRICS_INPUT_COLS = ["metric_key", "metric_value", "kts", "part_no", "msg_offset"]
+METRICS_STATE = METRICS_INPUT + ", weight bigint, is_ctx boolean"
 
 
 def _last_rows(pool: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
@@ -64,7 +67,7 @@ def _weighted(st: DataFrame, batch: DataFrame, key: str, order: list[str]) -> Da
     pool = st.unionByName(fresh)
     scanned = ordered_scan(pool, [key], order, running={"_w": ("sum", "weight")},
                            lags={"prev_value": ("metric_value", 1), "prev_offset": ("msg_offset", 1),
-                                 "prev_key": ("metric_key", 1), "prev_part": ("part_no", 1)})
+                                 "prev_key": ("metric_key", 1)})
     return scanned.withColumn("pos", F.col("_w") - 1).drop("_w").persist()
 
 
@@ -80,10 +83,6 @@ def _carry(scanned: DataFrame, key: str, order: list[str]) -> DataFrame:
     )
 
 
-METRICS_INPUT_COLS = ["metric_key", "metric_value", "kts", "part_no", "msg_offset"]
-METRICS_STATE = METRICS_INPUT + ", weight bigint, is_ctx boolean"
-
-
 def pair_mean_pattern() -> Pattern:
     """Integer mean of each consecutive pair of a key's values in arrival order."""
     order = ["kts", "part_no", "msg_offset"]
@@ -91,12 +90,10 @@ def pair_mean_pattern() -> Pattern:
 
     def step(st, batch, wm, final):
         scanned = _weighted(st, batch.select(*METRICS_INPUT_COLS), "metric_key", order)
-        total = F.col("prev_value").cast("decimal(20,0)") + F.col("metric_value").cast("decimal(20,0)")
-        half = total / F.lit(2).cast("decimal(20,0)")
         second = scanned.where(~F.col("is_ctx") & (F.col("pos") % 2 == 1))
         means = second.select(
             "metric_key", F.floor(F.col("pos") / 2).cast("long").alias("chunk_no"),
-            F.when(half >= 0, F.floor(half)).otherwise(F.ceil(half)).cast("long").alias("average"),
+            truncated_half(F.col("prev_value"), F.col("metric_value")).alias("average"),
             "part_no", "msg_offset",
         )
         return means, _carry(scanned, "metric_key", order), [scanned]
@@ -127,6 +124,8 @@ def groups_of_two_pattern() -> Pattern:
 
 
 def _carry_group(scanned: DataFrame) -> DataFrame:
+    """New state: each partition's last record, weighing all its records so
+    far; the record itself is kept only while it waits for a partner."""
     last = _last_rows(scanned, ["part_no"], ["msg_offset"], ["metric_key", "metric_value", "kts", "msg_offset", "pos"])
     total = F.col("pos") + 1
     pending = total % 2 == 1
