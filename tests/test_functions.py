@@ -70,8 +70,8 @@ def test_window_starts(spark):
 def test_csv_decoding_of_a_long_value(spark):
     from tidepool.functions.parsing import decode_csv, encode_csv
 
-    # A made-up 5,000-character name with quotes and commas inside.
-    name = ('ab"c,' * 1_000)
+    # A made-up 200,000-character name with 40,000 quotes and commas inside.
+    name = ('ab"c,' * 40_000)
     df = spark.createDataFrame([(name, 7)], "name string, age int")
     back = df.select(decode_csv(encode_csv(F.col("name"), F.col("age")), [("name", "string"), ("age", "int")]).alias("r")).first().r
     assert back.name == name and back.age == 7
