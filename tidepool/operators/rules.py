@@ -57,3 +57,19 @@ def match_rules(pairs: DataFrame, rules: DataFrame, first: str, second: str, ts:
         & (F.col("valid_to_ms").isNull() | (F.col(ts) < F.col("valid_to_ms")))
     )
     return pairs.join(side, cond).drop("_r_first", "_r_second", "valid_from_ms", "valid_to_ms")
+
+
+def rule_candidates(pairs: DataFrame, rules: DataFrame, first: str, second: str, ts: str) -> DataFrame:
+    """Pairs joined to every rule with the same action pair, in force or not.
+
+    Adds ``rule_id`` and ``in_force`` (the rule was the one in force at ``ts``),
+    for judging how a rule would have fired over a period.
+    """
+    ranges = rule_ranges(rules).select(
+        "rule_id", F.col("first_action").alias("_r_first"), F.col("second_action").alias("_r_second"),
+        "valid_from_ms", "valid_to_ms",
+    )
+    side = F.broadcast(ranges) if ranges.count() <= MAX_BROADCAST_RULES else ranges
+    joined = pairs.join(side, (F.col(first) == F.col("_r_first")) & (F.col(second) == F.col("_r_second")))
+    in_force = (F.col("valid_from_ms") <= F.col(ts)) & (F.col("valid_to_ms").isNull() | (F.col(ts) < F.col("valid_to_ms")))
+    return joined.withColumn("in_force", in_force).drop("_r_first", "_r_second", "valid_from_ms", "valid_to_ms")

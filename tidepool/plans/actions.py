@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefn import utc_day_of_ms, window_start_ms
-from tidepool.operators.rules import match_rules, neighbour_pairs
+from tidepool.operators.rules import match_rules, neighbour_pairs, rule_candidates
 from tidepool.operators.windows import count_window, ordered_values, sessions, sliding
 from tidepool.sources.tables import read_table
 
@@ -192,3 +192,28 @@ SELECT user_id, seq, least(row_number() OVER w, 3)::INT AS n,
 FROM user_actions WHERE user_id IS NOT NULL
 WINDOW w AS (PARTITION BY user_id ORDER BY arrived_at, seq)
 """
+
+
+def rule_what_if_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and rule: pairs of neighbouring actions equal to the rule's
+    pair (as if it were always in force), those that fell while it was in
+    force, and the users behind the candidates; for choosing alert rules."""
+    pairs = action_pairs(_actions(spark, data_dir))
+    cands = rule_candidates(pairs, read_table(spark, data_dir, "action_rules"), "prev_action", "action", "ts_ms")
+    return cands.groupBy(utc_day_of_ms(F.col("ts_ms")).alias("day"), "rule_id").agg(
+        F.count(F.lit(1)).alias("candidate_matches"),
+        F.count_if("in_force").alias("in_force_matches"),
+        F.count_distinct("user_id").alias("users"),
+    )
+
+
+RULE_WHAT_IF_DAILY_SQL = _PAIRS_SQL + """
+, r AS (SELECT *, lead(valid_from_ms) OVER (ORDER BY valid_from_ms, rule_id) AS valid_to_ms FROM action_rules)
+SELECT (DATE '1970-01-01' + CAST(floor(p.ts_ms / 86400000) AS INTEGER)) AS day, r.rule_id,
+       count(*)::BIGINT AS candidate_matches,
+       count(*) FILTER (WHERE r.valid_from_ms <= p.ts_ms AND (r.valid_to_ms IS NULL OR p.ts_ms < r.valid_to_ms))::BIGINT
+           AS in_force_matches,
+       count(DISTINCT p.user_id)::BIGINT AS users
+FROM pairs p JOIN r ON p.prev_action = r.first_action AND p.action = r.second_action
+GROUP BY 1, 2
+"""
