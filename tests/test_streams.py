@@ -195,3 +195,20 @@ def test_update_log_compaction_keeps_latest_values(spark, scratch):
     # A retried batch rewrites its folder and the snapshot it belongs to.
     log.write(spark.createDataFrame([("b", 6)], "k string, v bigint"), 3)
     assert {(r.k, r.v) for r in log.read(spark).collect()} == {("a", 3), ("b", 6), ("c", 1)}
+
+
+@pytest.mark.parametrize("name", ["keyed_average_job", "buffered_sink_job", "rule_alert_job"])
+def test_keyed_stream_job_on_odd_tables(spark, scratch, name):
+    table, fn, sql = KEYED[name]
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    landed, run = os.path.join(scratch, "landed"), os.path.join(scratch, "run")
+    kwargs = {"rules_path": os.path.join(src, "action_rules.parquet")} if name == "rule_alert_job" else {}
+    spark.conf.set("tidepool.scan.blockRows", "9")
+    try:
+        land(src, table, landed, 5, 0, 2)
+        fn(spark, landed, run_dir=run, **kwargs)
+        land(src, table, landed, 5, 2, 5)
+        result = fn(spark, landed, run_dir=run, **kwargs)
+    finally:
+        spark.conf.unset("tidepool.scan.blockRows")
+    _compare(result, oracle.duck(src), sql)
