@@ -8,12 +8,13 @@ the item's words are then compared in place, and enough equal words confirm a le
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import landed, saved
+from tidepool.llm.spans import bound
+from tidepool.llm.tables import landed, saved, sized
 
 #: The words that count, as starts of word pairs: 11011011 and 11110011 of eight words.
 MASKS = ((0, 3, 6), (0, 2, 6))
@@ -25,11 +26,6 @@ SIMILARITY = 0.75
 MAX_BROADCAST_SEEDS = 2_000_000
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once for each row, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def words(text: Column) -> Column:
     """The lower-cased words of a text; none for null."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), "")
@@ -69,16 +65,15 @@ def find_leaks(
     """
     items = saved(benchmark.where("item_id is not null").select("item_id", "text"), "benchmark-items")
     item_seeds = saved(seed_rows(items, "item_id", masks).withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds")
-    small = F.broadcast if item_seeds.count() <= MAX_BROADCAST_SEEDS else lambda table: table
     hits = (
         seed_rows(docs, "doc_id", masks)
-        .join(small(item_seeds), "seed")
+        .join(sized(item_seeds, MAX_BROADCAST_SEEDS), "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
         .distinct()
     )
     # Only documents with a hit are read again, each with all of its hits at once.
     placed = saved(
-        hits.join(small(items.select("item_id", words(F.col("text")).alias("item_words"))), "item_id")
+        hits.join(items.select("item_id", words(F.col("text")).alias("item_words")), "item_id")
         .groupBy(F.col("doc_id").alias("hit_id"))
         .agg(F.collect_list(F.struct("item_id", "first_word", "item_words")).alias("hits")),
         "benchmark-hits",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.spans import SPAN_TYPE, listed, matches, tagged
+from tidepool.llm.spans import TAGGED_TYPE, listed, matches, parsed, replaced, tagged
 from tidepool.llm.tables import landed, saved
 
 # A match may start at the end of the last match or where no character of its first class stands before it.
@@ -133,7 +133,7 @@ def find_personal_data(docs: DataFrame, reach: int = REACH, generalise_at: float
         )
         .groupBy("row").agg(F.collect_list("span").alias("extra"))
     )
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    none = F.array().cast(TAGGED_TYPE)
     return rows.join(extra, "row", "left").select(
         "doc_id",
         *(f"n_{kind}" for kind in KINDS),
@@ -142,23 +142,12 @@ def find_personal_data(docs: DataFrame, reach: int = REACH, generalise_at: float
     )
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with its listed spans replaced: entities and removed words by their kind, others by ``[word]``.
+def sanitised(text: Column, spans: Column) -> Column:
+    """``text`` without the personal data and disclosing words that ``spans`` lists.
 
-    Of overlapping spans the one that starts first is replaced.
+    Entities give way to their kind in brackets, generalised words to ``[word]``; removed words vanish.
     """
-    parts = F.transform(F.split(spans, ","), lambda s: F.split(s, ":"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(state: Column, span: Column) -> Column:
-        first, end = F.get(span, F.lit(1)).cast("int"), F.get(span, F.lit(2)).cast("int")
-        kind = F.get(span, F.lit(0))
-        mark = F.when(kind == "general", "[word]").when(kind == "remove", "").otherwise(F.concat(F.lit("["), kind, F.lit("]")))
-        before = F.substring(text, state["at"] + 1, first - state["at"])
-        return F.when(first < state["at"], state).otherwise(F.struct(end.alias("at"), F.concat(state["done"], before, mark).alias("done")))
-
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(spans == "", text).otherwise(F.aggregate(parts, start, step, rest))
+    return replaced(text, parsed(spans), {"general": "[word]", "remove": ""})
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.spans import listed, matches, tagged
+from tidepool.llm.spans import bound, listed, matches, replaced, tagged
 from tidepool.llm.tables import landed
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -32,6 +32,27 @@ def near(parts: Column, others: Column, reach: int) -> Column:
     return F.filter(parts, lambda p: F.exists(others, lambda o: F.abs(o["start"] - p["start"]) <= reach))
 
 
+def secret_spans(text: Column, reach: int = REACH) -> Column:
+    """Tagged spans of the secrets in a text: ``base`` has the plain kinds, ``weak`` the linked parts."""
+    long_enough = lambda m: F.length(F.regexp_extract(m["text"], ASSIGN, 2)) >= 12
+    mixed = lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Z]") & m["text"].rlike("[a-z]")
+    found = F.struct(
+        F.filter(matches(text, ASSIGN), long_enough).alias("assign"),
+        matches(text, ACCESS).alias("access"),
+        matches(text, HEX).alias("hex"),
+        F.filter(matches(text, KEY), mixed).alias("key"),
+        matches(text, ENDPOINT).alias("endpoint"),
+    )
+
+    def link(f: Column) -> Column:
+        keys = near(f["key"], F.concat(f["access"], f["endpoint"]), reach)
+        endpoints = near(f["endpoint"], F.concat(f["assign"], f["access"], f["hex"], f["key"]), reach)
+        base = F.concat(*(tagged(f[kind], kind, rank) for rank, kind in enumerate(("assign", "access", "hex"))))
+        return F.struct(base.alias("base"), F.concat(tagged(keys, "key", 3), tagged(endpoints, "endpoint", 4)).alias("weak"))
+
+    return bound(found, link)
+
+
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """``doc_id``, counts and spans of the secrets in each whole text of ``docs``.
 
@@ -41,34 +62,24 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     complements a key. Null and empty texts have no spans. Repeated rows are scanned alike and
     other columns are not read.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    long_enough = lambda m: F.length(F.regexp_extract(m["text"], ASSIGN, 2)) >= 12
-    mixed = lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Z]") & m["text"].rlike("[a-z]")
-    found = docs.select(
-        "doc_id",
-        F.filter(matches(text, ASSIGN), long_enough).alias("assign"),
-        matches(text, ACCESS).alias("access"),
-        matches(text, HEX).alias("hex"),
-        F.filter(matches(text, KEY), mixed).alias("key"),
-        matches(text, ENDPOINT).alias("endpoint"),
-    )
-    linked = found.withColumns(
-        {
-            "base": F.concat(tagged(F.col("assign"), "assign", 0), tagged(F.col("access"), "access", 1), tagged(F.col("hex"), "hex", 2)),
-            "keys": near(F.col("key"), F.concat("access", "endpoint"), reach),
-            "endpoints": near(F.col("endpoint"), F.concat("assign", "access", "hex", "key"), reach),
-        }
-    )
-    weak = F.concat(tagged(F.col("keys"), "key", 3), tagged(F.col("endpoints"), "endpoint", 4))
-    return linked.select(
+    found = docs.select("doc_id", secret_spans(F.coalesce("text", F.lit("")), reach).alias("found"))
+    base, weak = F.col("found.base"), F.col("found.weak")
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
         "doc_id",
-        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
-        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
-        listed(F.concat("base", weak)).alias("spans"),
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.concat(base, weak)).alias("spans"),
         F.size(weak).cast("long").alias("n_linked"),
     )
 
 
+def mask_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by its kind in brackets; all else stays as it is."""
+    masked = bound(F.col("text"), lambda t: bound(secret_spans(t, reach), lambda f: replaced(t, F.concat(f["base"], f["weak"]))))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every landed document."""
     return find_secrets(landed(spark, data_dir, "documents"))

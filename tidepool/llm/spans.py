@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN_TYPE = "array<struct<start:int,end:int,text:string>>"
+TAGGED_TYPE = "array<struct<start:int,rank:int,end:int,kind:string>>"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once for each row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -42,3 +50,31 @@ def tagged(spans: Column, kind: str, rank: int) -> Column:
 def listed(spans: Column) -> Column:
     """Tagged spans as text: ``kind:start:end`` in order, joined by commas."""
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def parsed(spans: Column) -> Column:
+    """The tagged spans that ``listed`` wrote."""
+    part = lambda span, i: F.split_part(span, F.lit(":"), F.lit(i))
+    tag = lambda s: F.struct(
+        part(s, 2).cast("int").alias("start"), F.lit(0).alias("rank"), part(s, 3).cast("int").alias("end"), part(s, 1).alias("kind")
+    )
+    return F.transform(F.filter(F.split(spans, ","), lambda s: s != ""), tag)
+
+
+def replaced(text: Column, spans: Column, marks: dict[str, str] | None = None) -> Column:
+    """``text`` with each tagged span replaced by its mark, or by its kind in brackets.
+
+    Of overlapping spans the first one counts, and what it leaves over of the others goes as well.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+
+    def step(state: Column, span: Column) -> Column:
+        mark = F.concat(F.lit("["), span["kind"], F.lit("]"))
+        for kind, text_of_kind in (marks or {}).items():
+            mark = F.when(span["kind"] == kind, text_of_kind).otherwise(mark)
+        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        shown = F.when(span["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], before, mark))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), shown.alias("done"))
+
+    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(F.array_sort(spans), start, step, rest))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.session import new_run_dir
 
@@ -21,3 +22,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, f"llm-{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sized(table: DataFrame, max_rows: int) -> DataFrame:
+    """``table``, to be broadcast in joins if it has at most ``max_rows`` rows, else shuffled.
+
+    For saved tables of short rows; the check counts them.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
