@@ -5,9 +5,9 @@ matrix with its transpose. Most entries are zero or too small to matter, so only
 computed: documents whose sizes and rarest n-grams allow a similarity of ``similarity`` or more
 are paired, and the product of those rows is accumulated block by block.
 
-Groups of similar documents are found through their smallest member first, so that thousands
-of copies are not paired with each other. Pairs that could still join two groups are
-then compared one by one; no link between groups is lost.
+Groups of similar documents are found through the member that shares most with the others, so
+that thousands of copies are not paired with each other. Pairs that could still join two
+groups are then compared one by one; no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,6 +30,8 @@ SIMILARITY_PERCENT = 75
 MAX_FREQUENT = 500_000
 #: An n-gram in this many documents of one batch counts as frequent.
 FREQUENT_IN_BATCH = 4
+#: Length of the bitmap by which most pairs are told apart; a multiple of 64.
+BITS = 2048
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +100,39 @@ def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percen
     return texts.mapInArrow(pick, "gram long, doc_id long")
 
 
+def bitmaps(texts: DataFrame, n_words: int) -> DataFrame:
+    """(doc_id, n, bits): the set of each text as a row of ``BITS`` bits, each standing for many n-grams."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in chunks(batch["text"]):
+                text, grams = shingle_sets(data, offsets, n_words)
+                bits = np.zeros((b - a, BITS), bool)
+                bits[text, (grams % np.uint64(BITS)).astype(np.int64)] = True
+                rows = pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())
+                n = pa.array(np.bincount(text, minlength=b - a))
+                yield pa.record_batch([batch["doc_id"].slice(a, b - a), n, rows], ["doc_id", "n", "bits"])
+
+    return texts.mapInArrow(mark, "doc_id long, n long, bits binary")
+
+
+def promising(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps allow the similarity: a bit that only one set has proves an n-gram that the other lacks."""
+    side = lambda name: bits.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+    rows = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, BITS // 64) for c in ("bits_a", "bits_b"))
+            n_x, n_y = batch["n_a"].to_numpy(), batch["n_b"].to_numpy()
+            alone = lambda own, other: np.bitwise_count(own & ~other).sum(axis=1, dtype=np.int64)
+            both = np.minimum(n_x - alone(x, y), n_y - alone(y, x))
+            kept = pa.array(both * 100 >= (n_x + n_y - both) * percent)
+            yield pa.record_batch([batch["a"].filter(kept), batch["b"].filter(kept)], ["a", "b"])
+
+    return rows.mapInArrow(compare, "a long, b long").distinct()
+
+
 def overlaps(pairs: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
     """(a, b, ``n_both``, ``n_either``) for each pair: the chosen entries of the incidence product, in blocks of rows."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -138,36 +173,47 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     texts = texts.where("doc_id is not null")
     rare = rarest_shingles(texts, frequent_shingles(texts, n_words), n_words, percent)
     by_gram = Window.partitionBy("gram")
-    shared = rare.select("*", F.min("doc_id").over(by_gram).alias("low"), F.max("doc_id").over(by_gram).alias("high"))
+    shared = rare.select("*", F.min("doc_id").over(by_gram).alias("low"), F.max("doc_id").over(by_gram).alias("high"), F.count("*").over(by_gram).alias("n_docs"))
     sizes = classes.select(F.col("first").alias("doc_id"), "n").groupBy("doc_id").agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
-    shared = saved(shared.where("low < high").select("gram", "doc_id").distinct().join(sizes, "doc_id"), "shared-shingles")
+    shared = saved(shared.where("low < high").groupBy("gram", "doc_id").agg(F.max("n_docs").alias("n_docs")).join(sizes, "doc_id"), "shared-shingles")
     wanted = saved(shared.select("doc_id").distinct(), "compared-ids")
     compared = saved(texts.join(sized(wanted, 2_000_000), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
 
-    fits = lambda a, b: (a["n_max"] * 100 >= b["n_min"] * percent) & (b["n_max"] * 100 >= a["n_min"] * percent)
-    linked = lambda pairs: overlaps(pairs, compared, n_words).where(F.col("n_both") * 100 >= F.col("n_either") * percent).select("a", "b")
-
-    def ends(a: Column, b: Column) -> list[Column]:
-        return [a["doc_id"].alias("a"), b["doc_id"].alias("b")]
-
-    # First each document with the smallest one that shares an n-gram.
-    hubs = shared.groupBy("gram").agg(F.min(F.struct("doc_id", "n_min", "n_max")).alias("hub"))
-    stars = shared.select("gram", F.struct("doc_id", "n_min", "n_max").alias("own")).join(hubs, "gram")
-    hub, own = F.col("hub"), F.col("own")
-    stars = saved(stars.where((hub["doc_id"] < own["doc_id"]) & fits(hub, own)).select(*ends(hub, own)).distinct(), "star-pairs")
+    bits = saved(bitmaps(compared, n_words), "bitmaps")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = saved(promising(pairs, bits, percent), "promising-pairs")
+        return overlaps(pairs, compared, n_words).where(F.col("n_both") * 100 >= F.col("n_either") * percent).select("a", "b")
+
+    def possible(rows: DataFrame) -> DataFrame:
+        """Pairs (x, y), one row for each rare n-gram in common, that can still reach the similarity."""
+        x, y = F.col("x"), F.col("y")
+        counted = rows.groupBy(
+            F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"),
+            (x["n_min"] + y["n_min"]).alias("n_sum"), F.greatest(x["n_max"], y["n_max"]).alias("n_max"),
+        ).agg(F.count("*").alias("n_rare"))
+        # Besides the rare n-grams in common, at most all the others of the larger set can be shared.
+        most = F.col("n_rare") + F.ceil(F.col("n_max") * percent / 100) - 1
+        return counted.where(most * (100 + percent) >= F.col("n_sum") * percent).select("a", "b").distinct()
+
+    # First each document with the best connected one that shares an n-gram.
+    member = F.struct("doc_id", "n_min", "n_max")
+    degree = saved(shared.groupBy("doc_id").agg(F.sum("n_docs").alias("degree")), "degrees")
+    hubs = shared.join(degree, "doc_id").groupBy("gram").agg(F.max_by(member, F.struct("degree", "doc_id")).alias("x"))
+    stars = shared.select("gram", member.alias("y")).join(hubs, "gram").where("x.doc_id <> y.doc_id")
+    stars = saved(possible(stars), "star-pairs")
     links = saved(linked(stars), "star-links")
     groups = connected_components(links)
 
     # Then the pairs that share an n-gram but still lie in different groups.
     placed = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "gram", F.struct("doc_id", "n_min", "n_max", F.coalesce("component", "doc_id").alias("component")).alias("own")
+        "gram", F.struct("doc_id", "n_min", "n_max", F.coalesce("component", "doc_id").alias("component")).alias("x")
     )
-    several = placed.groupBy("gram").agg(F.min("own.component").alias("x"), F.max("own.component").alias("y")).where("x < y").select("gram")
+    several = placed.groupBy("gram").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).where("low < high").select("gram")
     placed = saved(placed.join(several, "gram"), "shingles-between-groups")
-    a, b = F.col("x"), F.col("y")
-    apart = (a["doc_id"] < b["doc_id"]) & (a["component"] != b["component"]) & fits(a, b)
-    rest = placed.select("gram", F.col("own").alias("x")).join(placed.select("gram", F.col("own").alias("y")), "gram").where(apart)
-    rest = saved(rest.select(*ends(a, b)).distinct().join(stars, ["a", "b"], "left_anti"), "pairs-between-groups")
+    apart = F.expr("x.doc_id < y.doc_id and x.component <> y.component")
+    rest = possible(placed.join(placed.withColumnRenamed("x", "y"), "gram").where(apart))
+    rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "pairs-between-groups")
     more = saved(linked(rest), "links-between-groups")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
