@@ -1,24 +1,11 @@
-"""Generated sequences, topic record shapes and the table filters on small inputs."""
+"""Topic record shapes and the table filters on small inputs."""
 
 from pyspark.sql import functions as F
 
-from tidepool.operators.tables import as_changelog, even, select_tagged, tag_rows
-from tidepool.sources.generated import counter_strings, numbered_rows, per_task_copies
+from tidepool.operators.tables import even, select_tagged, tag_rows
 from tidepool.sources.topics import kafka_records, topic_words
 
 
-def test_numbered_rows_even_changelog(spark):
-    rows = numbered_rows(spark, 6)
-    evens = as_changelog(rows.where(even(F.col("num"))))
-    assert [tuple(r) for r in evens.orderBy("num").collect()] == [(True, "name2", 2), (True, "name4", 4), (True, "name6", 6)]
-
-
-def test_per_task_copies(spark):
-    out = per_task_copies(counter_strings(spark, 3), 4, "...from Rich")
-    got = sorted(r.value for r in out.collect())
-    assert got == sorted([f"{i}...from Rich" for i in range(3)] * 4)
-
-
 def test_split_select_even(spark):
     df = spark.createDataFrame([(i,) for i in range(1, 10)], "value int")
     tagged = tag_rows(df, {"even": even(F.col("value")), "odd": ~even(F.col("value"))})

@@ -133,22 +133,33 @@ def test_keyed_stream_job_with_hot_keys_split(spark, scratch, name):
         spark.conf.unset("tidepool.scan.blockRows")
 
 
-def test_in_pandas_state_operators_match_batch(spark, scratch):
-    from tidepool.operators.messages import parse_metrics
-    from tidepool.sources.tables import stream_table
-    from tidepool.sources.topics import topic_records_of
-    from tidepool.streaming.keyed import stream_groups_of_two, stream_pair_means
-    from tidepool.streaming.runner import start
+FOLDER_JOBS = {
+    "stream_sql_job": (streams.stream_sql_job, "students"),
+    "word_count_stream_job": (streams.word_count_stream_job, "text_lines"),
+    "custom_row_sink": (streams.custom_row_sink, "login_log"),
+    "login_fail_alert_job": (alerts.login_fail_alert_job, "login_log"),
+}
+
 
+@pytest.mark.parametrize("name", FOLDER_JOBS)
+def test_stream_jobs_read_folders_of_part_files(spark, scratch, name):
+    job, table = FOLDER_JOBS[name]
     src = oracle.data_dir(SOURCE)
-    landed = os.path.join(scratch, "landed")
-    land(src, "topic_records", landed, 3, 0, 3)
-    records = topic_records_of(stream_table(spark, landed, "topic_records", 1), "metrics")
-    valid = parse_metrics(records.select("part_no", "msg_offset", "kts", "value")).where("reason IS NULL")
-    for name, op, sql in [("means", stream_pair_means, topics.KEYED_AVERAGE_SQL), ("groups", stream_groups_of_two, topics.BUFFERED_SINK_SQL)]:
-        out = os.path.join(scratch, name)
-        start(op(valid).writeStream.format("parquet").option("path", out), out + "_ckpt")
-        _compare(spark.read.parquet(out), oracle.duck(src), sql)
+    whole = spark.read.parquet(f"{src}/{table}.parquet")
+    whole.repartition(4).write.parquet(f"{scratch}/landed/{table}.parquet")
+    run = f"file:{scratch}/run"
+    expected = {tuple(r) for r in job(spark, src, run_dir=f"{run}-one").collect()}
+    assert expected and {tuple(r) for r in job(spark, f"{scratch}/landed", run_dir=f"{run}-parts").collect()} == expected
+
+
+def test_lost_state_is_an_error(spark, scratch):
+    from tidepool.streaming.arrival import pair_mean_pattern
+    from tidepool.streaming.event_time import EventTimeJob
+
+    job = EventTimeJob(f"{scratch}/run", pair_mean_pattern(), ["kts", "part_no", "msg_offset"], None, None)
+    assert job._state(spark, -1).isEmpty()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        job._state(spark, 3)
 
 
 def test_side_outputs_hold_rejects_and_late_rows(spark, scratch):

@@ -33,8 +33,3 @@ def utc_day_of_ms(ms: Column) -> Column:
 def utc_day_of_ts(ts: Column) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MS_PER_DAY * 1000)).cast("int"))
-
-
-def epoch_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a timestamp (truncating microseconds)."""
-    return F.unix_millis(ts)

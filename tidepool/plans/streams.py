@@ -18,7 +18,7 @@ from tidepool.operators.tables import as_changelog
 from tidepool.operators.windows import sessions
 from tidepool.session import new_run_dir
 from tidepool.sinks.lists import list_layout
-from tidepool.sinks.rows import JsonLinesWriter, foreach_rows
+from tidepool.sinks.rows import hand_rows, json_line
 from tidepool.sinks.topics import csv_messages, read_topic_folder, write_topic
 from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
@@ -69,8 +69,8 @@ def word_count_windowed_stream(spark: SparkSession, data_dir: str, run_dir: str
     return log.read(spark).select("window_start", "window_end", "word", "count")
 
 
-def word_list_push_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``m_word`` list after every line is pushed onto its head in line order."""
+def word_list_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of the ``m_word`` list once every line is pushed onto its head in line order."""
     return list_layout(read_table(spark, data_dir, "text_lines"), "m_word", "line_id")
 
 
@@ -111,8 +111,10 @@ def line_session_window_job(spark: SparkSession, data_dir: str, run_dir: str | N
     )
     start(stamped.writeStream.format("parquet").option("path", f"{run}/stamped"), f"{run}/checkpoint", trigger)
     landed = read_output(spark, f"{run}/stamped", "line_id bigint, value string, proc_ms bigint")
-    cut = sessions(landed, ["value"], ["proc_ms", "line_id"], "proc_ms", 10_000)
-    return cut.select(
+    # A common line has few processing times, however often it occurs.
+    moments = landed.groupBy("value", "proc_ms").agg(F.count("*").alias("n_lines"))
+    cut = sessions(moments, ["value"], ["proc_ms"], "proc_ms", 10_000, [F.sum("n_lines").alias("n_lines")])
+    return cut.drop("n").withColumnRenamed("n_lines", "n").select(
         "value", "session_start_ms", "session_end_ms", "n",
         F.repeat(F.col("value"), F.col("n").cast("int")).alias("lines"),
     )
@@ -167,11 +169,11 @@ def student_topic_roundtrip_job(spark: SparkSession, data_dir: str, run_dir: str
 
 def custom_row_sink(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                     trigger: str | None = None) -> DataFrame:
-    """Every login event handed to user code (here: a JSON-lines writer)."""
+    """Every login event handed to user code (here: one that makes a JSON line of it)."""
     run = _dir(spark, "custom_row_sink", run_dir)
     logins = stream_table(spark, data_dir, "login_log").select("log_id", "user_id", "state", "ts_ms")
-    start(foreach_rows(logins, JsonLinesWriter(f"{run}/external")), f"{run}/checkpoint", trigger)
-    return read_output(spark, f"{run}/external/*/*.jsonl", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json")
+    start(logins.writeStream.foreachBatch(hand_rows(json_line, f"{run}/external")), f"{run}/checkpoint", trigger)
+    return read_output(spark, f"{run}/external", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json")
 
 
 # ---------------------------------------------------------------- metrics
@@ -250,7 +252,7 @@ FROM (SELECT kts, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') =
 GROUP BY 1, 2, 3
 """
 
-WORD_LIST_PUSH_SQL = """
+WORD_LIST_LAYOUT_SQL = """
 SELECT 'm_word' AS list_key, (row_number() OVER (ORDER BY line_id DESC) - 1)::BIGINT AS list_index, line_id, value
 FROM text_lines
 """

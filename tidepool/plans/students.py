@@ -60,8 +60,6 @@ def student_name_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STUDENT_NAME_CHANGELOG_SQL = "SELECT true AS is_add, name FROM students"
 
-EVEN_AGE_SQL = "SELECT name, age FROM {view} WHERE mod(age, 2) = 0"
-
 STREAM_SQL_JOB_SQL = "SELECT true AS is_add, name, age FROM students WHERE age % 2 = 0"
 
 STUDENT_PAIRS_SQL = "SELECT name, age FROM students"

@@ -1,56 +1,42 @@
 """Handing every row of a stream to user code.
 
-``foreach_rows`` wraps a user-supplied writer (the open / process / close
-protocol of Spark's ``foreach`` sink) so each task hands its rows to the
-external system itself; nothing passes through the driver.  ``open`` receives
-the partition and epoch, so a writer can make a retried epoch idempotent.
+``hand_rows`` calls a user-supplied function with each row, in the tasks that hold the rows;
+nothing passes through the driver. What the function returns is written through Spark's own
+file layer, so any folder that Spark can reach will do.
 """
 
 from __future__ import annotations
 
-import sys
 import json
-import os
+import sys
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # Functions here run on executors; ship them with the job rather than
 # requiring the package to be installed on every worker.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def foreach_rows(stream: DataFrame, writer) -> DataStreamWriter:
-    """A stream writer that calls ``writer.process(row)`` for every row."""
-    return stream.writeStream.foreach(writer)
+def json_line(row: dict) -> str:
+    """A row as one line of JSON."""
+    return json.dumps(row, ensure_ascii=False, default=str)
 
 
-class JsonLinesWriter:
-    """Writes each task's rows of an epoch as one JSON-lines file.
+def hand_rows(handle: Callable[[dict], str], folder: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that calls ``handle`` for every row and keeps the lines it returns.
 
-    The file is named by epoch and partition and replaced when an epoch is
-    retried, so every row lands once.  ``folder`` must be reachable from every
-    executor (a shared mount).
+    The lines of a micro-batch lie in a folder of their own, which a retry writes anew, so
+    every row lands once. ``handle`` itself may see a row again when a task is retried.
     """
 
-    def __init__(self, folder: str):
-        self.folder = folder
-        self._file = None
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        path = os.path.join(self.folder, f"epoch={epoch_id}")
-        os.makedirs(path, exist_ok=True)
-        self._final = os.path.join(path, f"part-{partition_id:05d}.jsonl")
-        self._tmp = self._final + ".inprogress"
-        self._file = open(self._tmp, "w", encoding="utf-8")
-        return True
-
-    def process(self, row) -> None:
-        self._file.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
-
-    def close(self, error) -> None:
-        if self._file is not None:
-            self._file.close()
-            if error is None:
-                os.replace(self._tmp, self._final)
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array([handle(row) for row in batch.to_pylist()], pa.string())], ["value"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.mapInArrow(lines, "value string").write.mode("overwrite").text(f"{folder}/batch_id={batch_id}")
+
+    return write

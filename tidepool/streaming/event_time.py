@@ -201,18 +201,17 @@ class EventTimeJob:
         self._written: list[int] = []
 
     def _meta(self, spark: SparkSession, batch_id: int) -> int | None:
-        try:
-            row = spark.read.schema("max_ts bigint").parquet(f"{self.root}/meta/batch_id={batch_id}").first()
-        except AnalysisException:
+        """The greatest event time up to a batch. Only before the first batch is there none to read."""
+        if batch_id < 0:
             return None
+        row = spark.read.schema("max_ts bigint").parquet(f"{self.root}/meta/batch_id={batch_id}").first()
         return None if row is None else row[0]
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        path = f"{self.root}/state/batch_id={batch_id}"
-        try:
-            return spark.read.schema(self.pattern.state_schema).parquet(path)
-        except AnalysisException:
+        """The state after a batch. A lost folder is an error, not an empty state."""
+        if batch_id < 0:
             return spark.createDataFrame([], self.pattern.state_schema)
+        return spark.read.schema(self.pattern.state_schema).parquet(f"{self.root}/state/batch_id={batch_id}")
 
     def _write_out(self, emitted: DataFrame, path: str) -> None:
         writer = emitted.write.mode("overwrite")
@@ -304,7 +303,7 @@ class EventTimeJob:
         empty = spark.createDataFrame([], self.pattern.input_schema)
         step = self.pattern.step(self._state(spark, last), empty, wm, True)
         try:
-            self._write_out(step[0], f"{self.root}/final")
+            self._write_out(step[0], f"{self.root}/final/upto={last}")
         finally:
             for df in step[2] if len(step) > 2 else []:
                 df.unpersist()
@@ -319,8 +318,11 @@ class EventTimeJob:
     def results(self, spark: SparkSession) -> DataFrame:
         cols = [f.split()[0] for f in self.pattern.output_schema.split(",")]
         out = read_output(spark, f"{self.root}/out", self.pattern.output_schema).select(*cols)
-        final = read_output(spark, f"{self.root}/final", self.pattern.output_schema).select(*cols)
-        return out.unionByName(final)
+        if self.delay is None:
+            return out
+        # What an earlier end of input decided no longer holds once more batches have come.
+        final = f"{self.root}/final/upto={self.last_batch(spark)}"
+        return out.unionByName(read_output(spark, final, self.pattern.output_schema).select(*cols))
 
     def late_rows(self, spark: SparkSession, schema: str) -> DataFrame:
         return read_output(spark, f"{self.root}/late", f"{schema}, watermark_ms bigint")
