@@ -29,7 +29,7 @@ POWERS: dict[int, np.ndarray] = {}  # by base, as long as a task has needed so f
 
 def powers(base: int, size: int) -> np.ndarray:
     """The powers of ``base`` from 0 on, modulo 2^64."""
-    if len(POWERS.get(base, ())) < size:
+    if base not in POWERS or len(POWERS[base]) < size:
         table = np.full(max(1 << 20, 2 * size), base, np.uint64)
         table[0] = 1
         POWERS[base] = np.multiply.accumulate(table)

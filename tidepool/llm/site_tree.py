@@ -82,7 +82,8 @@ class Blocks(HTMLParser):
         """Close the innermost open element among ``tags``, unless one of ``within`` lies between."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
-                self.end_block()
+                if any(tag not in INLINE_TAGS for tag, _, _ in self.open[i:]):
+                    self.end_block()
                 del self.open[i:]
                 return
             if self.open[i][0] in within:
