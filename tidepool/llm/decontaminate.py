@@ -71,27 +71,19 @@ def find_leaks(
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
         .distinct()
     )
-    # Only documents with a hit are read again, each with all of its hits at once.
-    placed = saved(
-        hits.join(items.select("item_id", words(F.col("text")).alias("item_words")), "item_id")
-        .groupBy(F.col("doc_id").alias("hit_id"))
-        .agg(F.collect_list(F.struct("item_id", "first_word", "item_words")).alias("hits")),
-        "benchmark-hits",
+    # Only documents with a hit are read again. A hit takes some 20 bytes, so many can be broadcast.
+    hits = sized(saved(hits.withColumnRenamed("doc_id", "hit_id"), "benchmark-hits"), MAX_BROADCAST_SEEDS)
+    placed = (
+        docs.select("doc_id", "text")
+        .join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")))
+        .join(items.select("item_id", words(F.col("text")).alias("item_words")), "item_id")
     )
 
-    def compared(tokens: Column) -> Column:
-        def equal(hit: Column) -> Column:
-            same = lambda word, i: F.get(tokens, hit["first_word"] + i) == word
-            return F.size(F.filter(hit["item_words"], same))
-
-        fields = lambda hit: (hit["item_id"], hit["first_word"], F.size(hit["item_words"]).alias("n_words"), equal(hit).alias("n_equal"))
-        return F.transform("hits", lambda hit: F.struct(*fields(hit)))
+    def equal_words(tokens: Column) -> Column:
+        return F.size(F.filter("item_words", lambda word, i: F.get(tokens, F.col("first_word") + i) == word))
 
     return (
-        docs.select("doc_id", "text")
-        .join(placed, F.col("doc_id").eqNullSafe(F.col("hit_id")))
-        .select("doc_id", F.explode_outer(bound(words(F.col("text")), compared)).alias("c"))
-        .select("doc_id", "c.*")
+        placed.select("doc_id", "item_id", "first_word", F.size("item_words").alias("n_words"), bound(words(F.col("text")), equal_words).alias("n_equal"))
         .where(F.col("n_equal") >= similarity * F.col("n_words"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_equal", -F.col("first_word"), "n_words")).alias("best"))
