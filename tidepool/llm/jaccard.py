@@ -6,8 +6,9 @@ computed: documents whose sizes and rarest n-grams allow a similarity of ``simil
 are paired, and the product of those rows is accumulated block by block.
 
 Groups of similar documents are found through the member that shares most with the others, so
-that thousands of copies are not paired with each other. Pairs that could still join two
-groups are then compared one by one; no link between groups is lost.
+that thousands of copies are not paired with each other. What it leaves apart is compared with
+a few more members of each group. Pairs that could still join two groups are then compared one
+by one; no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ SIMILARITY_PERCENT = 75
 MAX_FREQUENT = 500_000
 #: An n-gram in this many documents of one batch counts as frequent.
 FREQUENT_IN_BATCH = 4
+#: Documents with one n-gram in common that all others with it are compared with, before the remaining pairs are.
+N_CENTRES = 16
+#: Ids with at most one number each that are broadcast; more of them are joined by a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 #: Length of the bitmap by which most pairs are told apart; a multiple of 64.
 BITS = 2048
 
@@ -52,38 +57,44 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[n
 
 
 def set_sizes(texts: DataFrame, n_words: int) -> DataFrame:
-    """doc_id, number of n-grams, and two sums over them that name the set."""
+    """doc_id, number of n-grams, and two sums over them that name the set.
+
+    ``frequent`` has, in one row of each batch, the n-grams that are frequent in the batch, with counts.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            size, sums, every = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)), np.uint64), [np.zeros(0, np.uint64)]
             for a, b, data, offsets in chunks(batch["text"]):
                 text, grams = shingle_sets(data, offsets, n_words)
-                size, sums = np.bincount(text, minlength=b - a), np.zeros((2, b - a), np.uint64)
-                np.add.at(sums[0], text, grams)
-                np.add.at(sums[1], text, mixed(grams))
-                columns = [batch["doc_id"].slice(a, b - a), *map(pa.array, (size, *sums.view(np.int64)))]
-                yield pa.record_batch(columns, ["doc_id", "n", "sum1", "sum2"])
-
-    return texts.mapInArrow(measure, "doc_id long, n long, sum1 long, sum2 long")
-
-
-def frequent_shingles(texts: DataFrame, n_words: int, limit: int = MAX_FREQUENT) -> np.ndarray:
+                size[a:b] = np.bincount(text, minlength=b - a)
+                np.add.at(sums[0], text + a, grams)
+                np.add.at(sums[1], text + a, mixed(grams))
+                every.append(grams)
+            found, n = np.unique(np.concatenate(every), return_counts=True)
+            found, n = found[n >= FREQUENT_IN_BATCH], n[n >= FREQUENT_IN_BATCH]
+            counted = pa.StructArray.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
+            ends = np.full(len(batch) + 1, len(found), np.int32)
+            ends[0] = 0
+            columns = [batch["doc_id"], *map(pa.array, (size, *sums.view(np.int64))), pa.ListArray.from_arrays(pa.array(ends), counted)]
+            yield pa.record_batch(columns, ["doc_id", "n", "sum1", "sum2", "frequent"])
+
+    return texts.mapInArrow(measure, "doc_id long, n long, sum1 long, sum2 long, frequent array<struct<gram:long,n:long>>")
+
+
+def frequent_shingles(sets: DataFrame, limit: int = MAX_FREQUENT) -> np.ndarray:
     """The most frequent n-grams among those that are frequent in some batch; at most ``limit``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = [shingle_sets(data, offsets, n_words)[1] for _, _, data, offsets in chunks(batch["text"])]
-            found, n = np.unique(np.concatenate(grams) if grams else np.zeros(0, np.uint64), return_counts=True)
-            many = n >= FREQUENT_IN_BATCH
-            yield pa.record_batch([pa.array(found[many].view(np.int64)), pa.array(n[many])], ["gram", "n"])
-
-    counted = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = sets.select(F.inline("frequent")).groupBy("gram").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "gram").limit(limit).select("gram").toPandas()
     return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
 
 
 def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percent: int) -> DataFrame:
-    """(gram, doc_id) for the rarest n-grams of each text, as many as cannot all be missing in a similar one."""
+    """The rarest n-grams of each text, as many as cannot all be missing in a similar one.
+
+    One row for each: ``gram``, ``doc_id``, ``text`` (a name of the set), its size ``n``, and how many of its
+    n-grams are ``left``, that is, come after this one from the rarest to the most frequent.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,10 +105,14 @@ def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percen
                 size = np.bincount(text, minlength=b - a)
                 nth = np.arange(len(text)) - (np.cumsum(size) - size)[text]
                 rare = nth <= (size - -(-percent * size // 100))[text]
-                ids = batch["doc_id"].slice(a, b - a).take(pa.array(text[rare]))
-                yield pa.record_batch([pa.array(grams[rare].view(np.int64)), ids], ["gram", "doc_id"])
+                names = np.zeros(b - a, np.uint64)
+                np.add.at(names, text, grams)
+                names, text, left = (names >> np.uint64(32)).astype(np.uint32).view(np.int32), text[rare], (size[text] - nth - 1)[rare]
+                ids = batch["doc_id"].slice(a, b - a).take(pa.array(text))
+                columns = [grams[rare].view(np.int64), ids, names[text], size[text].astype(np.int32), left.astype(np.int32)]
+                yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["gram", "doc_id", "text", "n", "left"])
 
-    return texts.mapInArrow(pick, "gram long, doc_id long")
+    return texts.mapInArrow(pick, "gram long, doc_id long, text int, n int, left int")
 
 
 def bitmaps(texts: DataFrame, n_words: int) -> DataFrame:
@@ -171,13 +186,13 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     # Documents with the same set are one row of the matrix, named by the smallest id.
     classes = saved(named.groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("first")), "set-classes")
     texts = texts.where("doc_id is not null")
-    rare = rarest_shingles(texts, frequent_shingles(texts, n_words), n_words, percent)
+    rare = rarest_shingles(texts, frequent_shingles(sets), n_words, percent)
     by_gram = Window.partitionBy("gram")
     shared = rare.select("*", F.min("doc_id").over(by_gram).alias("low"), F.max("doc_id").over(by_gram).alias("high"), F.count("*").over(by_gram).alias("n_docs"))
-    sizes = classes.select(F.col("first").alias("doc_id"), "n").groupBy("doc_id").agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
-    shared = saved(shared.where("low < high").groupBy("gram", "doc_id").agg(F.max("n_docs").alias("n_docs")).join(sizes, "doc_id"), "shared-shingles")
+    shared = shared.where("low < high").groupBy("gram", "doc_id", "text", "n", "left").agg(F.max("n_docs").alias("n_docs"))
+    shared = saved(shared.join(sized(classes.select(F.col("first").alias("doc_id")).distinct(), MAX_BROADCAST_IDS), "doc_id"), "shared-shingles")
     wanted = saved(shared.select("doc_id").distinct(), "compared-ids")
-    compared = saved(texts.join(sized(wanted, 2_000_000), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
+    compared = saved(texts.join(sized(wanted, MAX_BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
 
     bits = saved(bitmaps(compared, n_words), "bitmaps")
 
@@ -185,35 +200,49 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
         pairs = saved(promising(pairs, bits, percent), "promising-pairs")
         return overlaps(pairs, compared, n_words).where(F.col("n_both") * 100 >= F.col("n_either") * percent).select("a", "b")
 
+    # Up to their first n-gram in common two documents share nothing; what is left must suffice for a link.
+    left = F.expr("least(x.left, y.left)")
+    near = (left + 1) * (100 + percent) >= F.expr("x.n + y.n") * percent
+
     def possible(rows: DataFrame) -> DataFrame:
-        """Pairs (x, y), one row for each rare n-gram in common, that can still reach the similarity."""
-        x, y = F.col("x"), F.col("y")
+        """Pairs (x, y), one row for each rare n-gram in common that is ``near``, that can still reach the similarity."""
         counted = rows.groupBy(
-            F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"),
-            (x["n_min"] + y["n_min"]).alias("n_sum"), F.greatest(x["n_max"], y["n_max"]).alias("n_max"),
-        ).agg(F.count("*").alias("n_rare"))
-        # Besides the rare n-grams in common, at most all the others of the larger set can be shared.
-        most = F.col("n_rare") + F.ceil(F.col("n_max") * percent / 100) - 1
-        return counted.where(most * (100 + percent) >= F.col("n_sum") * percent).select("a", "b").distinct()
+            F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"),
+            F.col("x.text").alias("text_x"), F.col("y.text").alias("text_y"), F.expr("x.n + y.n").alias("n_sum"),
+        ).agg((F.count("*") + F.min(left)).alias("most"))  # those in common so far, and all that are left after the last one
+        return counted.where(F.col("most") * (100 + percent) >= F.col("n_sum") * percent).select("a", "b").distinct()
 
     # First each document with the best connected one that shares an n-gram.
-    member = F.struct("doc_id", "n_min", "n_max")
+    member = F.struct("doc_id", "text", "n", "left")
     degree = saved(shared.groupBy("doc_id").agg(F.sum("n_docs").alias("degree")), "degrees")
     hubs = shared.join(degree, "doc_id").groupBy("gram").agg(F.max_by(member, F.struct("degree", "doc_id")).alias("x"))
-    stars = shared.select("gram", member.alias("y")).join(hubs, "gram").where("x.doc_id <> y.doc_id")
+    stars = shared.select("gram", member.alias("y")).join(hubs, "gram").where(near & F.expr("x.doc_id <> y.doc_id"))
     stars = saved(possible(stars), "star-pairs")
     links = saved(linked(stars), "star-links")
     groups = connected_components(links)
 
+    def between(groups: DataFrame) -> DataFrame:
+        """(gram, x) for the n-grams whose documents lie in several groups; x is a document with its group."""
+        placed = shared.join(sized(groups, MAX_BROADCAST_IDS), F.col("doc_id") == F.col("id"), "left").select(
+            "gram", F.struct("doc_id", "text", "n", "left", F.coalesce("component", "doc_id").alias("component")).alias("x")
+        )
+        several = placed.groupBy("gram").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).where("low < high")
+        return saved(placed.join(several.select("gram"), "gram"), "shingles-between-groups")
+
+    apart = near & F.expr("x.component <> y.component")
+
+    # Near copies that differ from the best connected one are often linked to others: a few are tried for all.
+    placed = between(groups)
+    nth = F.row_number().over(by_gram.orderBy(F.xxhash64("x.doc_id"), "x.doc_id"))
+    centres = placed.withColumn("nth", nth).where(F.col("nth") <= N_CENTRES).select("gram", F.col("x").alias("y"))
+    tried = saved(possible(placed.join(centres, "gram").where(apart)).join(stars, ["a", "b"], "left_anti"), "centre-pairs")
+    links = saved(links.union(linked(tried)), "centre-links")
+    groups = connected_components(links)
+
     # Then the pairs that share an n-gram but still lie in different groups.
-    placed = shared.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "gram", F.struct("doc_id", "n_min", "n_max", F.coalesce("component", "doc_id").alias("component")).alias("x")
-    )
-    several = placed.groupBy("gram").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).where("low < high").select("gram")
-    placed = saved(placed.join(several, "gram"), "shingles-between-groups")
-    apart = F.expr("x.doc_id < y.doc_id and x.component <> y.component")
-    rest = possible(placed.join(placed.withColumnRenamed("x", "y"), "gram").where(apart))
-    rest = saved(rest.join(stars, ["a", "b"], "left_anti"), "pairs-between-groups")
+    placed = between(groups)
+    rest = possible(placed.join(placed.withColumnRenamed("x", "y"), "gram").where(apart & F.expr("x.doc_id < y.doc_id")))
+    rest = saved(rest.join(stars.union(tried), ["a", "b"], "left_anti"), "pairs-between-groups")
     more = saved(linked(rest), "links-between-groups")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
