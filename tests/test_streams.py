@@ -89,6 +89,107 @@ def test_stream_job_survives_restart(spark, scratch, name):
     _compare(result, oracle.duck(src), sql)
 
 
+STATEFUL = {
+    **{fn.__name__: (table, fn, sql) for table, (fn, sql) in ALERTS.items()},
+    **{name: KEYED[name] for name in ("keyed_average_job", "buffered_sink_job", "rule_alert_job")},
+}
+
+
+def _rules(name, src):
+    return {"rules_path": os.path.join(src, "action_rules.parquet")} if name == "rule_alert_job" else {}
+
+
+@pytest.mark.parametrize("name", sorted(STATEFUL))
+def test_order_of_files_does_not_matter(spark, scratch, name):
+    """Every other row lands in a second file, which comes after a restart."""
+    table, fn, sql = STATEFUL[name]
+    src = oracle.data_dir(SOURCE)
+    rows = pq.read_table(os.path.join(src, f"{table}.parquet"))
+    landed, run = os.path.join(scratch, "landed"), os.path.join(scratch, "run")
+    os.makedirs(landed)
+    for i in range(2):
+        pq.write_table(rows.take(list(range(i, rows.num_rows, 2))), os.path.join(landed, f"{table}-{i}.parquet"))
+        result = fn(spark, landed, run_dir=run, **_rules(name, src))
+    _compare(result, oracle.duck(src), sql)
+
+
+@pytest.mark.parametrize("name", sorted(STATEFUL))
+def test_rows_are_taken_once_their_order_is_final(spark, scratch, name):
+    """With a bound on how far files are out of order, batches decide most rows before the input ends."""
+    table, fn, sql = STATEFUL[name]
+    src = oracle.data_dir(SOURCE)
+    landed, run = os.path.join(scratch, "landed"), os.path.join(scratch, "run")
+    for first in range(3):
+        land(src, table, landed, 3, first, first + 1)
+        result = fn(spark, landed, run_dir=run, hold_ms=1_000, **_rules(name, src))
+    _compare(result, oracle.duck(src), sql)
+    assert spark.read.parquet(f"{run}/out").count() > 0
+
+
+def _wait_for(running, enough, seconds=90):
+    end = time.time() + seconds
+    while time.time() < end and running.query.exception() is None:
+        if enough(running.read()):
+            return
+        time.sleep(1)
+    raise AssertionError(f"not reached in {seconds} s: {running.query.exception()}")
+
+
+def test_continuous_run_shows_new_files_and_stops(spark, scratch):
+    landed = os.path.join(scratch, "landed")
+    os.makedirs(landed)
+
+    def add(name, rows):
+        """Made-up messages: offset, second of arrival, value."""
+        df = spark.createDataFrame(rows, "msg_offset long, at long, value string").selectExpr(
+            "'metrics' AS topic", "0 AS part_no", "msg_offset", "timestamp_seconds(at) AS kts", "string(null) AS msg_key", "value"
+        )
+        pq.write_table(df.toArrow(), os.path.join(scratch, name))
+        os.rename(os.path.join(scratch, name), os.path.join(landed, f"topic_records-{name}.parquet"))
+
+    add("first", [(0, 1, "7,10"), (1, 2, "7,20"), (2, 3, "7,30")])
+    running = streams.keyed_average_job(spark, landed, run_dir=f"{scratch}/run", trigger=streams.KEYED_AVERAGE_TRIGGER)
+    try:
+        _wait_for(running, lambda out: [r.average for r in out.collect()] == [15])
+        add("second", [(3, 4, "7,50"), (4, 5, "7,1")])
+        _wait_for(running, lambda out: sorted(r.average for r in out.collect()) == [15, 40])
+    finally:
+        running.query.stop()
+    assert not running.query.isActive
+
+
+def test_changed_rules_hold_from_the_next_batch(spark, scratch):
+    """Actions and rules made up for the test."""
+    landed, run, rules = f"{scratch}/landed", f"{scratch}/run", f"{scratch}/rules"
+    os.makedirs(landed)
+
+    def add(i, rows):
+        df = spark.createDataFrame([(s, 1, a, s * 1000, s) for s, a in rows], "seq long, user_id long, action string, ts_ms long, at long")
+        table = df.selectExpr("seq", "user_id", "action", "ts_ms", "timestamp_seconds(at) AS arrived_at").toArrow()
+        pq.write_table(table, f"{landed}/user_actions-{i}.parquet")
+
+    def rule(rows):
+        spark.createDataFrame(rows, "rule_id long, first_action string, second_action string, valid_from_ms long").write.mode("overwrite").parquet(rules)
+
+    rule([(1, "login", "pay", 0)])
+    add(0, [(1, "login"), (2, "pay"), (3, "view"), (4, "car")])
+    streams.rule_alert_job(spark, landed, run_dir=run, rules_path=rules, hold_ms=0)
+    rule([(1, "login", "pay", 0), (2, "view", "logout", 5000)])
+    add(1, [(5, "view"), (6, "logout"), (7, "login"), (8, "pay")])
+    out = streams.rule_alert_job(spark, landed, run_dir=run, rules_path=rules, hold_ms=0)
+    assert sorted((r.rule_id, r.first_seq, r.second_seq) for r in out.collect()) == [(1, 1, 2), (2, 5, 6)]
+
+
+def test_row_behind_those_taken_is_an_error(spark, scratch):
+    src = oracle.data_dir(SOURCE)
+    landed, run = os.path.join(scratch, "landed"), os.path.join(scratch, "run")
+    land(src, "login_log", landed, 3, 1, 2)
+    alerts.login_fail_alert_job(spark, landed, run_dir=run, hold_ms=0)
+    land(src, "login_log", landed, 3, 0, 1)
+    with pytest.raises(Exception, match="before rows already taken"):
+        alerts.login_fail_alert_job(spark, landed, run_dir=run, hold_ms=0)
+
+
 def test_topic_round_trip_keeps_nulls_and_quotes(spark):
     src = oracle.data_dir("sf0.01")
     _compare(streams.student_topic_roundtrip_job(spark, src), oracle.duck(src), students.STUDENT_PAIRS_SQL)

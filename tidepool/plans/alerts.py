@@ -4,7 +4,8 @@ Each reads its table as a stream, drops redelivered copies, and runs an
 ``EventTimeJob`` (see ``tidepool.streaming.event_time``): late rows go to a
 late output, alerts to an output table, and a stop and restart neither loses
 nor repeats an alert.  ``end_of_input`` declares the stream finished, which
-flushes what is still buffered (pending creations time out).
+flushes what is still buffered (pending creations time out).  With a trigger a
+job keeps running and is returned as a ``RunningJob``.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tidepool.streaming.event_time import (
     spend_burst_pattern,
     tick_window_pattern,
 )
+from tidepool.streaming.runner import RunningJob
 
 OUT_OF_ORDER_MS = 500
 TICK_DELAY_MS = 3_000
@@ -36,18 +38,19 @@ def _log_stream(spark: SparkSession, data_dir: str, name: str, cols: list[str],
 
 
 def login_fail_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,
-                         end_of_input: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                         end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                         hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Alerts on two consecutive failed logins of a user within 5 s, on a stream."""
     run = run_dir or new_run_dir(spark, "login_fail_alert_job")
     job = EventTimeJob(run, consecutive_fail_pattern(), LOG_ARRIVAL, "ts_ms", OUT_OF_ORDER_MS,
-                       keep=["log_id", "user_id", "state", "ts_ms", "arrived_at"])
-    job.run(_log_stream(spark, data_dir, "login_log", ["log_id", "user_id", "state", "ts_ms"], max_files_per_trigger),
+                       keep=["log_id", "user_id", "state", "ts_ms", "arrived_at"], hold_ms=hold_ms)
+    return job.run(_log_stream(spark, data_dir, "login_log", ["log_id", "user_id", "state", "ts_ms"], max_files_per_trigger),
             trigger, end_of_input)
-    return job.results(spark)
 
 
 def order_pay_timeout_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,
-                          end_of_input: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                          end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                          hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Each order creation as paid (first later payment within 600 s) or timed out.
 
     Matches and timeouts are written to separate outputs (``outcome=paid`` and
@@ -55,25 +58,25 @@ def order_pay_timeout_job(spark: SparkSession, data_dir: str, run_dir: str | Non
     """
     run = run_dir or new_run_dir(spark, "order_pay_timeout_job")
     job = EventTimeJob(run, pay_timeout_pattern(), LOG_ARRIVAL, "ts_ms", OUT_OF_ORDER_MS,
-                       keep=["log_id", "order_id", "state", "ts_ms", "arrived_at"], split_by="outcome")
-    job.run(_log_stream(spark, data_dir, "pay_log", ["log_id", "order_id", "state", "ts_ms"], max_files_per_trigger),
+                       keep=["log_id", "order_id", "state", "ts_ms", "arrived_at"], split_by="outcome", hold_ms=hold_ms)
+    return job.run(_log_stream(spark, data_dir, "pay_log", ["log_id", "order_id", "state", "ts_ms"], max_files_per_trigger),
             trigger, end_of_input)
-    return job.results(spark).select("order_id", "create_log_id", "create_ts_ms", "outcome", "pay_log_id")
 
 
 def spend_burst_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,
-                          end_of_input: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                          end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                          hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Alerts on five or more positive spends of an account within 24 h, on a stream."""
     run = run_dir or new_run_dir(spark, "spend_burst_alert_job")
     job = EventTimeJob(run, spend_burst_pattern(), LOG_ARRIVAL, "ts_ms", OUT_OF_ORDER_MS,
-                       keep=["log_id", "uid", "money", "ts_ms", "arrived_at"])
-    job.run(_log_stream(spark, data_dir, "money_log", ["log_id", "uid", "money", "ts_ms"], max_files_per_trigger),
+                       keep=["log_id", "uid", "money", "ts_ms", "arrived_at"], hold_ms=hold_ms)
+    return job.run(_log_stream(spark, data_dir, "money_log", ["log_id", "uid", "money", "ts_ms"], max_files_per_trigger),
             trigger, end_of_input)
-    return job.results(spark)
 
 
 def tick_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,
-                    end_of_input: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                    end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                    hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Per-probe 4 s window counts over the ticks topic with a 3 s watermark.
 
     Invalid ticks go to ``<run>/rejects``; ticks whose window had closed go to
@@ -91,9 +94,8 @@ def tick_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
 
     late_value = window_start_ms(F.col("event_ms"), 4_000) + F.lit(3_999)
     job = EventTimeJob(run, tick_window_pattern(), ["kts", "part_no", "msg_offset"], "event_ms", TICK_DELAY_MS,
-                       late_value=late_value, keep=["part_no", "msg_offset", "probe", "event_ms"], prepare=split_rejects)
-    job.run(records.select("part_no", "msg_offset", "kts", "value"), trigger, end_of_input)
-    return job.results(spark)
+                       late_value=late_value, keep=["part_no", "msg_offset", "probe", "event_ms"], prepare=split_rejects, hold_ms=hold_ms)
+    return job.run(records.select("part_no", "msg_offset", "kts", "value"), trigger, end_of_input)
 
 
 def _on_time_sql(table: str) -> str:

@@ -2,7 +2,8 @@
 
 Each function starts its stream over the table's folder with a checkpoint
 under ``run_dir``, processes everything available (or keeps running on
-``trigger``), and returns its output table read back.  Run again with the same
+``trigger``), and returns its output table read back (or, with a trigger, a
+``RunningJob``: the query and a function that reads the output so far).  Run again with the same
 ``run_dir`` after a stop, a job resumes from its checkpoint without counting
 anything twice.
 """
@@ -24,7 +25,7 @@ from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
 from tidepool.streaming.arrival import groups_of_two_pattern, pair_mean_pattern, rule_pattern
 from tidepool.streaming.event_time import EventTimeJob
-from tidepool.streaming.runner import UpdateLog, read_output, start
+from tidepool.streaming.runner import RunningJob, UpdateLog, read_output, run_job
 from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_word_totals
 
 STUDENT_FIELDS = [("name", "string"), ("age", "int")]
@@ -39,34 +40,34 @@ def _dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
 # ---------------------------------------------------------------- words
 
 def word_count_stream_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                          trigger: str | None = None) -> DataFrame:
+                          trigger: str | None = None) -> DataFrame | RunningJob:
     """Word totals over text files landing in ``data_dir``, updated per batch."""
     run = _dir(spark, "word_count_stream_job", run_dir)
     totals = line_word_totals(stream_table(spark, data_dir, "text_lines"))
     log = UpdateLog(f"{run}/totals", "word string, count bigint", ["word"])
-    start(totals.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger)
-    return log.read(spark)
+    return run_job(totals.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger,
+                   lambda: log.read(spark))
 
 
 def topic_word_count_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                         trigger: str | None = None) -> DataFrame:
+                         trigger: str | None = None) -> DataFrame | RunningJob:
     """Word totals over the words topic, read from its earliest offset."""
     run = _dir(spark, "topic_word_count_job", run_dir)
     totals = topic_word_totals(stream_table(spark, data_dir, "topic_records"))
     log = UpdateLog(f"{run}/totals", "word string, count bigint", ["word"])
-    start(totals.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger)
-    return log.read(spark)
+    return run_job(totals.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger,
+                   lambda: log.read(spark))
 
 
 def word_count_windowed_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                               trigger: str | None = None) -> DataFrame:
+                               trigger: str | None = None) -> DataFrame | RunningJob:
     """Word counts of the words topic per hour of message append time."""
     run = _dir(spark, "word_count_windowed_stream", run_dir)
     hourly = topic_word_hourly(stream_table(spark, data_dir, "topic_records"))
     log = UpdateLog(f"{run}/counts", "window_start timestamp, window_end timestamp, word string, count bigint",
                     ["window_start", "word"])
-    start(hourly.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger)
-    return log.read(spark).select("window_start", "window_end", "word", "count")
+    return run_job(hourly.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger,
+                   lambda: log.read(spark).select("window_start", "window_end", "word", "count"))
 
 
 def word_list_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +89,16 @@ def ingest_stamps(lines: DataFrame) -> DataFrame:
 
 
 def ingest_stamp_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                     trigger: str | None = None) -> DataFrame:
+                     trigger: str | None = None) -> DataFrame | RunningJob:
     """Every incoming line stamped with its ingestion time and a random digit."""
     run = _dir(spark, "ingest_stamp_job", run_dir)
     stamped = ingest_stamps(stream_table(spark, data_dir, "text_lines"))
-    start(stamped.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return read_output(spark, f"{run}/out", "line_id bigint, value string, ingest_time string, digit string")
+    return run_job(stamped.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger,
+                   lambda: read_output(spark, f"{run}/out", "line_id bigint, value string, ingest_time string, digit string"))
 
 
 def line_session_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                            trigger: str | None = None) -> DataFrame:
+                            trigger: str | None = None) -> DataFrame | RunningJob:
     """Lines keyed by their text in processing-time sessions closed by 10 s idle.
 
     The stream lands each line with its processing time; sessions are then
@@ -109,8 +110,12 @@ def line_session_window_job(spark: SparkSession, data_dir: str, run_dir: str | N
     stamped = stream_table(spark, data_dir, "text_lines").select(
         "line_id", "value", F.unix_millis(F.current_timestamp()).alias("proc_ms")
     )
-    start(stamped.writeStream.format("parquet").option("path", f"{run}/stamped"), f"{run}/checkpoint", trigger)
-    landed = read_output(spark, f"{run}/stamped", "line_id bigint, value string, proc_ms bigint")
+    return run_job(stamped.writeStream.format("parquet").option("path", f"{run}/stamped"), f"{run}/checkpoint", trigger,
+                   lambda: line_sessions(read_output(spark, f"{run}/stamped", "line_id bigint, value string, proc_ms bigint")))
+
+
+def line_sessions(landed: DataFrame) -> DataFrame:
+    """Sessions of lines with the same ``value``, cut where more than 10 s pass between their ``proc_ms``."""
     # A common line has few processing times, however often it occurs.
     moments = landed.groupBy("value", "proc_ms").agg(F.count("*").alias("n_lines"))
     cut = sessions(moments, ["value"], ["proc_ms"], "proc_ms", 10_000, [F.sum("n_lines").alias("n_lines")])
@@ -128,8 +133,8 @@ def stream_sql_job(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     run = _dir(spark, "stream_sql_job", run_dir)
     stream_table(spark, data_dir, "students").select("name", "age").createOrReplaceTempView(view)
     evens = as_changelog(spark.sql(f"SELECT name, age FROM {view} WHERE mod(age, 2) = 0"))
-    start(evens.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger)
-    return read_output(spark, f"{run}/out", "is_add boolean, name string, age int")
+    return run_job(evens.writeStream.format("parquet").option("path", f"{run}/out"), f"{run}/checkpoint", trigger,
+                   lambda: read_output(spark, f"{run}/out", "is_add boolean, name string, age int"))
 
 
 def read_student_csv_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +144,7 @@ def read_student_csv_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def student_csv_table_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                          trigger: str | None = None) -> DataFrame:
+                          trigger: str | None = None) -> DataFrame | RunningJob:
     """Students continuously inserted into a CSV file table, then read back.
 
     Values are written as CSV records (every non-null value quoted, null as
@@ -148,8 +153,8 @@ def student_csv_table_job(spark: SparkSession, data_dir: str, run_dir: str | Non
     run = _dir(spark, "student_csv_table_job", run_dir)
     records = stream_table(spark, data_dir, "students").select(encode_csv(F.col("name"), F.col("age")).alias("value"))
     writer = records.writeStream.format("text").option("lineSep", "\n").option("path", f"{run}/table")
-    start(writer, f"{run}/checkpoint", trigger)
-    return read_student_csv_table(spark, f"{run}/table")
+    return run_job(writer, f"{run}/checkpoint", trigger,
+                   lambda: read_student_csv_table(spark, f"{run}/table"))
 
 
 def student_topic_roundtrip_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -168,12 +173,12 @@ def student_topic_roundtrip_job(spark: SparkSession, data_dir: str, run_dir: str
 # ---------------------------------------------------------------- logs
 
 def custom_row_sink(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                    trigger: str | None = None) -> DataFrame:
+                    trigger: str | None = None) -> DataFrame | RunningJob:
     """Every login event handed to user code (here: one that makes a JSON line of it)."""
     run = _dir(spark, "custom_row_sink", run_dir)
     logins = stream_table(spark, data_dir, "login_log").select("log_id", "user_id", "state", "ts_ms")
-    start(logins.writeStream.foreachBatch(hand_rows(json_line, f"{run}/external")), f"{run}/checkpoint", trigger)
-    return read_output(spark, f"{run}/external", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json")
+    return run_job(logins.writeStream.foreachBatch(hand_rows(json_line, f"{run}/external")), f"{run}/checkpoint", trigger,
+                   lambda: read_output(spark, f"{run}/external", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json"))
 
 
 # ---------------------------------------------------------------- metrics
@@ -199,7 +204,7 @@ def _quarantine_rejects(run: str):
 
 
 def keyed_average_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                      trigger: str | None = None) -> DataFrame:
+                      trigger: str | None = None, hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Integer mean of every two consecutive values per metric key, on a stream.
 
     For a continuous run pass ``trigger=KEYED_AVERAGE_TRIGGER`` (checkpoint
@@ -207,28 +212,27 @@ def keyed_average_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     """
     run = _dir(spark, "keyed_average_job", run_dir)
     job = EventTimeJob(run, pair_mean_pattern(), ["kts", "part_no", "msg_offset"], None, None,
-                       prepare=_quarantine_rejects(run))
-    job.run(_metric_records(spark, data_dir), trigger, end_of_input=False)
-    return job.results(spark)
+                       prepare=_quarantine_rejects(run), hold_ms=hold_ms)
+    return job.run(_metric_records(spark, data_dir), trigger)
 
 
 def buffered_sink_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                      trigger: str | None = None) -> DataFrame:
+                      trigger: str | None = None, hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Metric records released to the sink only in complete groups of two per partition.
 
     An incomplete group stays buffered in the job's state, across restarts.
     """
     run = _dir(spark, "buffered_sink_job", run_dir)
-    job = EventTimeJob(run, groups_of_two_pattern(), ["msg_offset"], None, None,
-                       prepare=_quarantine_rejects(run))
-    job.run(_metric_records(spark, data_dir), trigger, end_of_input=False)
-    return job.results(spark)
+    job = EventTimeJob(run, groups_of_two_pattern(), ["kts", "part_no", "msg_offset"], None, None,
+                       prepare=_quarantine_rejects(run), hold_ms=hold_ms)
+    return job.run(_metric_records(spark, data_dir), trigger)
 
 
 # ---------------------------------------------------------------- rules
 
 def rule_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                   trigger: str | None = None, rules_path: str | None = None) -> DataFrame:
+                   trigger: str | None = None, rules_path: str | None = None,
+                   hold_ms: int | None = None) -> DataFrame | RunningJob:
     """User actions against a rule table that may change while the job runs.
 
     Each user's last action is kept as state; every micro-batch re-reads the
@@ -237,9 +241,8 @@ def rule_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     run = _dir(spark, "rule_alert_job", run_dir)
     rules_path = rules_path or table_path(data_dir, "action_rules")
     actions = stream_table(spark, data_dir, "user_actions").select("user_id", "seq", "action", "ts_ms", "arrived_at")
-    job = EventTimeJob(run, rule_pattern(rules_path), ["arrived_at", "seq"], None, None)
-    job.run(actions, trigger, end_of_input=False)
-    return job.results(spark)
+    job = EventTimeJob(run, rule_pattern(rules_path), ["arrived_at", "seq"], None, None, hold_ms=hold_ms)
+    return job.run(actions, trigger)
 
 
 WORD_COUNT_WINDOWED_SQL = """

@@ -8,35 +8,39 @@ late rows that share a micro-batch with the row that made them late.  These
 jobs therefore run each micro-batch through ``foreachBatch`` with DataFrame
 operations:
 
-1. The batch's rows are put in arrival order with the ordered scan, and each
+1. Files need not land in arrival order, so a batch's rows are only held at
+   first.  They are taken further once no earlier arrival can come: at the end
+   of the input, or, with ``hold_ms``, when arrivals are that much further on.
+   A row that arrives behind those already taken is an error.
+2. The rows taken are put in arrival order with the ordered scan, and each
    row's watermark is the running maximum of earlier event times (carried over
-   from the previous batch) minus the allowance.  Late rows go to the late
+   from those taken before) minus the allowance.  Late rows go to the late
    output.
-2. On-time rows join the pattern's buffered rows.  Rows at or below the new
+3. On-time rows join the pattern's buffered rows.  Rows at or below the new
    watermark are released: no on-time row can arrive before them any more, so
    their order is final.  The pattern runs over released rows plus its small
    per-key context (the last row of a user, open creations, the last day of
    spends, open windows) and emits what is now decided.
-3. Undecided rows and context are written as the state of this batch id.
+4. Undecided rows and context are written as the state of this batch id.
 
 Every output and state folder is named by batch id and overwritten when a
 batch is retried, so a restarted job neither loses nor repeats results.  At
-the end of a finite input, ``flush`` releases everything still buffered.
+the end of a finite input, ``flush`` decides everything still held or buffered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidepool.functions.timefn import window_start_ms
 from tidepool.operators.patterns import consecutive_pairs, followed_by, repeated_within_starts
 from tidepool.operators.sequence import ordered_scan
-from tidepool.streaming.runner import read_output, start
+from tidepool.streaming.runner import RunningJob, read_output, start
 
 
 @dataclass(frozen=True)
@@ -174,21 +178,43 @@ def tick_window_pattern(size_ms: int = 4_000) -> Pattern:
 
 # ---------------------------------------------------------------- driver
 
+class Progress(NamedTuple):
+    """Where a job stands after a batch.
+
+    ``version``: the last batch that took held rows further and wrote state;
+    ``held_from``: the first batch with rows still held; ``newest``: the
+    greatest arrival so far and ``cut``: arrivals before it have been taken
+    (both in microseconds); ``max_ts``: the greatest event time among those taken.
+    """
+
+    version: int = -1
+    held_from: int = 0
+    newest: int | None = None
+    cut: int | None = None
+    max_ts: int | None = None
+
+
+PROGRESS_SCHEMA = "version bigint, held_from bigint, newest bigint, cut bigint, max_ts bigint"
+
+
 class EventTimeJob:
     """Runs a ``Pattern`` over a stream with the arrival-order watermark.
 
-    ``arrival``: columns giving arrival order; ``ts``: event time (ms);
-    ``delay_ms`` None: no lateness, rows are taken as they arrive (the
-    pattern orders them by arrival);
+    ``arrival``: columns giving arrival order, the arrival time first; ``ts``:
+    event time (ms); ``delay_ms`` None: no lateness, rows are taken as they
+    arrive (the pattern orders them by arrival);
     ``late_value``: the value compared with a row's watermark (the event time,
     or the last millisecond of the row's window); ``keep``: columns of the
     late output; ``split_by``: an output column whose values go to separate
-    output folders (such as matches and timeouts).
+    output folders (such as matches and timeouts); ``hold_ms``: by how much
+    files may land out of arrival order. None: by any amount, so all rows are
+    held to the end of the input; a continuous run then expects files in order.
+    Rows without an arrival time count as the first of those taken with them.
     """
 
     def __init__(self, run_dir: str, pattern: Pattern, arrival: Sequence[str], ts: str | None, delay_ms: int | None,
                  late_value: Column | None = None, keep: Sequence[str] = (), split_by: str | None = None,
-                 prepare: Callable[[DataFrame, int], DataFrame] | None = None):
+                 prepare: Callable[[DataFrame, int], DataFrame] | None = None, hold_ms: int | None = None):
         self.root = run_dir
         self.pattern = pattern
         self.arrival = list(arrival)
@@ -198,14 +224,14 @@ class EventTimeJob:
         self.keep = list(keep)
         self.split_by = split_by
         self.prepare = prepare
-        self._written: list[int] = []
+        self.hold_ms = hold_ms
+        self._written: list[tuple[str, int]] = []
 
-    def _meta(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The greatest event time up to a batch. Only before the first batch is there none to read."""
+    def _progress(self, spark: SparkSession, batch_id: int) -> Progress:
+        """Only before the first batch is there none to read."""
         if batch_id < 0:
-            return None
-        row = spark.read.schema("max_ts bigint").parquet(f"{self.root}/meta/batch_id={batch_id}").first()
-        return None if row is None else row[0]
+            return Progress()
+        return Progress(*spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/meta/batch_id={batch_id}").first())
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The state after a batch. A lost folder is an error, not an empty state."""
@@ -213,116 +239,143 @@ class EventTimeJob:
             return spark.createDataFrame([], self.pattern.state_schema)
         return spark.read.schema(self.pattern.state_schema).parquet(f"{self.root}/state/batch_id={batch_id}")
 
-    def _write_out(self, emitted: DataFrame, path: str) -> None:
-        writer = emitted.write.mode("overwrite")
-        if self.split_by:
-            writer = writer.partitionBy(self.split_by)
-        writer.parquet(path)
+    def _held(self, spark: SparkSession, first: int, last: int) -> DataFrame:
+        """The rows of some batches as they came, with their ``batch_id``."""
+        folders = [f"{self.root}/held/batch_id={b}" for b in range(first, last + 1)]
+        return spark.read.option("basePath", f"{self.root}/held").parquet(*folders)
 
-    def _save(self, spark, batch_id, step, max_ts):
-        emitted, state, shared = step[0], step[1], (step[2] if len(step) > 2 else [])
-        try:
-            self._write_out(emitted, f"{self.root}/out/batch_id={batch_id}")
-            # The new state is cut from the previous one, so it is written in full before it is read again.
-            state.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
-        finally:
-            for df in shared:
-                df.unpersist()
-        if self.delay is not None:
-            spark.createDataFrame([(max_ts,)], "max_ts bigint").write.mode("overwrite").parquet(
-                f"{self.root}/meta/batch_id={batch_id}"
-            )
-        self._prune(spark, batch_id)
+    def _prune(self, spark: SparkSession, batch_id: int, before: Progress) -> None:
+        """Drop the folders this job wrote itself that no retry can need.
 
-    def _prune(self, spark: SparkSession, batch_id: int) -> None:
-        """Drop state versions this job wrote itself two or more batches ago.
-
-        Batch ``batch_id`` has been written, so batch ``batch_id - 1`` is
-        committed and no retry can need anything older than it.
+        Batch ``batch_id`` has been written, so the batch before it is
+        committed, and a retry starts from its progress, ``before``.
         """
-        self._written.append(batch_id)
-        old = [b for b in self._written if b < batch_id - 1]
-        if not old:
-            return
+        self._written += [("held", batch_id), ("state", batch_id), ("meta", batch_id)]
+        needed = {"held": before.held_from, "state": before.version, "meta": batch_id - 1}
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for b in old:
-            for kind in ("state", "meta"):
+        for kind, b in self._written:
+            if b < needed[kind]:
                 path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}/batch_id={b}")
                 path.getFileSystem(conf).delete(path, True)
-        self._written = [b for b in self._written if b >= batch_id - 1]
+        self._written = [(kind, b) for kind, b in self._written if b >= needed[kind]]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Hold a batch's rows, then take further those that no earlier arrival can precede."""
         spark = batch.sparkSession
+        before = self._progress(spark, batch_id - 1)
         if self.prepare is not None:
             batch = batch.persist()
         try:
             rows = self.prepare(batch, batch_id) if self.prepare is not None else batch
-            if self.delay is None:
-                # Arrival order only: every row is on time and final as it arrives.
-                self._save(spark, batch_id, self.pattern.step(self._state(spark, batch_id - 1), rows, None, False), None)
-            else:
-                self._process_event_time(spark, rows, batch_id)
+            rows.write.mode("overwrite").parquet(f"{self.root}/held/batch_id={batch_id}")
         finally:
             if self.prepare is not None:
                 batch.unpersist()
-
-    def _process_event_time(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        prev_max = self._meta(spark, batch_id - 1)
-        scanned = ordered_scan(batch, [], self.arrival, prior={"_before": ("max", self.ts)})
-        carried = F.lit(prev_max).cast("long")
-        marked = scanned.withColumn("watermark_ms", F.greatest(F.col("_before"), carried) - F.lit(self.delay)).drop("_before")
-        marked = marked.withColumn("_late", F.coalesce(self.late_value <= F.col("watermark_ms"), F.lit(False))).persist()
-        try:
-            marked.where("_late").select(*self.keep, "watermark_ms").write.mode("overwrite").parquet(
-                f"{self.root}/late/batch_id={batch_id}"
+        at = F.unix_micros(self.arrival[0])
+        oldest, newest = self._held(spark, batch_id, batch_id).agg(F.min(at), F.max(at)).first()
+        if oldest is not None and before.cut is not None and oldest < before.cut:
+            raise ValueError(
+                f"batch {batch_id} has a row that arrived {(before.cut - oldest) / 1000} ms before rows already taken; "
+                "allow for it with hold_ms"
             )
-            batch_max = marked.agg(F.max(self.ts)).first()[0]
-            known = [v for v in (prev_max, batch_max) if v is not None]
-            new_max = max(known) if known else None
-            wm = None if new_max is None else new_max - self.delay
-            step = self.pattern.step(self._state(spark, batch_id - 1), marked.where(~F.col("_late")), wm, False)
-            self._save(spark, batch_id, step, new_max)
+        after = before._replace(newest=max((v for v in (before.newest, newest) if v is not None), default=None))
+        if self.hold_ms is not None and after.newest is not None:
+            cut = after.newest - self.hold_ms * 1000
+            if before.cut is None or cut > before.cut:
+                held = self._held(spark, before.held_from, batch_id)
+                due = (at < cut) if before.cut is None else (at >= before.cut) & (at < cut)
+                taken = held.where(F.coalesce(due, F.col("batch_id") > before.version)).drop("batch_id")
+                max_ts = self._take(spark, taken, before, batch_id, False)
+                still = held.where(at >= cut).agg(F.min("batch_id")).first()[0]
+                after = Progress(batch_id, batch_id + 1 if still is None else still, after.newest, cut, max_ts)
+        spark.createDataFrame([after], PROGRESS_SCHEMA).write.mode("overwrite").parquet(f"{self.root}/meta/batch_id={batch_id}")
+        self._prune(spark, batch_id, before)
+
+    def _take(self, spark: SparkSession, rows: DataFrame, before: Progress, batch_id: int, final: bool) -> int | None:
+        """Run the pattern over the next rows in arrival order and write what it decides.
+
+        Returns the greatest event time so far. ``final`` decides everything and keeps no state.
+        """
+        kept: list[DataFrame] = []
+        max_ts, watermark = before.max_ts, None
+        try:
+            if self.delay is not None:
+                scanned = ordered_scan(rows, [], self.arrival, prior={"_before": ("max", self.ts)})
+                known = F.greatest(F.col("_before"), F.lit(before.max_ts).cast("long"))
+                marked = scanned.withColumn("watermark_ms", known - F.lit(self.delay)).drop("_before")
+                marked = marked.withColumn("_late", F.coalesce(self.late_value <= F.col("watermark_ms"), F.lit(False))).persist()
+                kept.append(marked)
+                marked.where("_late").select(*self.keep, "watermark_ms").write.mode("overwrite").parquet(
+                    f"{self.root}/late/batch_id={batch_id}/ended={int(final)}"
+                )
+                latest = marked.agg(F.max(self.ts)).first()[0]
+                max_ts = max((v for v in (before.max_ts, latest) if v is not None), default=None)
+                watermark = None if max_ts is None else max_ts - self.delay
+                rows = marked.where(~F.col("_late"))
+            emitted, state, *shared = self.pattern.step(self._state(spark, before.version), rows, watermark, final)
+            kept += shared[0] if shared else []
+            writer = emitted.write.mode("overwrite")
+            if self.split_by:
+                writer = writer.partitionBy(self.split_by)
+            writer.parquet(f"{self.root}/final/upto={batch_id}" if final else f"{self.root}/out/batch_id={batch_id}")
+            if not final:
+                state.write.mode("overwrite").parquet(f"{self.root}/state/batch_id={batch_id}")
         finally:
-            marked.unpersist()
+            for df in kept:
+                df.unpersist()
+        return max_ts
 
     def last_batch(self, spark: SparkSession) -> int | None:
-        try:
-            row = spark.read.parquet(f"{self.root}/meta").agg(F.max("batch_id")).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row[0]
+        done = read_output(spark, f"{self.root}/meta", f"{PROGRESS_SCHEMA}, batch_id bigint")
+        return done.agg(F.max("batch_id")).first()[0]
 
     def flush(self, spark: SparkSession) -> None:
-        """Declare the end of input: release and decide everything buffered."""
+        """Declare the end of input: take all rows still held and decide everything.
+
+        State and held rows stay as they are, so a later run goes on from them when more files have come.
+        """
         last = self.last_batch(spark)
-        if last is None or self.delay is None:
+        if last is None:
             return
-        max_ts = self._meta(spark, last)
-        wm = None if max_ts is None else max_ts - self.delay
-        empty = spark.createDataFrame([], self.pattern.input_schema)
-        step = self.pattern.step(self._state(spark, last), empty, wm, True)
-        try:
-            self._write_out(step[0], f"{self.root}/final/upto={last}")
-        finally:
-            for df in step[2] if len(step) > 2 else []:
-                df.unpersist()
-
-    def run(self, events: DataFrame, trigger: str | None = None, end_of_input: bool = True):
-        """Run the job; returns its streaming query (still running when a trigger is given)."""
+        now = self._progress(spark, last)
+        at = F.unix_micros(self.arrival[0])
+        held = self._held(spark, min(now.held_from, last), last)
+        if now.cut is not None:
+            held = held.where(F.coalesce(at >= now.cut, F.col("batch_id") > now.version))
+        self._take(spark, held.drop("batch_id"), now, last, True)
+
+    def run(self, events: DataFrame, trigger: str | None = None, end_of_input: bool = True) -> DataFrame | RunningJob:
+        """The results, or, when a trigger is given, the running job."""
+        spark = events.sparkSession
+        if trigger is not None and self.hold_ms is None:
+            self.hold_ms = 0
         query = start(events.writeStream.foreachBatch(self.process), f"{self.root}/checkpoint", trigger)
-        if trigger is None and end_of_input:
-            self.flush(events.sparkSession)
-        return query
-
-    def results(self, spark: SparkSession) -> DataFrame:
+        if trigger is not None:
+            return RunningJob(query, lambda: self.results(spark, False))
+        if end_of_input:
+            self.flush(spark)
+        return self.results(spark, end_of_input)
+
+    def results(self, spark: SparkSession, ended: bool = True) -> DataFrame:
+        """What has been decided; ``ended``: with what the end of input decided. Lost output is an error."""
         cols = [f.split()[0] for f in self.pattern.output_schema.split(",")]
-        out = read_output(spark, f"{self.root}/out", self.pattern.output_schema).select(*cols)
-        if self.delay is None:
+        out = spark.createDataFrame([], self.pattern.output_schema)
+        last = self.last_batch(spark)
+        if last is None:
             return out
-        # What an earlier end of input decided no longer holds once more batches have come.
-        final = f"{self.root}/final/upto={self.last_batch(spark)}"
-        return out.unionByName(read_output(spark, final, self.pattern.output_schema).select(*cols))
+        version = self._progress(spark, last).version
+        if version >= 0:
+            decided = spark.read.schema(f"{self.pattern.output_schema}, batch_id bigint").parquet(f"{self.root}/out")
+            out = decided.where(F.col("batch_id") <= version).select(*cols)
+        if ended:
+            # What an earlier end of input decided no longer holds once more batches have come.
+            final = spark.read.schema(self.pattern.output_schema).parquet(f"{self.root}/final/upto={last}")
+            out = final.select(*cols) if version < 0 else out.unionByName(final.select(*cols))
+        return out
 
     def late_rows(self, spark: SparkSession, schema: str) -> DataFrame:
-        return read_output(spark, f"{self.root}/late", f"{schema}, watermark_ms bigint")
+        """The rows that came too late, each with the watermark that it missed."""
+        late = read_output(spark, f"{self.root}/late", f"{schema}, watermark_ms bigint, batch_id bigint, ended int")
+        current = (F.col("ended") == 0) | (F.col("batch_id") == F.lit(self.last_batch(spark)))
+        return late.where(current).drop("batch_id", "ended")

@@ -8,7 +8,8 @@ where it left off without counting anything twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,20 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None)
     return writer.trigger(processingTime=trigger).start()
 
 
+class RunningJob(NamedTuple):
+    """A job that keeps running: its query, to watch or stop it, and a function that reads its output so far."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+
+def run_job(writer: DataStreamWriter, checkpoint: str, trigger: str | None,
+            read: Callable[[], DataFrame]) -> DataFrame | RunningJob:
+    """Start ``writer``; return what ``read`` gives once all input is processed, or the running job."""
+    query = start(writer, checkpoint, trigger)
+    return read() if trigger is None else RunningJob(query, read)
+
+
 def batch_folder_writer(out_dir: str):
     """``foreachBatch`` function writing each micro-batch to its own folder.
 
