@@ -4,6 +4,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.operators.sequence import ordered_scan
 
@@ -81,7 +82,7 @@ def test_bursty_hot_key_blocks_stay_near_the_limit(spark):
     spread = [(4000 + i, "hot", i * 250) for i in range(4000)]
     cold = [(9000 + i, f"k{i % 7}", i) for i in range(300)]
     df = spark.createDataFrame(burst + spread + cold, "id long, k string, ts long")
-    blocks = assign_blocks(df, ["k"], "ts", 500).rows
+    blocks = assign_blocks(df, ["k"], "ts", 500)
     sizes = [r["count"] for r in blocks.where("k = 'hot'").groupBy("__tp_blk").count().collect()]
     assert sum(sizes) == 8000
     # At most the limit plus one cell of rows, far below the 2,500 of equal-width blocks.
@@ -89,11 +90,31 @@ def test_bursty_hot_key_blocks_stay_near_the_limit(spark):
     assert blocks.where("k != 'hot'").where("__tp_blk != 0 OR __tp_split").count() == 0
 
 
-def test_ordered_scan_without_broadcasts(spark, monkeypatch):
-    import tidepool.operators.sequence as seq
+def _partition_sizes(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
 
-    # With the bound at 2, the split keys, cells and carries are all joined with a shuffle.
-    monkeypatch.setattr(seq, "MAX_BROADCAST_SPLIT_KEYS", 2)
+
+def test_partitions_stay_even_with_many_hot_blocks(spark):
+    """Even when no plan is adapted at run time."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(60_000).select("id", F.expr("CASE WHEN id % 2 = 0 THEN -1 ELSE id % 5000 END AS k"), F.col("id").alias("ts"))
+        sizes = _partition_sizes(ordered_scan(rows, ["k"], ["ts"], lags={"before": ("id", 1)}, block_rows=100))
+        assert sum(sizes) == 60_000
+        assert max(sizes) <= 2 * 60_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_sequence_of_all_rows_uses_several_tasks(spark):
+    rows = spark.range(100_000).withColumn("ts", F.col("id") * 7 % 1000)
+    scanned = ordered_scan(rows, [], ["ts", "id"], position="pos").persist()
+    assert max(_partition_sizes(scanned)) <= 50_000
+    assert scanned.agg(F.sum("pos"), F.count_distinct("pos"), F.max("pos")).first()[:] == (99_999 * 50_000, 100_000, 99_999)
+    scanned.unpersist()
+
+
+def test_ordered_scan_with_tiny_blocks(spark):
     rows = _rows(4, n=800)
     df = spark.createDataFrame(rows, "id long, k string, ts long, v long")
     got = ordered_scan(

@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,29 +63,23 @@ def _numeric_block_column(df: DataFrame, name: str) -> Column:
     raise TypeError(f"cannot cut key ranges on column {name!r} of type {dtype.simpleString()}")
 
 
-# At most this many split keys (or cells of split keys) are broadcast; beyond
-# it the tables are joined with a shuffle.
-MAX_BROADCAST_SPLIT_KEYS = 200_000
 # Each split key's range is first cut into this many cells per block; blocks
 # are then formed from whole cells by cumulative row count.
 CELLS_PER_BLOCK = 16
+# A sequence over all rows is cut into a block for each shuffle partition, but
+# into none smaller than this.
+MIN_BLOCK_ROWS = 10_000
 
 
-class Blocks(NamedTuple):
-    """Rows with their block numbers, and whether the split keys' blocks are few
-    enough (``MAX_BROADCAST_SPLIT_KEYS``) to broadcast one carry row per block."""
-
-    rows: DataFrame
-    few: bool
-
-
-def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None) -> Blocks | None:
+def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows: int | None = None,
+                  spread: bool = False) -> DataFrame | None:
     """Add ``__tp_blk`` (block number within the key) and ``__tp_split``.
 
     Keys with more than ``block_rows`` rows are split into ordered blocks of
     about ``block_rows`` rows each; block numbers rise with ``block_on``, so a
     key's order is (block, order).  Other keys are one block, number 0.
-    Returns None when no key needs splitting.
+    Returns None when no key needs splitting.  ``spread``: a key is cut into a
+    block for each shuffle partition even when fewer would do.
 
     1. One aggregate pass (partial aggregation, so no skew) counts each key's
        rows and the range of ``block_on``; keys over the limit are fetched:
@@ -97,22 +90,29 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
     3. Cells are assigned to blocks by the key's cumulative row count, so a
        burst in time does not put most of a key into one block; only a single
        cell holding more than ``block_rows`` rows can exceed the size.
-    The split-key and cell tables are bounded by ``rows / block_rows`` (times
-    the cells per block) and broadcast up to ``MAX_BROADCAST_SPLIT_KEYS`` rows.
+    Each split key then has one row with an array that gives the block of each
+    cell.  These rows are broadcast: 16 numbers for every ``block_rows`` rows
+    of a split key, which is 64 MB for a trillion rows.  Rows look their block
+    up in the array, so they are not shuffled for it.
     """
     limit = _block_rows(df, block_rows)
     spark = df.sparkSession
     bo = _numeric_block_column(df, block_on)
     kcols = [f"{_P}k{i}" for i in range(len(keys))]
-    nblk = F.ceil(F.col("_n") / F.lit(limit))
+    size = F.lit(limit)
+    if spread:
+        share = F.ceil(F.col("_n") / int(spark.conf.get("spark.sql.shuffle.partitions")))
+        size = F.least(size, F.greatest(share, F.lit(MIN_BLOCK_ROWS)))
+    nblk = F.ceil(F.col("_n") / size)
     stats = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(bo).alias("_lo"), F.max(bo).alias("_hi"))
-        .where(F.col("_n") > limit)
+        .where(F.col("_n") > size)
         .select(
             *[F.col(k).alias(c) for k, c in zip(keys, kcols)],
             F.col("_lo").cast("double").alias(f"{_P}lo"),
             ((F.col("_hi") - F.col("_lo") + 1).cast("double") / (nblk * F.lit(CELLS_PER_BLOCK))).alias(f"{_P}cw"),
+            size.cast("long").alias(f"{_P}size"),
             nblk.cast("long").alias(f"{_P}nblk"),
         )
     )
@@ -120,38 +120,34 @@ def assign_blocks(df: DataFrame, keys: Sequence[str], block_on: str, block_rows:
     found = stats.collect()
     if not found:
         return None
-    blocks_bound = sum(r[f"{_P}nblk"] for r in found)
     log.info("splitting %d hot key(s) of %s into at most %d blocks of about %d rows",
-             len(found), ",".join(keys), blocks_bound, limit)
-    hot = spark.createDataFrame(found, stats.schema).drop(f"{_P}nblk")
-    if len(found) <= MAX_BROADCAST_SPLIT_KEYS:
-        hot = F.broadcast(hot)
+             len(found), ",".join(keys), sum(r[f"{_P}nblk"] for r in found), limit)
+    hot = spark.createDataFrame(found, stats.schema)
     same_key = [F.col(k).eqNullSafe(F.col(c)) for k, c in zip(keys, kcols)]
-    cell = F.floor((bo - F.col(f"{_P}lo")) / F.col(f"{_P}cw")).cast("long")
-    with_cell = df.join(hot, same_key, "left").withColumn(f"{_P}cell", cell)
+    cell = F.floor((bo - F.col(f"{_P}lo")) / F.col(f"{_P}cw")).cast("int")
 
-    hist = (
-        with_cell.where(F.col(f"{_P}cell").isNotNull())
-        .groupBy(*kcols, f"{_P}cell")
+    counted = (
+        df.join(F.broadcast(hot), same_key)
+        .groupBy(*kcols, f"{_P}size", cell.alias("_cell"))
         .agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_cell").isNotNull())
     )
-    before = Window.partitionBy(*kcols).orderBy(f"{_P}cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = hist.select(
-        *kcols, f"{_P}cell",
-        F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.lit(limit)).cast("long").alias(f"{_P}blk"),
-    )
-    # Non-empty cells are at most CELLS_PER_BLOCK per block, blocks at most blocks_bound.
-    if blocks_bound * CELLS_PER_BLOCK <= MAX_BROADCAST_SPLIT_KEYS:
-        cells = F.broadcast(spark.createDataFrame(cells.collect(), cells.schema))
-    cells = cells.select(*[F.col(c).alias(c + "c") for c in kcols], F.col(f"{_P}cell").alias(f"{_P}cellc"), f"{_P}blk")
-    same_cell = [F.col(c).eqNullSafe(F.col(c + "c")) for c in kcols] + [F.col(f"{_P}cell") == F.col(f"{_P}cellc")]
-    joined = with_cell.join(cells, same_cell, "left")
-    blocked = joined.select(
+    before = Window.partitionBy(*kcols).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    block = F.floor(F.coalesce(F.sum("_c").over(before), F.lit(0)) / F.col(f"{_P}size")).cast("int")
+    blocks = {}
+    for row in counted.select(*kcols, "_cell", block.alias("_blk")).collect():
+        blocks.setdefault(tuple(row[c] for c in kcols), {})[row["_cell"]] = row["_blk"]
+    placed = []
+    for row in found:
+        of_cell = blocks.get(tuple(row[c] for c in kcols), {})
+        placed.append((*row[:-2], [of_cell.get(i, 0) for i in range(max(of_cell, default=-1) + 1)]))
+    schema = T.StructType([*stats.schema.fields[:-2], T.StructField(f"{_P}blocks", T.ArrayType(T.IntegerType()))])
+    joined = df.join(F.broadcast(spark.createDataFrame(placed, schema)), same_key, "left")
+    return joined.select(
         *df.columns,
-        F.coalesce(F.col(f"{_P}blk"), F.lit(0).cast("long")).alias(f"{_P}blk"),
-        F.col(f"{_P}cw").isNotNull().alias(f"{_P}split"),
+        F.coalesce(F.get(f"{_P}blocks", cell), F.lit(0)).cast("long").alias(f"{_P}blk"),
+        F.col(f"{_P}blocks").isNotNull().alias(f"{_P}split"),
     )
-    return Blocks(blocked, blocks_bound <= MAX_BROADCAST_SPLIT_KEYS)
 
 
 def ordered_scan(
@@ -211,8 +207,8 @@ def ordered_scans(
     if not keys:
         df = df.withColumn(f"{_P}all", F.lit(0))
         keys = [f"{_P}all"]
-    blocks = assign_blocks(df, keys, block_on or order[0], block_rows)
-    cur = df if blocks is None else blocks.rows
+    blocks = assign_blocks(df, keys, block_on or order[0], block_rows, spread=keys == [f"{_P}all"])
+    cur = df if blocks is None else blocks
     added: list[str] = []
     for prepare, spec in steps:
         if prepare is not None:
@@ -225,7 +221,7 @@ def ordered_scans(
         if blocks is None:
             cur = _single_block_scan(cur, keys, order, list(cur.columns), **spec)
         else:
-            cur = _blocked_scan(cur, blocks.few, keys, order, **spec)
+            cur = _blocked_scan(cur, keys, order, **spec)
         added += names
     return cur.select(*base_cols, *dict.fromkeys(added))
 
@@ -245,7 +241,7 @@ def _normalize(spec: Mapping) -> dict:
     return out
 
 
-def _blocked_scan(blocked, few, keys, order, lags, running, following, prior, position, remaining):
+def _blocked_scan(blocked, keys, order, lags, running, following, prior, position, remaining):
     """One scan over rows carrying ``__tp_blk``/``__tp_split``; keeps those columns."""
     base_cols = list(blocked.columns)
     part = keys + [f"{_P}blk"]
@@ -324,9 +320,9 @@ def _blocked_scan(blocked, few, keys, order, lags, running, following, prior, po
         )
     carries = summary.select(*[F.col(c).alias(f"{_P}j{i}") for i, c in enumerate(part)], *carry_cols)
 
-    # One carry row per block of a split key, broadcast when their count is within the bound.
+    # One carry row per block of a split key; other rows have none and stay where they are.
     cond = [F.col(c).eqNullSafe(F.col(f"{_P}j{i}")) for i, c in enumerate(part)]
-    out = local.join(F.broadcast(carries) if few else carries, cond, "left")
+    out = local.join(F.broadcast(carries), cond, "left")
     rn = F.col(f"{_P}rn")
     result: list[Column] = []
     if position:
