@@ -79,7 +79,7 @@ def tick_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
                     hold_ms: int | None = None) -> DataFrame | RunningJob:
     """Per-probe 4 s window counts over the ticks topic with a 3 s watermark.
 
-    Invalid ticks go to ``<run>/rejects``; ticks whose window had closed go to
+    Invalid ticks go to ``<run>/rejects`` with a reason; ticks whose window had closed go to
     the late output; each window is appended once the watermark closes it.
     """
     run = run_dir or new_run_dir(spark, "tick_window_job")
@@ -87,14 +87,15 @@ def tick_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
 
     def split_rejects(batch: DataFrame, batch_id: int) -> DataFrame:
         parsed = parse_ticks(batch)
-        parsed.where(~F.col("valid")).select("part_no", "msg_offset", "kts", "value").write.mode("overwrite").parquet(
+        parsed.where(~F.col("valid")).select("part_no", "msg_offset", "kts", "value", "reason").write.mode("overwrite").parquet(
             f"{run}/rejects/batch_id={batch_id}"
         )
         return parsed.where("valid").select("part_no", "msg_offset", "kts", "probe", "event_ms")
 
     late_value = window_start_ms(F.col("event_ms"), 4_000) + F.lit(3_999)
     job = EventTimeJob(run, tick_window_pattern(), ["kts", "part_no", "msg_offset"], "event_ms", TICK_DELAY_MS,
-                       late_value=late_value, keep=["part_no", "msg_offset", "probe", "event_ms"], prepare=split_rejects, hold_ms=hold_ms)
+                       late_value=late_value, keep=["part_no", "msg_offset", "probe", "event_ms"], prepare=split_rejects,
+                       hold_ms=hold_ms)
     return job.run(records.select("part_no", "msg_offset", "kts", "value"), trigger, end_of_input)
 
 
