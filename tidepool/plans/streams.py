@@ -178,7 +178,8 @@ def custom_row_sink(spark: SparkSession, data_dir: str, run_dir: str | None = No
     run = _dir(spark, "custom_row_sink", run_dir)
     logins = stream_table(spark, data_dir, "login_log").select("log_id", "user_id", "state", "ts_ms")
     return run_job(logins.writeStream.foreachBatch(hand_rows(json_line, f"{run}/external")), f"{run}/checkpoint", trigger,
-                   lambda: read_output(spark, f"{run}/external", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json"))
+                   lambda: read_output(spark, f"{run}/external", "log_id bigint, user_id bigint, state string, ts_ms bigint", "json")
+                   .select("log_id", "user_id", "state", "ts_ms"))
 
 
 # ---------------------------------------------------------------- metrics
