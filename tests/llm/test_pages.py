@@ -36,3 +36,15 @@ def test_articles_without_templates(spark):
     text = "Head 3 One bold & two3 three Four"
     assert got[3] == (text, len(text)) and got[20] == got[21] == ("", 0) and got[22] == ("plain", 5)
     assert extract_articles(pages.limit(0)).isEmpty()
+
+
+def test_constant_lines_and_copies_leave_articles(spark):
+    page = lambda text: f"<body><a href='#x'>Skip to content</a><div class='wrap'>Welcome<article><p>{text}</p></article></div></body>"
+    rows = [(i, "http://a.com/1", page(f"Story {i}")) for i in range(12)]
+    rows += [(i, "http://b.com/1", page("Copied story")) for i in range(20, 80)] + [(80, "http://b.com/2", page("Other story"))]
+    rows += [(i, "http://c.com/1", page("Copied story" if i < 160 else f"Story {i}")) for i in range(100, 172)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_articles(pages).collect()}
+    assert [got[i] for i in range(12)] == [f"Story {i}" for i in range(12)]
+    assert got[20].endswith("Copied story") and got[80].endswith("Other story")
+    assert (got[100], got[171]) == ("Copied story", "Story 171")

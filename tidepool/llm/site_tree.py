@@ -2,10 +2,11 @@
 
 Pages of one host come from the same templates. Their DOMs are merged into one tree, in which a
 node stands for an element's path of tags, classes and ids. A node is important when what it
-shows differs from page to page: the entropy of its contents, over the entropy it would have if
-every page showed something else, is near one for articles and near zero for notices and
-slogans. Branches of low importance are removed from each page, along with elements that by
-their tag or class are never part of an article.
+shows, with all it contains, differs from page to page: the entropy of its contents, over the
+entropy it would have if every page showed something else, is near one for articles and near zero
+for notices and slogans. The text directly in an element is a leaf of its own, so a constant line
+beside an article does not touch the article. What nodes of low importance show on many pages is
+removed, along with elements that by their tag or class are never part of an article.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -41,7 +43,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 #: Elements that a new one of the same kind closes, and the elements that keep them apart.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 ENCLOSING = frozenset("article aside blockquote body div footer form header main nav ol section table ul dl".split())
-#: A branch is removed below this importance, when at least so many pages of the host show it.
+#: A node is part of the template below this importance; what at least so many pages of the host show there is removed.
 MIN_IMPORTANCE, MIN_PAGES = 0.2, 10
 
 
@@ -108,27 +110,57 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return parser.blocks
 
 
-def branch_importance(pages: DataFrame) -> DataFrame:
-    """(host, path, ``importance``, ``n_pages``) of every node of every host's style tree."""
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+@lru_cache(maxsize=1 << 16)
+def node_digest(node: str) -> int:
+    """The same for nodes, which come again on page after page."""
+    return digest(node)
+
+
+@lru_cache(maxsize=1 << 16)
+def nodes_around(path: str) -> tuple[str, ...]:
+    """The nodes that show a block at ``path``: its own text as the leaf ``path/``, and every branch up to the root."""
+    return (f"{path}/", *(path[:i] for i in range(len(path) + 1) if i == len(path) or path[i] == "/"))
+
+
+def node_contents(blocks: list[tuple[str, str]]) -> dict[str, int]:
+    """What each node of a page shows with all it contains, as a hash of node and texts."""
+    shown: dict[str, list[str]] = {}
+    for path, text in blocks:
+        for node in nodes_around(path):
+            shown.setdefault(node, [node]).append(text)
+    return {node: digest("\n".join(texts)) for node, texts in shown.items()}
+
+
+def template_contents(pages: DataFrame, min_importance: float, min_pages: int) -> DataFrame:
+    """(host, ``removed``): the contents that at least ``min_pages`` pages show in a node of low importance.
+
+    Pages of a host that show the same count as one, so copies of an article make no template.
+    """
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                shown: dict[str, list[str]] = {}
-                for path, text in page_blocks(html):
-                    shown.setdefault(path, []).append(text)
-                rows += [(host, p, hashlib.blake2b("\n".join(t).encode(), digest_size=8).digest()) for p, t in shown.items()]
-            columns = zip(*rows) if rows else [[]] * 3
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.binary()))], ["host", "path", "content"])
-
-    contents = pages.select("host", "html").mapInArrow(nodes, "host string, path string, content binary")
-    counted = contents.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    log_n = F.sum(F.col("n") * F.log("n"))
-    merged = counted.groupBy("host", "path").agg(F.sum("n").alias("n_pages"), log_n.alias("n_log_n"))
+                shown = node_contents(page_blocks(html))
+                rows += [(host, node_digest(node), content, shown[""]) for node, content in shown.items()]
+            columns = zip(*rows) if rows else [[]] * 4
+            types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["host", "node", "content", "page"])
+
+    contents = pages.select("host", "html").mapInArrow(nodes, "host string, node long, content long, page long")
+    counted = contents.groupBy("host", "node", "content").agg(F.count_distinct("page").alias("n"))
+    merged = counted.groupBy("host", "node").agg(
+        F.sum("n").alias("n_pages"),
+        F.sum(F.col("n") * F.log("n")).alias("n_log_n"),
+        F.collect_list(F.when(F.col("n") >= min_pages, F.col("content"))).alias("common"),
+    )
     entropy = F.log("n_pages") - F.col("n_log_n") / F.col("n_pages")
-    importance = F.when(F.col("n_pages") > 1, entropy / F.log("n_pages")).otherwise(1.0)
-    return merged.select("host", "path", importance.alias("importance"), "n_pages")
+    low = merged.where((F.size("common") > 0) & (F.col("n_pages") > 1)).where(entropy / F.log("n_pages") < min_importance)
+    return low.groupBy("host").agg(F.flatten(F.collect_list("common")).alias("removed"))
 
 
 def extract_articles(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -139,22 +171,26 @@ def extract_articles(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, m
     rows are extracted alike; other columns are not read.
     """
     known = pages.select("page_id", "url", F.coalesce(host_and_path(F.col("url"))[0], F.lit("")).alias("host"), "html")
-    low = branch_importance(known).where((F.col("importance") < min_importance) & (F.col("n_pages") >= min_pages))
-    # Templates have few branches. The table is written first, so that Spark knows its size for the join.
-    low = saved(low.groupBy("host").agg(F.collect_list("path").alias("removed")), "low-branches")
-    small = F.broadcast if low.count() <= 100_000 else lambda table: table
+    # Templates have few contents. The table is written first, so that Spark knows its size for the join.
+    common = saved(template_contents(known, min_importance, min_pages), "template-contents")
+    small = F.broadcast if common.count() <= 100_000 else lambda table: table
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, removed in zip(batch["html"].to_pylist(), batch["removed"].to_pylist()):
-                gone = tuple(f"{path}/" for path in removed or ())
-                texts.append(" ".join(text for path, text in page_blocks(html) if not gone or not f"{path}/".startswith(gone)))
+            texts, by_host = [], {}
+            for i, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
+                if host not in by_host:
+                    by_host[host] = frozenset(batch["removed"][i].as_py() or ())
+                blocks, removed = page_blocks(html), by_host[host]
+                if removed:
+                    gone = {node for node, content in node_contents(blocks).items() if content in removed}
+                    blocks = [(path, text) for path, text in blocks if gone.isdisjoint(nodes_around(path))]
+                texts.append(" ".join(text for _, text in blocks))
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.record_batch(columns, ["page_id", "url", "text", "n_chars"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return known.join(small(low), "host", "left").mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")
+    return known.join(small(common), "host", "left").mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
