@@ -1,6 +1,6 @@
 """Url rules and article extraction on small made-up pages."""
 
-from tidepool.llm.site_tree import extract_articles
+from tidepool.llm.site_tree import extract_articles, page_blocks
 from tidepool.llm.url_filter import judge_urls
 
 
@@ -48,3 +48,12 @@ def test_constant_lines_and_copies_leave_articles(spark):
     assert [got[i] for i in range(12)] == [f"Story {i}" for i in range(12)]
     assert got[20].endswith("Copied story") and got[80].endswith("Other story")
     assert (got[100], got[171]) == ("Copied story", "Story 171")
+
+
+def test_names_skip_boxes_but_not_layouts():
+    shown = lambda html: " ".join(text for _, text in page_blocks(html))
+    for name in ("content has-sidebar", "no-comments", "with-banner", "widget"):
+        assert shown(f"<div class='{name}'><article>Story</article><div class='share'>Send</div></div>") == "Story", name
+    assert shown("<div id='sidebar'><main><p>Story</main></div><div class='widget-2'>Ad</div>") == "Story"
+    assert shown("<article>Story</article><div id='comments'><article>Me too</article></div>") == "Story"
+    assert shown("<div class='has-sidebar'>Story<div class='left sidebar'>Links</div></div>") == "Story"

@@ -29,11 +29,15 @@ SKIPPED_TAGS = frozenset(
     "aside button canvas datalist dialog footer form head iframe input math menu nav noscript object option script "
     "select style svg template textarea title".split()
 )
-#: The same by a word of their class, id or role.
+#: The same by a whole class, id or role, apart from a number at its end. Parts of names do not count: ``has-sidebar`` is a
+#: layout around the article.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply respond share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot breadcrumb-nav comment-form comment-list comments-area comments-section cookie-banner "
+    "cookie-consent cookie-notice footer-nav main-menu main-nav nav-menu newsletter-signup related-articles related-posts "
+    "share-buttons sidebar-widget site-footer site-navigation social-links social-share widget-area".split()
 )
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -48,18 +52,23 @@ MIN_IMPORTANCE, MIN_PAGES = 0.2, 10
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text) of the blocks of a page, without the elements skipped by name."""
+    """Collects (path, text) of the blocks of a page, without elements skipped by tag or name.
 
-    def __init__(self) -> None:
+    Elements are numbered in order; those in ``holders`` are not skipped by name.
+    """
+
+    def __init__(self, holders: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, skipped
+        self.holders, self.n_elements = holders, 0
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, skipped by tag, elements around it skipped by name
+        self.around: dict[str, list[tuple[int, ...]]] = {"main": [], "article": []}  # the last of these for each such element
         self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = next((p for t, p, _ in reversed(self.open) if t not in INLINE_TAGS), "")
+            path = next((p for t, p, *_ in reversed(self.open) if t not in INLINE_TAGS), "")
             self.blocks.append((path, text))
         self.text = []
 
@@ -73,18 +82,23 @@ class Blocks(HTMLParser):
         elif tag in ENCLOSING:
             self.close_element(["p"], ENCLOSING)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        above = self.open[-1] if self.open else ("", "", False)
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
+        above = self.open[-1] if self.open else ("", "", False, ())
+        in_article = any(t in ("article", "main") for t, *_ in self.open)
         skipped = above[2] or tag in SKIPPED_TAGS or (tag == "header" and not in_article)
-        skipped = skipped or (tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES & set(re.split(r"[^a-z]+", names))))
+        named, self.n_elements = above[3], self.n_elements + 1
+        if tag in self.around and not skipped:
+            self.around[tag].append(named)
+        elif tag not in ("html", "body") and self.n_elements not in self.holders:
+            if any(name.rstrip("-_0123456789") in SKIPPED_NAMES for name in names.split()):
+                named = (*named, self.n_elements)
         style = ".".join([tag, *re.sub(r"\d+", "0", names).split()])
-        self.open.append((tag, above[1] if tag in INLINE_TAGS else f"{above[1]}/{style}", skipped))
+        self.open.append((tag, above[1] if tag in INLINE_TAGS else f"{above[1]}/{style}", skipped, named))
 
     def close_element(self, tags: list[str], within: frozenset[str]) -> None:
         """Close the innermost open element among ``tags``, unless one of ``within`` lies between."""
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] in tags:
-                if any(tag not in INLINE_TAGS for tag, _, _ in self.open[i:]):
+                if any(tag not in INLINE_TAGS for tag, *_ in self.open[i:]):
                     self.end_block()
                 del self.open[i:]
                 return
@@ -97,17 +111,28 @@ class Blocks(HTMLParser):
         self.close_element([tag], frozenset() if tag not in INLINE_TAGS else ENCLOSING)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and (self.open[-1][2] or self.open[-1][3])):
             self.text.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """The blocks of a page in order, as (path, text)."""
-    parser = Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    """The blocks of a page in order, as (path, text).
+
+    Elements around the page's main element are not skipped by name, nor are those around its
+    first article when every article stands in such elements.
+    """
+
+    def read(holders: frozenset[int]) -> Blocks:
+        parser = Blocks(holders)
+        parser.feed(html or "")
+        parser.close()
+        parser.end_block()
+        return parser
+
+    parser = read(frozenset())
+    articles = parser.around["article"]
+    holders = frozenset().union(*parser.around["main"], *(articles[:1] if all(articles) else ()))
+    return read(holders).blocks if holders else parser.blocks
 
 
 def digest(text: str) -> int:
