@@ -46,6 +46,24 @@ def window_hashes(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(expand, "hash long, doc_id long, first int")
 
 
+def words_gone(texts: pa.Array, runs: list[list[dict]], window: int) -> Iterator[np.ndarray]:
+    """Which words of each text lie in a window that equals one in its ``runs``.
+
+    Of equal runs in one document only the first was compared with other documents, so its
+    windows are looked up in the whole text.
+    """
+    for a, b, data, offsets in chunks(texts):
+        hashes, starts = word_hashes(data, offsets)
+        each = hashes.each(window)
+        for own, start, end in zip(runs[a:b], starts[:-1], starts[1:]):
+            here = each[start : max(start, end - window + 1)]
+            equal = np.isin(here, here[covered(own, 1, len(here))])
+            change = np.zeros(end - start + 1, np.int64)
+            change[: len(here)] += equal
+            change[window : window + len(here)] -= equal
+            yield np.cumsum(change)[:-1] > 0
+
+
 def keep_first_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Each row of ``docs`` without the words that an earlier document has in a window.
 
@@ -65,10 +83,11 @@ def keep_first_windows(docs: DataFrame, window: int = WINDOW, gram: int = GRAM)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, own in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
+            rows, judged = [], batch.filter(batch["runs"].is_valid())
+            found = words_gone(judged["text"], judged["runs"].to_pylist(), window)
+            for text, own in zip(batch["text"].to_pylist(), batch["runs"].is_valid().to_pylist()):
                 words = (text or "").encode().split()
-                gone = covered(own, window, len(words))
+                gone = next(found) if own else np.zeros(len(words), bool)
                 kept = b" ".join(w for w, g in zip(words, gone) if not g) if own else b" ".join(words)
                 rows.append((len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string()))] if rows else [[]] * 4
