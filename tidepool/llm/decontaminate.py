@@ -3,7 +3,9 @@
 A mask picks some of the words in a short window and ignores the rest, so a window still
 hashes alike when an ignored word was replaced. Hashes of the benchmark are joined with
 hashes of every position of every document. Each hit fixes how an item lies in a document;
-the item's words are then compared in place, and enough equal words confirm a leak.
+the item's words are then compared in place, and also a few words further on or back, where an
+inserted or missing word has moved them. A leak is confirmed by enough equal words of the whole
+item, or by a long enough stretch of it.
 """
 
 from __future__ import annotations
@@ -20,8 +22,12 @@ from tidepool.llm.tables import landed, saved, sized
 MASKS = ((0, 3, 6), (0, 2, 6))
 #: Words that a mask spans.
 SPAN = 8
-#: Share of an item's words that must stand at their place in the document.
+#: Share of equal words, in the whole item or in a stretch of it, that makes a leak.
 SIMILARITY = 0.75
+#: Equal words that a stretch must have: the usual length of overlap that counts as contamination.
+MIN_OVERLAP = 13
+#: Words that may be inserted or missing between parts of an item.
+MAX_SHIFT = 4
 #: Benchmark seeds (about 20 bytes each) that are broadcast; more of them are joined by a shuffle.
 MAX_BROADCAST_SEEDS = 2_000_000
 
@@ -49,6 +55,22 @@ def seed_rows(texts: DataFrame, key: str, masks: Sequence[tuple[int, ...]]) -> D
     return rows.select(key, F.floor(F.col("place") / len(masks)).cast("int").alias("at"), "seed")
 
 
+def equal_words(tokens: Column, item: Column, first: Column) -> Column:
+    """Places of the words of ``item`` that ``tokens`` has from ``first`` on.
+
+    Words that moved by up to ``MAX_SHIFT`` count when three neighbours moved alike.
+    """
+    same = lambda i, shift: F.get(tokens, first + i + shift) == F.get(item, i)
+
+    def moved(i: Column, shift: Column) -> Column:
+        before = same(i - 1, shift) & (same(i - 2, shift) | same(i + 1, shift))
+        return same(i, shift) & (before | (same(i + 1, shift) & same(i + 2, shift)))
+
+    shifts = F.array(*(F.lit(shift) for shift in range(-MAX_SHIFT, MAX_SHIFT + 1) if shift))
+    places = F.transform(item, lambda _, i: i)
+    return F.filter(places, lambda i: same(i, F.lit(0)) | F.exists(shifts, lambda shift: moved(i, shift)))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -56,10 +78,10 @@ def find_leaks(
     similarity: float = SIMILARITY,
 ) -> DataFrame:
     """One row for each document and benchmark item that it contains: ``doc_id``, ``item_id``,
-    the position ``first_word`` and number ``n_words`` of the item's words, and ``n_equal`` in place.
+    the position ``first_word`` and number ``n_words`` of the item's words, and ``n_equal`` found there.
 
-    Items are found when at least ``similarity`` of their words stand in place and one window of
-    a mask matches. Items of under eight words cannot be told from ordinary phrases and match
+    Items are found when one window of a mask matches and the document has at least ``similarity``
+    of their words around it, or of a stretch with ``MIN_OVERLAP`` equal words. Items of under eight words cannot be told from ordinary phrases and match
     nothing; nor do null and empty texts. Repeated rows give one result. Rows without an id are
     searched like others and share the null id. Other columns are not read.
     """
@@ -79,12 +101,16 @@ def find_leaks(
         .join(items.select("item_id", words(F.col("text")).alias("item_words")), "item_id")
     )
 
-    def equal_words(tokens: Column) -> Column:
-        return F.size(F.filter("item_words", lambda word, i: F.get(tokens, F.col("first_word") + i) == word))
+    def dense(equal: Column) -> Column:
+        stretch = lambda place, i: F.get(equal, i + (MIN_OVERLAP - 1)) - place + 1
+        return F.size(F.filter(equal, lambda place, i: stretch(place, i) * similarity <= MIN_OVERLAP)) > 0
 
+    equal = bound(words(F.col("text")), lambda tokens: equal_words(tokens, F.col("item_words"), F.col("first_word")))
+    counted = bound(equal, lambda places: F.struct(F.size(places).alias("n"), dense(places).alias("dense")))
     return (
-        placed.select("doc_id", "item_id", "first_word", F.size("item_words").alias("n_words"), bound(words(F.col("text")), equal_words).alias("n_equal"))
-        .where(F.col("n_equal") >= similarity * F.col("n_words"))
+        placed.select("doc_id", "item_id", "first_word", F.size("item_words").alias("n_words"), counted.alias("equal"))
+        .where((F.col("equal.n") >= similarity * F.col("n_words")) | F.col("equal.dense"))
+        .withColumn("n_equal", F.col("equal.n"))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("n_equal", -F.col("first_word"), "n_words")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.n_words", "best.n_equal")
