@@ -1,7 +1,7 @@
-"""Personal data, and the words around it that give it away.
+"""Personal data, and the words in the same texts that give it away.
 
-Addresses and numbers are found by pattern. A word beside them can reveal them too: if it
-occurs hardly anywhere but next to one address, whoever reads the word knows the address.
+Addresses and numbers are found by pattern. A word can reveal them too: if it occurs hardly
+anywhere but in texts with one address, whoever reads the word knows the address.
 How much it reveals is estimated from the corpus, as the pointwise mutual information of
 word and entity over the entity's own information: 0 for independent words, 1 for words
 that are seen with this entity only. Words above one threshold are generalised, and above a
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.spans import TAGGED_TYPE, listed, matches, parsed, replaced, tagged
-from tidepool.llm.tables import landed, saved
+from tidepool.llm.tables import landed, saved, sized
 
 # A match may start at the end of the last match or where no character of its first class stands before it.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -25,10 +25,10 @@ BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]{4,}+"
 
 KINDS = ("email", "ip", "card", "phone")
-#: Characters before and after an entity in which words count as its company.
-REACH = 60
-#: Contexts of one entity in which a word must be seen before it counts as evidence.
+#: Texts with one entity in which a word must be seen before it counts as evidence.
 MIN_TOGETHER = 2
+#: Entities, or words that disclose them, that are broadcast; more of them are joined by a shuffle.
+MAX_BROADCAST = 500_000
 GENERALISE_AT, REMOVE_AT = 0.6, 0.9
 
 
@@ -55,39 +55,28 @@ def entities(text: Column) -> dict[str, Column]:
     }
 
 
-def company(text: Column, found: Column, reach: int) -> Column:
-    """(entity, word, start, end) of every word within ``reach`` characters of an entity."""
-
-    def around(entity: Column) -> Column:
-        left = F.greatest(entity["start"] - reach, F.lit(0))
-        sides = F.array(
-            F.struct(left.alias("at"), F.substring(text, left + 1, entity["start"] - left).alias("text")),
-            F.struct(entity["end"].alias("at"), F.substring(text, entity["end"] + 1, F.lit(reach)).alias("text")),
-        )
-        shifted = lambda side: F.transform(
-            matches(side["text"], WORD),
-            lambda w: F.struct(
-                entity["text"].alias("entity"), F.lower(w["text"]).alias("word"),
-                (side["at"] + w["start"]).alias("start"), (side["at"] + w["end"]).alias("end"),
-            ),
-        )
-        return F.flatten(F.transform(sides, shifted))
-
-    return F.flatten(F.transform(found, around))
+def words_outside(text: Column, found: Column) -> Column:
+    """(word, start, end) of every word of ``text`` that is no part of an entity in ``found``."""
+    inside = lambda w: F.exists(found, lambda e: (w["start"] < e["end"]) & (e["start"] < w["end"]))
+    words = F.filter(matches(text, WORD), lambda w: ~inside(w))
+    return F.transform(words, lambda w: F.struct(F.lower(w["text"]).alias("word"), w["start"].alias("start"), w["end"].alias("end")))
 
 
 def disclosing_words(contexts: DataFrame, texts: DataFrame, min_together: int = MIN_TOGETHER) -> DataFrame:
     """(entity, word, ``disclosure``) for words seen with an entity at least ``min_together`` times.
 
-    ``contexts`` has an array ``company`` for each text. Counts run over all of ``texts``.
+    ``contexts`` has the arrays ``entities`` and ``words`` for each text. Counts run over all of ``texts``.
     """
-    seen = contexts.select(F.explode(F.array_distinct(F.transform("company", lambda c: F.struct(c["entity"], c["word"])))).alias("c"))
+    entity_texts = contexts.select(F.explode("entities").alias("entity"))
+    # An entity in fewer texts cannot be seen with any word often enough.
+    n_entity = entity_texts.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_together)
+    n_entity = saved(n_entity, "repeated-entities")
+    seen = contexts.select(F.explode("entities").alias("entity"), F.array_distinct("words.word").alias("words"))
+    seen = seen.join(sized(n_entity.select("entity"), MAX_BROADCAST), "entity").select("entity", F.explode("words").alias("word"))
     together = saved(
-        seen.groupBy("c.entity", "c.word").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_together),
+        seen.groupBy("entity", "word").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_together),
         "words-with-entities",
     )
-    entity_texts = contexts.select(F.explode(F.array_distinct(F.transform("company", lambda c: c["entity"]))).alias("entity"))
-    n_entity = entity_texts.groupBy("entity").agg(F.count("*").alias("n_entity"))
     word_texts = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"))).alias("word"))
     n_word = word_texts.groupBy("word").agg(F.count("*").alias("n_word"))
     n_texts = texts.agg(F.count("*").alias("n"))
@@ -97,33 +86,38 @@ def disclosing_words(contexts: DataFrame, texts: DataFrame, min_together: int =
     return counted.select("entity", "word", (shared / own).alias("disclosure"))
 
 
-def find_personal_data(docs: DataFrame, reach: int = REACH, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
+def find_personal_data(docs: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
     """``doc_id``, counts and spans of the personal data in each whole text of ``docs``.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count the patterns, and ``base_sha256`` is
     the digest of their spans. ``spans`` adds ``general`` and ``remove``: words to generalise or
-    to remove because they disclose an entity beside them. Null and empty texts have no spans.
+    to remove because they disclose an entity of the same text, wherever they stand in it. Null and empty texts have no spans.
     Every row is returned, repeated ones too; other columns are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", text.alias("text"), *(spans.alias(kind) for kind, spans in entities(text).items()))
     base = F.concat(*(tagged(F.col(kind), kind, rank) for rank, kind in enumerate(KINDS)))
     every = F.concat(*KINDS)
-    near = F.when(F.size(every) > 0, company(F.col("text"), every, reach))
+    holds = F.size(every) > 0
     # One short row for each text; the row numbers are fixed by writing them.
     rows = saved(
         found.select(
             F.monotonically_increasing_id().alias("row"), "doc_id",
             *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS),
-            base.alias("base"), near.alias("company"),
+            base.alias("base"),
+            F.when(holds, F.array_distinct(F.transform(every, lambda e: e["text"]))).alias("entities"),
+            F.when(holds, words_outside(F.col("text"), every)).alias("words"),
         ),
         "personal-data",
     )
-    words = disclosing_words(rows.where("company is not null"), docs.select("text")).where(F.col("disclosure") >= generalise_at)
+    words = disclosing_words(rows.where("entities is not null"), docs.select("text")).where(F.col("disclosure") >= generalise_at)
+    words = saved(words, "disclosing-words")
+    telling = sized(words.select("entity").distinct(), MAX_BROADCAST)
     removed = F.col("disclosure") >= remove_at
     extra = (
-        rows.select("row", F.explode("company").alias("c")).select("row", "c.*")
-        .join(words, ["entity", "word"])
+        rows.select("row", "words", F.explode("entities").alias("entity")).join(telling, "entity")
+        .select("row", "entity", F.inline("words"))
+        .join(sized(words, MAX_BROADCAST), ["entity", "word"])
         .groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
         .select(
             "row",
