@@ -47,7 +47,7 @@ def some_rows():
     return rows + rows[:5]
 
 
-@pytest.mark.parametrize("block_bytes", [divergence.BLOCK_BYTES, 2_000])
+@pytest.mark.parametrize("block_bytes", [divergence.BLOCK_BYTES, 3_000])
 def test_equals_the_plain_version(spark, block_bytes):
     rows = some_rows()
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, lang string, source string, n long, term string")

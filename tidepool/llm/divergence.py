@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +28,8 @@ from tidepool.llm.tables import landed, saved
 
 #: Letters and all bytes of non-ASCII characters are parts of terms; A-Z is lowered.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-#: Bytes that the postings of a block may take before they are written as a run, about.
-BLOCK_BYTES = 100_000_000
-#: What a posting takes beside its term.
-POSTING_BYTES = 250
+#: Bytes of text whose postings are built in memory at once, before they are written as a run. A longer text is alone.
+BLOCK_BYTES = 24_000_000
 #: Postings of a shard that are held as separate runs before they are merged.
 HELD_POSTINGS = 1_000_000
 SHARDS_PER_PARTITION = 4
@@ -41,20 +39,43 @@ SCALE = 1_000_000_000
 
 Posting = tuple[bytes, str, int, int]  # term, source, occurrences, documents
 RUN_FIELDS = ("terms", "sources", "counts", "docs")
-RUN_TYPES = (pa.list_(pa.binary()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()))
 
 
-def sorted_runs(postings: dict[tuple[str, str], tuple[Counter, Counter]], shards: int) -> Iterator[pa.RecordBatch]:
-    """The postings of a block, as one row for each language and shard, sorted by term and source."""
-    by_shard: dict[tuple[str, int], list[Posting]] = defaultdict(list)
-    for (lang, source), (counts, docs) in postings.items():
-        for term, count in counts.items():
-            by_shard[lang, zlib.crc32(term) % shards].append((term, source, count, docs[term]))
-    for (lang, shard), run in by_shard.items():
-        run.sort()
-        columns = [pa.array([lang]), pa.array([shard], pa.int32())]
-        columns += [pa.array([values], kind) for values, kind in zip(zip(*run), RUN_TYPES)]
-        yield pa.record_batch(columns, ["lang", "shard", *RUN_FIELDS])
+def sorted_run(texts: list[tuple[str, str, bytes]], shards: int) -> pa.RecordBatch:
+    """The postings of a block of (lang, source, text), as one row for each language and shard, sorted by term and source."""
+    groups = sorted({text[:2] for text in texts})
+    langs = sorted({lang for lang, _ in groups})
+    number = {group: i for i, group in enumerate(groups)}
+    words = pc.ascii_split_whitespace(pa.array([text.translate(TERM_BYTES) for *_, text in texts]).cast(pa.string()))
+    terms, doc = words.flatten(), pc.list_parent_indices(words)
+    filled = pc.greater(pc.binary_length(terms), 0)
+    terms, doc = terms.filter(filled).dictionary_encode(), doc.filter(filled).to_numpy()
+    order = pc.sort_indices(terms.dictionary)
+    different = terms.dictionary.take(order).cast(pa.binary())
+    size = max(1, len(different))
+    rank = np.empty(size, np.int64)
+    rank[order.to_numpy()] = np.arange(len(different))
+    # Occurrences in each document, then those and the documents of each group.
+    keys, counts = np.unique(doc * size + rank[terms.indices.to_numpy()], return_counts=True)
+    doc, term = np.divmod(keys, size)
+    keys = np.array([number[text[:2]] for text in texts])[doc] * size + term
+    order = np.argsort(keys, kind="stable")
+    keys, starts = np.unique(keys[order], return_index=True)
+    counts = np.add.reduceat(counts[order], starts) if len(starts) else counts
+    n_docs = np.diff(np.append(starts, len(order)))
+    group, term = np.divmod(keys, size)
+    lang = np.array([langs.index(lang) for lang, _ in groups])[group]
+    shard = np.array([zlib.crc32(t) % shards for t in different.to_pylist()], np.int64)[term]
+    order = np.lexsort((group, term, shard, lang))
+    lang, shard = lang[order], shard[order]
+    starts = np.flatnonzero(np.diff(lang * shards + shard, prepend=-1))
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    columns = [different.take(pa.array(term[order])), pa.array([s for _, s in groups]).take(pa.array(group[order]))]
+    columns += [pa.array(counts[order], pa.int64()), pa.array(n_docs[order], pa.int64())]
+    return pa.record_batch(
+        [pa.array(langs).take(pa.array(lang[starts])), pa.array(shard[starts], pa.int32()), *(pa.ListArray.from_arrays(offsets, c) for c in columns)],
+        ["lang", "shard", *RUN_FIELDS],
+    )
 
 
 def merged(runs: list[list[Posting]]) -> list[Posting]:
@@ -75,23 +96,16 @@ def index_blocks(docs: DataFrame, shards: int, block_bytes: int) -> DataFrame:
     """Term-sorted runs of postings, at least one for each task, language and shard."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings, size = defaultdict(lambda: (Counter(), Counter())), 0
+        block, size = [], 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                terms = (text.as_py() or b"").translate(TERM_BYTES).split()
-                if not terms:
-                    continue
-                counts, docs = postings[lang.as_py(), source.as_py()]
-                different = set(terms)
-                new = different.difference(counts)
-                size += POSTING_BYTES * len(new) + sum(map(len, new))
-                counts.update(terms)
-                docs.update(different)
-                if size > block_bytes:
-                    yield from sorted_runs(postings, shards)
-                    postings.clear()
-                    size = 0
-        yield from sorted_runs(postings, shards)
+            for row in zip(*(batch[c] for c in ("lang", "source", "text"))):
+                block.append(tuple(value.as_py() for value in row))
+                size += len(block[-1][2])
+                if size >= block_bytes:
+                    yield sorted_run(block, shards)
+                    block, size = [], 0
+        if block:
+            yield sorted_run(block, shards)
 
     return docs.select("lang", "source", F.col("text").cast("binary").alias("text")).mapInArrow(
         index, "lang string, shard int, terms array<binary>, sources array<string>, counts array<long>, docs array<long>"
@@ -105,12 +119,12 @@ def merge_runs(runs: DataFrame, min_docs: int, held_postings: int = HELD_POSTING
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(len(batch)) for row in batch.slice(start, 1).to_pylist())
-        for (lang, _), shard in groupby(rows, key=itemgetter("lang", "shard")):
+        rows = ((batch["lang"][i].as_py(), batch["shard"][i].as_py(), batch, i) for batch in batches for i in range(len(batch)))
+        for (lang, _), shard in groupby(rows, key=itemgetter(0, 1)):
             runs: list[list[Posting]] = []
             held, limit = 0, held_postings
-            for row in shard:
-                runs.append(list(zip(*(row[c] for c in RUN_FIELDS))))
+            for *_, batch, i in shard:
+                runs.append(list(zip(*(batch[c][i].values.to_pylist() for c in RUN_FIELDS))))
                 held += len(runs[-1])
                 if held > limit:  # what is left grows with the different terms, not with the number of runs
                     runs = [merged(runs)]
