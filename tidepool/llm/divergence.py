@@ -141,7 +141,9 @@ def merge_runs(runs: DataFrame, min_docs: int, held_postings: int = HELD_POSTING
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*kept), types)]
                 yield pa.record_batch([pa.array([lang] * len(kept)), *columns], ["lang", "term", "source", "n", "n_lang", "first"])
 
-    by_shard = runs.repartition("lang", "shard").sortWithinPartitions("lang", "shard")
+    # A stated number of partitions, since merging takes longer than the size of the runs suggests.
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_shard = runs.repartition(partitions, "lang", "shard").sortWithinPartitions("lang", "shard")
     merged_terms = by_shard.mapInArrow(merge, "lang string, term binary, source string, n long, n_lang long, first boolean")
     return merged_terms.withColumn("term", F.col("term").cast("string"))
 
