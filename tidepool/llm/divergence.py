@@ -35,7 +35,6 @@ HELD_POSTINGS = 1_000_000
 SHARDS_PER_PARTITION = 4
 #: Pairs of postings that are corrected at once.
 PAIRS_AT_ONCE = 2_000_000
-SCALE = 1_000_000_000
 
 Posting = tuple[bytes, str, int, int]  # term, source, occurrences, documents
 RUN_FIELDS = ("terms", "sources", "counts", "docs")
@@ -150,8 +149,12 @@ def merge_runs(runs: DataFrame, min_docs: int, held_postings: int = HELD_POSTING
 
 def share(count: Column, total: Column, n_terms: Column) -> Column:
     """1 + the smoothed share of a term in billionths; null for a language without terms."""
-    decimal = lambda c: c.cast("decimal(20,0)")
-    return F.call_function("div", decimal(count + 1) * SCALE, F.nullif(decimal(total + n_terms), decimal(F.lit(0)))) + 1
+    whole = F.nullif(total + n_terms, F.lit(0))
+    rest, done = count + 1, F.lit(0).cast("long")
+    for _ in range(3):  # three of the nine digits at a time, so that no product overflows
+        done = done * 1000 + F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return done + 1
 
 
 def distance(p: Column, q: Column) -> Column:
