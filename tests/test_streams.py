@@ -39,7 +39,7 @@ def land(src: str, table: str, dest: str, parts: int, first: int, last: int) ->
 
 
 def _compare(df, con, sql):
-    cols = df.columns
+    cols = [c for c in df.columns if c in {d[0] for d in con.execute(sql).description}]
     only_spark, only_duck = oracle.diff(oracle.rows_of_spark(df, cols), oracle.rows_of_duck(con, sql, cols))
     assert not only_spark and not only_duck, (only_spark, only_duck)
 
@@ -49,6 +49,7 @@ ALERTS = {
     "pay_log": (alerts.order_pay_timeout_job, alerts.ORDER_PAY_TIMEOUT_SQL),
     "money_log": (alerts.spend_burst_alert_job, alerts.SPEND_BURST_ALERT_SQL),
     "topic_records": (alerts.tick_window_job, topics.ON_TIME_TICK_WINDOWS_SQL),
+    "user_actions": (alerts.action_sliding_window_job, alerts.ACTION_SLIDING_WINDOW_SQL),
 }
 
 
@@ -70,6 +71,9 @@ KEYED = {
     "keyed_average_job": ("topic_records", streams.keyed_average_job, topics.KEYED_AVERAGE_SQL),
     "buffered_sink_job": ("topic_records", streams.buffered_sink_job, topics.BUFFERED_SINK_SQL),
     "rule_alert_job": ("user_actions", streams.rule_alert_job, actions.RULE_ALERTS_SQL),
+    "metric_moving_average_job": ("topic_records", streams.metric_moving_average_job, topics.METRIC_MOVING_AVERAGE_SQL),
+    "order_status_table_job": ("pay_log", streams.order_status_table_job, streams.ORDER_STATUS_TABLE_SQL),
+    "action_json_topic_job": ("user_actions", streams.action_json_topic_job, streams.ACTION_JSON_TOPIC_SQL),
     "stream_sql_job": ("students", streams.stream_sql_job, students.STREAM_SQL_JOB_SQL),
     "student_csv_table_job": ("students", streams.student_csv_table_job, students.STUDENT_PAIRS_SQL),
     "word_count_windowed_stream": ("topic_records", streams.word_count_windowed_stream, streams.WORD_COUNT_WINDOWED_SQL),
@@ -91,7 +95,7 @@ def test_stream_job_survives_restart(spark, scratch, name):
 
 STATEFUL = {
     **{fn.__name__: (table, fn, sql) for table, (fn, sql) in ALERTS.items()},
-    **{name: KEYED[name] for name in ("keyed_average_job", "buffered_sink_job", "rule_alert_job")},
+    **{name: KEYED[name] for name in ("keyed_average_job", "buffered_sink_job", "rule_alert_job", "metric_moving_average_job")},
 }
 
 
@@ -180,14 +184,79 @@ def test_changed_rules_hold_from_the_next_batch(spark, scratch):
     assert sorted((r.rule_id, r.first_seq, r.second_seq) for r in out.collect()) == [(1, 1, 2), (2, 5, 6)]
 
 
-def test_row_behind_those_taken_is_an_error(spark, scratch):
-    src = oracle.data_dir(SOURCE)
-    landed, run = os.path.join(scratch, "landed"), os.path.join(scratch, "run")
-    land(src, "login_log", landed, 3, 1, 2)
-    alerts.login_fail_alert_job(spark, landed, run_dir=run, hold_ms=0)
-    land(src, "login_log", landed, 3, 0, 1)
-    with pytest.raises(Exception, match="before rows already taken"):
-        alerts.login_fail_alert_job(spark, landed, run_dir=run, hold_ms=0)
+LOGIN = "log_id long, user_id long, state string, ts_ms long, arrived_at timestamp"
+
+
+def _logins(spark, path, rows):
+    """Made-up logins of user 1: id, state, event and arrival time in ms."""
+    df = spark.createDataFrame(rows, "log_id long, state string, ts_ms long, at long")
+    table = df.selectExpr("log_id", "1L AS user_id", "state", "ts_ms", "timestamp_millis(at) AS arrived_at").toArrow()
+    pq.write_table(table, path)
+
+
+def test_rows_behind_go_to_a_side_output(spark, scratch):
+    """A file that lands 1 ms out of order neither stops the job nor changes its other results."""
+    from tidepool.streaming.runner import read_output
+
+    first = [(1, "fail", 1000, 1000), (2, "fail", 2000, 2000), (3, "success", 9000, 9000)]
+    last = [(5, "fail", 20_000, 20_000), (6, "fail", 21_000, 21_000), (7, "success", 30_000, 30_000)]
+    results = {}
+    for case, behind in (("plain", []), ("behind", [(4, "fail", 8999, 8999)])):
+        landed, run = f"{scratch}/{case}", f"{scratch}/{case}-run"
+        os.makedirs(landed)
+        for i, rows in enumerate([first, behind, last, []]):
+            if rows:
+                _logins(spark, f"{landed}/login_log-{i}.parquet", rows)
+            out = alerts.login_fail_alert_job(spark, landed, run_dir=run, hold_ms=0)
+        results[case] = sorted(map(tuple, out.collect()))
+        side = read_output(spark, f"{run}/behind", f"{LOGIN}, behind_ms double, reason string").collect()
+        assert [(r.log_id, r.behind_ms, r.reason) for r in side] == [(4, 1.0, "arrived_behind") for _ in behind]
+    assert results["plain"] == results["behind"] == [(1, 1, 2, 1000, 2000), (1, 5, 6, 20_000, 21_000)]
+
+
+def test_streams_leave_tables_with_longer_names_alone(spark, scratch):
+    os.makedirs(f"{scratch}/landed")
+    for name, log_id in (("login_log", 1), ("login_log-2", 2), ("login_log_old", 3)):
+        _logins(spark, f"{scratch}/landed/{name}.parquet", [(log_id, "fail", 1, 1)])
+    out = streams.custom_row_sink(spark, f"{scratch}/landed", run_dir=f"{scratch}/run")
+    assert sorted(r.log_id for r in out.collect()) == [1, 2]
+
+
+def test_windows_judge_lateness_one_by_one(spark, scratch):
+    """Made-up actions: the second one misses the window from 0 to 5 s, joins those from 2 and 4 s; the last misses all."""
+    rows = [(1, "a", 8000), (2, "b", 4999), (3, None, 13_000), (4, "c", 5999)]
+    os.makedirs(f"{scratch}/landed")
+    df = spark.createDataFrame(rows, "seq long, action string, ts_ms long")
+    pq.write_table(df.selectExpr("seq", "1L AS user_id", "action", "ts_ms", "timestamp_millis(seq) AS arrived_at").toArrow(),
+                   f"{scratch}/landed/user_actions.parquet")
+    out = {r.window_start_ms: r.actions for r in alerts.action_sliding_window_job(spark, f"{scratch}/landed", run_dir=f"{scratch}/run").collect()}
+    assert out == {2000: ["b"], 4000: ["a", "b"], 6000: ["a"], 8000: ["a"], 10_000: [None], 12_000: [None]}
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/run/late").collect()] == [4]
+
+
+def test_order_table_after_each_batch(spark, scratch):
+    """Made-up events, with a copy and an old event that come in later files."""
+    landed, run = f"{scratch}/landed", f"{scratch}/run"
+    os.makedirs(landed)
+    batches = [[(1, 7, "create", 10), (2, 7, " Pay", 20)], [(2, 7, " Pay", 20), (3, 7, "cancel", 15)], [(4, 7, "refund", 20), (5, None, "pay", 99)]]
+    expected = [(7, " Pay", 20, 2, 10, 2), (7, " Pay", 20, 2, 10, 3), (7, "refund", 20, 4, 10, 4)]
+    for i, (rows, now) in enumerate(zip(batches, expected)):
+        df = spark.createDataFrame(rows, "log_id long, order_id long, state string, ts_ms long")
+        pq.write_table(df.selectExpr("*", "timestamp_millis(ts_ms) AS arrived_at").toArrow(), f"{landed}/pay_log-{i}.parquet")
+        assert [tuple(r) for r in streams.order_status_table_job(spark, landed, run_dir=run).collect()] == [now]
+
+
+def test_messages_that_are_no_actions_are_rejected(spark, scratch):
+    from tidepool.sinks.topics import write_topic
+
+    good = '{"message": "é \\"x\\" ", "user": 9007199254740993, "timestamp": 1, "more": [1]}'
+    messages = [("1", good), ("2", "{}"), ("3", None), ("4", "{"), ("5", "[1]"), ("6", '{"timestamp": "1"}'), ("7", '{"user": 1.5}'),
+                ("8", '{"message": 5}'), ("x", "{}"), ("9", '{"user": 92233720368547758070}'), ("10", '{"message": ""}')]
+    write_topic(spark.createDataFrame(messages, "key string, value string"), "actions", folder=f"{scratch}/topic")
+    rows = {r.seq: (r.user_id, r.action) for r in streams.read_action_topic(spark, f"{scratch}/topic", f"{scratch}/rejects").collect()}
+    assert rows == {1: (9007199254740993, 'é "x" '), 2: (None, None), 10: (None, "")}
+    reasons = {r.msg_key: r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    assert reasons == {"3": "null_value", "4": "not_json", "5": "not_object", "x": "bad_key"} | dict.fromkeys("6789", "bad_field")
 
 
 def test_topic_round_trip_keeps_nulls_and_quotes(spark):

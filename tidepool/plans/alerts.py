@@ -23,6 +23,7 @@ from tidepool.streaming.event_time import (
     EventTimeJob,
     consecutive_fail_pattern,
     pay_timeout_pattern,
+    sliding_window_pattern,
     spend_burst_pattern,
     tick_window_pattern,
 )
@@ -30,6 +31,8 @@ from tidepool.streaming.runner import RunningJob
 
 OUT_OF_ORDER_MS = 500
 TICK_DELAY_MS = 3_000
+ACTION_DELAY_MS = 3_000
+WINDOW_MS, WINDOW_SLIDE_MS = 5_000, 2_000
 LOG_ARRIVAL = ["arrived_at", "log_id"]
 
 
@@ -99,6 +102,31 @@ def tick_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = No
     return job.run(records.select("part_no", "msg_offset", "kts", "value"), trigger, end_of_input)
 
 
+def action_sliding_window_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,
+                              end_of_input: bool = True, max_files_per_trigger: int | None = None,
+                              hold_ms: int | None = None) -> DataFrame | RunningJob:
+    """Each user's actions in 5 s windows that slide every 2 s, closed by a 3 s watermark.
+
+    An action can be late for one of its windows and still join the next; those late for all go to the late output.
+    """
+    run = run_dir or new_run_dir(spark, "action_sliding_window_job")
+    actions = stream_table(spark, data_dir, "user_actions", max_files_per_trigger)
+    last_window_end = window_start_ms(F.col("ts_ms"), WINDOW_SLIDE_MS) + F.lit(WINDOW_MS - 1)
+    job = EventTimeJob(run, sliding_window_pattern(WINDOW_MS, WINDOW_SLIDE_MS), ["arrived_at", "seq"], "ts_ms", ACTION_DELAY_MS,
+                       late_value=last_window_end, keep=["seq", "user_id", "action", "ts_ms", "arrived_at"], hold_ms=hold_ms)
+    return job.run(actions.select("user_id", "seq", "action", "ts_ms", "arrived_at"), trigger, end_of_input)
+
+
+ACTION_SLIDING_WINDOW_SQL = """
+WITH w AS (SELECT *, max(ts_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm
+           FROM user_actions),
+e AS (SELECT *, unnest(range(ts_ms - ts_ms % 2000 - 4000, ts_ms + 1, 2000)) AS ws FROM w WHERE user_id IS NOT NULL)
+SELECT user_id, ws AS window_start_ms, ws + 5000 AS window_end_ms, count(*)::BIGINT AS n,
+       list(action ORDER BY arrived_at, seq) AS actions
+FROM e WHERE ts_ms < ws + 5000 AND (wm IS NULL OR ws + 4999 > wm) GROUP BY user_id, ws
+"""
+
+
 def _on_time_sql(table: str) -> str:
     return f"""
 WITH d AS (SELECT DISTINCT * FROM {table}),

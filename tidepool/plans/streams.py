@@ -13,17 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import decode_csv, encode_csv
-from tidepool.operators.messages import parse_metrics
+from tidepool.functions.parsing import decode_csv, encode_csv, strict_long
+from tidepool.operators.dedup import first_delivery
+from tidepool.operators.messages import parse_json_actions, parse_metrics
 from tidepool.operators.tables import as_changelog
 from tidepool.operators.windows import sessions
 from tidepool.session import new_run_dir
 from tidepool.sinks.lists import list_layout
 from tidepool.sinks.rows import hand_rows, json_line
-from tidepool.sinks.topics import csv_messages, read_topic_folder, write_topic
+from tidepool.sinks.topics import csv_messages, read_topic_folder, topic_batch_writer, write_topic
 from tidepool.sources.tables import read_table, stream_table, table_path
 from tidepool.sources.topics import topic_records_of
-from tidepool.streaming.arrival import groups_of_two_pattern, pair_mean_pattern, rule_pattern
+from tidepool.streaming.arrival import groups_of_two_pattern, moving_average_pattern, pair_mean_pattern, rule_pattern
 from tidepool.streaming.event_time import EventTimeJob
 from tidepool.streaming.runner import RunningJob, UpdateLog, read_output, run_job
 from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_word_totals
@@ -31,6 +32,7 @@ from tidepool.streaming.words import line_word_totals, topic_word_hourly, topic_
 STUDENT_FIELDS = [("name", "string"), ("age", "int")]
 # Continuous runs of the keyed-average job checkpoint on this trigger.
 KEYED_AVERAGE_TRIGGER = "2 seconds"
+ORDER_STATUS = "order_id bigint, status string, status_ts_ms bigint, status_log_id bigint, first_ts_ms bigint, events bigint"
 
 
 def _dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -229,6 +231,81 @@ def buffered_sink_job(spark: SparkSession, data_dir: str, run_dir: str | None =
     return job.run(_metric_records(spark, data_dir), trigger)
 
 
+def metric_moving_average_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              trigger: str | None = None, hold_ms: int | None = None) -> DataFrame | RunningJob:
+    """For every valid metric message, the average of its key's last three values.
+
+    Pass ``trigger="2 seconds"`` to run until the caller stops it; ``read`` of the ``RunningJob`` then gives the
+    rows so far. Messages that fail to parse go to ``<run>/quarantine``.
+    """
+    run = _dir(spark, "metric_moving_average_job", run_dir)
+    job = EventTimeJob(run, moving_average_pattern(3), ["kts", "part_no", "msg_offset"], None, None,
+                       prepare=_quarantine_rejects(run), hold_ms=hold_ms)
+    return job.run(_metric_records(spark, data_dir), trigger)
+
+
+# ---------------------------------------------------------------- orders
+
+def order_status_table_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           trigger: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame | RunningJob:
+    """One row per order with its latest status, updated after each micro-batch.
+
+    The latest event is the one with the greatest event time (then ``log_id``), so a late one raises ``events`` but
+    never replaces a newer status. Redelivered events are known by their id across batches and restarts.
+    """
+    run = _dir(spark, "order_status_table_job", run_dir)
+    events = stream_table(spark, data_dir, "pay_log", max_files_per_trigger).select("log_id", "order_id", "state", "ts_ms")
+    counted = first_delivery(events.where("order_id IS NOT NULL AND state IS NOT NULL"))
+    log = UpdateLog(f"{run}/orders", ORDER_STATUS, ["order_id"])
+    orders = counted.groupBy("order_id").agg(
+        F.max(F.struct("ts_ms", "log_id", "state")).alias("last"), F.min("ts_ms").alias("first_ts_ms"), F.count("*").alias("events")
+    )
+    rows = orders.select(
+        "order_id", F.col("last.state").alias("status"), F.col("last.ts_ms").alias("status_ts_ms"),
+        F.col("last.log_id").alias("status_log_id"), "first_ts_ms", "events",
+    )
+    return run_job(rows.writeStream.outputMode("update").foreachBatch(log.write), f"{run}/checkpoint", trigger,
+                   lambda: log.read(spark))
+
+
+ORDER_STATUS_TABLE_SQL = """
+SELECT order_id, arg_max(state, (ts_ms, log_id)) AS status, max(ts_ms) AS status_ts_ms,
+       max((ts_ms, log_id))[2] AS status_log_id, min(ts_ms) AS first_ts_ms, count(*)::BIGINT AS events
+FROM (SELECT DISTINCT * FROM pay_log) WHERE order_id IS NOT NULL AND state IS NOT NULL GROUP BY order_id
+"""
+
+
+# ---------------------------------------------------------------- actions
+
+def action_json_topic_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                          trigger: str | None = None) -> DataFrame | RunningJob:
+    """User actions published to a topic as JSON, and the topic read back from its earliest offset as typed rows.
+
+    Messages that are no such object are written to ``<run>/rejects`` with a reason.
+    """
+    run = _dir(spark, "action_json_topic_job", run_dir)
+    actions = stream_table(spark, data_dir, "user_actions")
+    fields = actions.select(F.col("ts_ms").alias("timestamp"), F.col("user_id").alias("user"), F.col("action").alias("message"), "seq")
+    messages = fields.select(
+        F.col("seq").cast("string").alias("key"),
+        F.to_json(F.struct("timestamp", "user", "message"), {"ignoreNullFields": "false"}).alias("value"),
+    )
+    return run_job(messages.writeStream.foreachBatch(topic_batch_writer("actions", f"{run}/topic")), f"{run}/checkpoint", trigger,
+                   lambda: read_action_topic(spark, f"{run}/topic", f"{run}/rejects"))
+
+
+def read_action_topic(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
+    """The action topic from its earliest offset; what does not fit the schema is written to ``rejects``."""
+    parsed = parse_json_actions(read_topic_folder(spark, folder, "actions")).withColumn("seq", strict_long(F.col("msg_key")))
+    reason = F.coalesce("reason", F.when(F.col("seq").isNull(), "bad_key"))
+    parsed = parsed.withColumn("reason", reason)
+    parsed.where(F.col("reason").isNotNull()).select("part_no", "msg_offset", "msg_key", "value", "reason").write.mode("overwrite").parquet(rejects)
+    return parsed.where(F.col("reason").isNull()).select("seq", "rowtime", "user_id", "action", "value")
+
+
+ACTION_JSON_TOPIC_SQL = "SELECT seq, epoch_ms(ts_ms) AS rowtime, user_id, action FROM user_actions"
+
+
 # ---------------------------------------------------------------- rules
 
 def rule_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,

@@ -1,4 +1,4 @@
-"""Writing rows to a message topic as CSV values.
+"""Writing messages to a topic, such as rows as CSV values.
 
 Columns bind to CSV fields by position.  With a Kafka bootstrap address the
 messages go to the cluster (needs the spark-sql-kafka package); otherwise they
@@ -9,10 +9,11 @@ are appended to a folder holding the topic in the record shape of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import encode_csv
+from tidepool.streaming.runner import read_output
 
 
 def csv_messages(df: DataFrame) -> DataFrame:
@@ -22,25 +23,47 @@ def csv_messages(df: DataFrame) -> DataFrame:
 
 def write_topic(messages: DataFrame, topic: str, bootstrap: str | None = None, folder: str | None = None) -> None:
     """Append ``messages`` (a ``value`` column, optional ``key``) to ``topic``."""
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
     if bootstrap:
-        messages.selectExpr("CAST(value AS STRING) AS value").write.format("kafka").option(
+        messages.select(key.cast("string").alias("key"), F.col("value").cast("string")).write.format("kafka").option(
             "kafka.bootstrap.servers", bootstrap
         ).option("topic", topic).save()
         return
     if not folder:
         raise ValueError("give a Kafka bootstrap address or a topic folder")
-    records = messages.select(
+    _records(messages, topic, key, 0).write.mode("append").parquet(folder)
+
+
+def _records(messages: DataFrame, topic: str, key: Column, first_offset: int) -> DataFrame:
+    return messages.select(
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("part_no"),
-        F.monotonically_increasing_id().alias("msg_offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("msg_offset"),
         F.current_timestamp().alias("kts"),
-        F.lit(None).cast("string").alias("msg_key"),
+        key.cast("string").alias("msg_key"),
         F.col("value").cast("string"),
     )
-    records.write.mode("append").parquet(folder)
+
+
+# Offsets of a micro-batch begin here times its number; they rise with gaps.
+BATCH_OFFSETS = 1 << 50
+
+
+def topic_batch_writer(topic: str, folder: str):
+    """``foreachBatch`` function that appends each micro-batch of ``key, value`` messages to a topic folder.
+
+    A retried batch replaces its messages, so each stands in the topic once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = _records(batch, topic, F.col("key"), BATCH_OFFSETS * batch_id)
+        records.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    return write
 
 
 def read_topic_folder(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Records of ``topic`` from a topic folder, from the earliest offset."""
     schema = "topic string, part_no int, msg_offset bigint, kts timestamp, msg_key string, value string"
-    return spark.read.schema(schema).parquet(folder).where(F.col("topic") == topic)
+    records = read_output(spark, folder, schema)
+    return records.where(F.col("topic") == topic).select(*[c.split()[0] for c in schema.split(", ")])

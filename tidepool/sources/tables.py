@@ -33,11 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a stream of files landing in ``data_dir``.
 
-    Every match of ``<name>*.parquet`` is read, a single file as well as a folder
-    of part files. New ones are picked up as they arrive; progress is tracked by
-    the query's checkpoint.
+    ``<name>.parquet`` and ``<name>-<anything>.parquet`` are read, single files as well as
+    folders of part files, and no table whose name only begins alike. New ones are picked up
+    as they arrive; progress is tracked by the query's checkpoint.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet")

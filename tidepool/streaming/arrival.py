@@ -101,6 +101,27 @@ def pair_mean_pattern() -> Pattern:
     return Pattern(METRICS_INPUT, METRICS_STATE, output, step)
 
 
+def moving_average_pattern(size: int = 3) -> Pattern:
+    """On every message, the mean of its key's last ``size`` values; the state has the last ``size - 1`` rows of each key."""
+    order = ["kts", "part_no", "msg_offset"]
+    output = "part_no int, msg_offset bigint, metric_key bigint, metric_value bigint, n int, average double"
+    before = [f"_before{k}" for k in range(1, size)]
+
+    def step(st, batch, wm, final):
+        pool = st.withColumn("is_ctx", F.lit(True)).unionByName(batch.select(*METRICS_INPUT_COLS, F.lit(False).alias("is_ctx")))
+        lags = {name: ("metric_value", k) for k, name in enumerate(before, 1)}
+        scanned = ordered_scan(pool, ["metric_key"], order, lags=lags, remaining="_left").persist()
+        window = F.array_compact(F.array("metric_value", *before))
+        total = F.aggregate(window, F.lit(0).cast("decimal(38,0)"), lambda t, v: (t + v).cast("decimal(38,0)"))
+        means = scanned.where(~F.col("is_ctx")).select(
+            "part_no", "msg_offset", "metric_key", "metric_value", F.size(window).alias("n"),
+            (total.cast("double") / F.size(window)).alias("average"),
+        )
+        return means, scanned.where(F.col("_left") < size - 1).select(*METRICS_INPUT_COLS), [scanned]
+
+    return Pattern(METRICS_INPUT, METRICS_INPUT, output, step)
+
+
 def groups_of_two_pattern() -> Pattern:
     """A partition's records released in complete groups of two, by offset."""
     order = ["msg_offset"]

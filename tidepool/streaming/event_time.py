@@ -11,7 +11,7 @@ operations:
 1. Files need not land in arrival order, so a batch's rows are only held at
    first.  They are taken further once no earlier arrival can come: at the end
    of the input, or, with ``hold_ms``, when arrivals are that much further on.
-   A row that arrives behind those already taken is an error.
+   A row that arrives behind those already taken goes to a side output and changes nothing else.
 2. The rows taken are put in arrival order with the ordered scan, and each
    row's watermark is the running maximum of earlier event times (carried over
    from those taken before) minus the allowance.  Late rows go to the late
@@ -37,9 +37,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.timefn import window_start_ms
+from tidepool.functions.timefn import sliding_starts_ms, window_start_ms
 from tidepool.operators.patterns import consecutive_pairs, followed_by, repeated_within_starts
 from tidepool.operators.sequence import ordered_scan
+from tidepool.operators.windows import ordered_values
 from tidepool.streaming.runner import RunningJob, read_output, start
 
 
@@ -176,6 +177,30 @@ def tick_window_pattern(size_ms: int = 4_000) -> Pattern:
     return Pattern("probe string, event_ms bigint", state, output, step)
 
 
+def sliding_window_pattern(size_ms: int = 5_000, slide_ms: int = 2_000) -> Pattern:
+    """A user's actions per sliding window, appended once the watermark closes the window.
+
+    Lateness is judged for each window: a row joins those that were open when it arrived.
+    """
+    state = "user_id bigint, window_start_ms bigint, arrived_at timestamp, seq bigint, action string"
+    output = "user_id bigint, window_start_ms bigint, window_end_ms bigint, n bigint, actions array<string>"
+    last_ms = F.col("window_start_ms") + F.lit(size_ms - 1)
+
+    def step(st, on_time, wm, final):
+        starts = sliding_starts_ms(F.col("ts_ms"), size_ms, slide_ms)
+        fresh = on_time.where(F.col("user_id").isNotNull()).select("*", F.explode(starts).alias("window_start_ms"))
+        fresh = fresh.where(F.coalesce(last_ms > F.col("watermark_ms"), F.lit(True)))
+        pool = st.unionByName(fresh.select(*st.columns))
+        closed = F.lit(True) if final else F.lit(False) if wm is None else last_ms <= F.lit(wm)
+        windows = pool.where(closed).groupBy("user_id", "window_start_ms").agg(
+            F.count("*").alias("n"), ordered_values(["arrived_at", "seq"], "action").alias("actions")
+        )
+        emitted = windows.select("user_id", "window_start_ms", (last_ms + 1).alias("window_end_ms"), "n", "actions")
+        return emitted, pool.where(~closed)
+
+    return Pattern("user_id bigint, seq bigint, action string, ts_ms bigint, arrived_at timestamp", state, output, step)
+
+
 # ---------------------------------------------------------------- driver
 
 class Progress(NamedTuple):
@@ -275,9 +300,10 @@ class EventTimeJob:
         at = F.unix_micros(self.arrival[0])
         oldest, newest = self._held(spark, batch_id, batch_id).agg(F.min(at), F.max(at)).first()
         if oldest is not None and before.cut is not None and oldest < before.cut:
-            raise ValueError(
-                f"batch {batch_id} has a row that arrived {(before.cut - oldest) / 1000} ms before rows already taken; "
-                "allow for it with hold_ms"
+            behind = self._held(spark, batch_id, batch_id).where(at < before.cut).drop("batch_id")
+            missed = (F.lit(before.cut) - at) / 1000
+            behind.withColumns({"behind_ms": missed, "reason": F.lit("arrived_behind")}).write.mode("overwrite").parquet(
+                f"{self.root}/behind/batch_id={batch_id}"
             )
         after = before._replace(newest=max((v for v in (before.newest, newest) if v is not None), default=None))
         if self.hold_ms is not None and after.newest is not None:
@@ -374,6 +400,13 @@ class EventTimeJob:
             out = final.select(*cols) if version < 0 else out.unionByName(final.select(*cols))
         return out
 
+    def rows_behind(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows that landed too far out of order to take part, with how far (``behind_ms``) and a ``reason``.
+
+        ``hold_ms`` allows for such files.
+        """
+        return read_output(spark, f"{self.root}/behind", f"{schema}, behind_ms double, reason string")
+
     def late_rows(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows that came too late, each with the watermark that it missed."""
         late = read_output(spark, f"{self.root}/late", f"{schema}, watermark_ms bigint, batch_id bigint, ended int")
