@@ -19,11 +19,13 @@ from tidepool.operators.patterns import (
     repeated_within_matches,
     repeated_within_starts,
 )
+from tidepool.operators.sequence import ordered_scan
 from tidepool.operators.windows import sessions
 from tidepool.sources.tables import read_table
 
 FAIL_GAP_MS = 5_000
 PAY_WITHIN_MS = 600_000
+PAYS_AFTER_MS = 600_000
 BURST_WITHIN_MS = 86_400_000
 BURST_MIN_SPENDS = 5
 LOGIN_BURST_GAP_MS = 10_000
@@ -99,8 +101,85 @@ FROM s GROUP BY user_id, b
 """
 
 
+def login_alert_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failed-login alert with the user's next login result, last shop action and payments soon after, for triage.
+
+    Alerts and actions form one sequence per user: a probe at the alert reads the last action so far, and the
+    payments up to 10 minutes later are a running count at a second probe less that at the first. No range is joined.
+    """
+    logins = _events(spark, data_dir, "login_log", "user_id", LOGIN_COLS)
+    followed = ordered_scan(logins.withColumn("_this", F.struct("state")), ["user_id"], ["ts_ms", "log_id"], following={"next": "_this"})
+    is_fail = F.col("state") == F.lit("fail")
+    pairs = consecutive_pairs(followed, ["user_id"], ["ts_ms", "log_id"], is_fail, is_fail, "ts_ms", FAIL_GAP_MS, carry=["next"])
+    alerts = pairs.select(
+        "user_id", "first_log_id", F.col("second_ts_ms").alias("alert_ts_ms"), F.col("second_next.state").alias("next_login_state")
+    )
+    actions = read_table(spark, data_dir, "user_actions").where(F.col("user_id").isNotNull()).select(
+        "user_id", "ts_ms", F.lit(0).alias("probe"), F.col("seq").alias("id"), F.struct("ts_ms", "seq", "action").alias("act"),
+        F.when(F.col("action") == "pay", 1).alias("pay"),
+    )
+    at = lambda ms, probe: F.struct((F.col("alert_ts_ms") + ms).alias("ts_ms"), F.lit(probe).alias("probe"))
+    probes = alerts.select("*", F.inline(F.array(at(0, 1), at(PAYS_AFTER_MS - 1, 2)))).withColumn("id", F.col("first_log_id"))
+    merged = actions.unionByName(probes, allowMissingColumns=True)
+    read = ordered_scan(merged, ["user_id"], ["ts_ms", "probe", "id"], running={"last": ("max", "act"), "pays": ("count", "pay")})
+    first = F.col("probe") == 1
+    return read.where(F.col("probe") > 0).groupBy("user_id", "first_log_id", "alert_ts_ms", "next_login_state").agg(
+        F.max(F.when(first, F.col("last.seq"))).alias("last_seq"),
+        F.max(F.when(first, F.col("last.action"))).alias("last_action"),
+        F.sum(F.when(first, -F.col("pays")).otherwise(F.col("pays"))).alias("pays_after"),
+    )
+
+
+LOGIN_ALERT_CONTEXT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM login_log WHERE user_id IS NOT NULL),
+o AS (SELECT user_id, ts_ms, state, lag(log_id) OVER w AS pl, lag(ts_ms) OVER w AS pt, lag(state) OVER w AS ps, lead(state) OVER w AS ns
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, log_id)),
+a AS (SELECT user_id, pl AS first_log_id, ts_ms AS alert_ts_ms, ns AS next_login_state
+      FROM o WHERE ps = 'fail' AND state = 'fail' AND ts_ms - pt < 5000)
+SELECT a.user_id, first_log_id, alert_ts_ms, any_value(next_login_state) AS next_login_state,
+       max(CASE WHEN u.ts_ms <= alert_ts_ms THEN (u.ts_ms, seq) END)[2] AS last_seq,
+       arg_max(struct_pack(v := action), CASE WHEN u.ts_ms <= alert_ts_ms THEN (u.ts_ms, seq) END).v AS last_action,
+       count(*) FILTER (WHERE action = 'pay' AND u.ts_ms > alert_ts_ms AND u.ts_ms - alert_ts_ms < 600000)::BIGINT AS pays_after
+FROM a LEFT JOIN user_actions u ON u.user_id = a.user_id GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------- orders
 
+def payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments to check or refund: paid without an order, paid again, or paid after the order was cancelled.
+
+    At one moment, a creation comes before a payment and a cancellation after it.
+    """
+    rank = F.when(F.col("state") == "create", 0).when(F.col("state") == "pay", 1).when(F.col("state") == "cancel", 2)
+    events = _events(spark, data_dir, "pay_log", "order_id", PAY_COLS).withColumn("rank", rank).where(F.col("rank").isNotNull())
+    times = {name: F.when(F.col("state") == name, F.col("ts_ms")) for name in ("create", "pay", "cancel")}
+    seen = ordered_scan(
+        events.withColumns(times), ["order_id"], ["ts_ms", "rank", "log_id"],
+        prior={"created": ("max", "create"), "cancelled": ("max", "cancel"), "pays": ("count", "pay")},
+    )
+    audited = seen.where(F.col("state") == "pay").select(
+        "order_id", F.col("log_id").alias("pay_log_id"), F.col("ts_ms").alias("pay_ts_ms"),
+        F.col("created").isNull().alias("not_created"),
+        (F.coalesce("pays", F.lit(0)) > 0).alias("repeated"),
+        (F.col("cancelled").isNotNull() & F.coalesce(F.col("created") <= F.col("cancelled"), F.lit(True))).alias("after_cancel"),
+    )
+    return audited.where("not_created OR repeated OR after_cancel")
+
+
+PAYMENT_AUDIT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM pay_log WHERE order_id IS NOT NULL),
+p AS (SELECT order_id, log_id AS pay_log_id, ts_ms AS pay_ts_ms,
+        NOT EXISTS (FROM e c WHERE c.order_id = p.order_id AND c.state = 'create' AND c.ts_ms <= p.ts_ms) AS not_created,
+        EXISTS (FROM e c WHERE c.order_id = p.order_id AND c.state = 'pay' AND (c.ts_ms, c.log_id) < (p.ts_ms, p.log_id)) AS repeated,
+        (SELECT max(ts_ms) FROM e c WHERE c.order_id = p.order_id AND c.state = 'cancel' AND c.ts_ms < p.ts_ms) AS cancelled
+      FROM e p WHERE state = 'pay'),
+r AS (SELECT * EXCLUDE (cancelled), cancelled IS NOT NULL AND NOT EXISTS (
+        FROM e c WHERE c.order_id = p.order_id AND c.state = 'create' AND c.ts_ms > cancelled AND c.ts_ms <= pay_ts_ms) AS after_cancel FROM p)
+FROM r WHERE not_created OR repeated OR after_cancel
+"""
+
+
 def classify_creates(pays: DataFrame) -> DataFrame:
     """Every order creation with the first later payment of its order.
 

@@ -295,11 +295,13 @@ def action_json_topic_job(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 
 def read_action_topic(spark: SparkSession, folder: str, rejects: str) -> DataFrame:
-    """The action topic from its earliest offset; what does not fit the schema is written to ``rejects``."""
+    """The action topic from its earliest offset; what does not fit the schema is added to ``rejects``."""
     parsed = parse_json_actions(read_topic_folder(spark, folder, "actions")).withColumn("seq", strict_long(F.col("msg_key")))
     reason = F.coalesce("reason", F.when(F.col("seq").isNull(), "bad_key"))
     parsed = parsed.withColumn("reason", reason)
-    parsed.where(F.col("reason").isNotNull()).select("part_no", "msg_offset", "msg_key", "value", "reason").write.mode("overwrite").parquet(rejects)
+    bad = parsed.where(F.col("reason").isNotNull()).select("part_no", "msg_offset", "msg_key", "value", "reason")
+    known = read_output(spark, rejects, "part_no int, msg_offset bigint")
+    bad.join(known, ["part_no", "msg_offset"], "left_anti").write.mode("append").parquet(rejects)
     return parsed.where(F.col("reason").isNull()).select("seq", "rowtime", "user_id", "action", "value")
 
 
