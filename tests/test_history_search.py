@@ -25,7 +25,7 @@ def test_quarantine_keeps_original_fields(spark, scratch):
     """Made-up logs with one bad row each."""
     logs = {
         "login_log": "SELECT 1L AS log_id, 5L AS user_id, string(null) AS state",
-        "pay_log": "SELECT 1L AS log_id, long(null) AS order_id, ' PAY ' AS state",
+        "pay_log": "SELECT 1L AS log_id, bigint(null) AS order_id, ' PAY ' AS state",
         "money_log": "SELECT 1L AS log_id, 'u' AS uid, double('-inf') AS money",
     }
     for name, row in logs.items():

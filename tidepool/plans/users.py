@@ -48,8 +48,8 @@ USER_RETENTION_DAILY_SQL = """
 WITH d AS (SELECT DISTINCT user_id, date '1970-01-01' + floor(ts_ms / 86400000)::INT AS day FROM user_actions WHERE user_id IS NOT NULL),
 f AS (SELECT user_id, min(day) AS cohort_day FROM d GROUP BY 1),
 n AS (SELECT cohort_day, count(*)::BIGINT AS cohort_users FROM f GROUP BY 1)
-SELECT cohort_day, day - cohort_day AS days_after, count(*)::BIGINT AS users, cohort_users, count(*) / cohort_users AS share
-FROM d JOIN f USING (user_id) JOIN n USING (cohort_day) GROUP BY ALL
+SELECT cohort_day, day - cohort_day AS days_after, count(*)::BIGINT AS users, cohort_users, count(*) / any_value(cohort_users) AS share
+FROM d JOIN f USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_users
 """
 
 
