@@ -35,6 +35,8 @@ FREQUENT_IN_BATCH = 4
 N_CENTRES = 16
 #: Ids with at most one number each that are broadcast; more of them are joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
+#: Sizes of sets are looked up in bands, so many for each factor of e.
+BANDS = 32
 #: Length of the bitmap by which most pairs are told apart; a multiple of 64.
 BITS = 2048
 
@@ -186,11 +188,12 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     # Documents with the same set are one row of the matrix, named by the smallest id.
     classes = saved(named.groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("first")), "set-classes")
     texts = texts.where("doc_id is not null")
-    rare = rarest_shingles(texts, frequent_shingles(sets), n_words, percent)
+    firsts = sized(classes.select(F.col("first").alias("doc_id")).distinct(), MAX_BROADCAST_IDS)
+    rare = rarest_shingles(texts, frequent_shingles(sets), n_words, percent).join(firsts, "doc_id")
     by_gram = Window.partitionBy("gram")
     shared = rare.select("*", F.min("doc_id").over(by_gram).alias("low"), F.max("doc_id").over(by_gram).alias("high"), F.count("*").over(by_gram).alias("n_docs"))
     shared = shared.where("low < high").groupBy("gram", "doc_id", "text", "n", "left").agg(F.max("n_docs").alias("n_docs"))
-    shared = saved(shared.join(sized(classes.select(F.col("first").alias("doc_id")).distinct(), MAX_BROADCAST_IDS), "doc_id"), "shared-shingles")
+    shared = saved(shared, "shared-shingles")
     wanted = saved(shared.select("doc_id").distinct(), "compared-ids")
     compared = saved(texts.join(sized(wanted, MAX_BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
 
@@ -239,9 +242,19 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     links = saved(links.union(linked(tried)), "centre-links")
     groups = connected_components(links)
 
-    # Then the pairs that share an n-gram but still lie in different groups.
+    # Then the pairs that share an n-gram but still lie in different groups. Only documents outside an n-gram's largest
+    # group look for others, and only among sizes that allow a link, so neither a large group nor a common passage is
+    # paired with itself.
     placed = between(groups)
-    rest = possible(placed.join(placed.withColumnRenamed("x", "y"), "gram").where(apart & F.expr("x.doc_id < y.doc_id")))
+    counted = placed.groupBy("gram", "x.component").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    placed = placed.join(largest, "gram")
+    band = lambda size: F.floor(F.log(size) * BANDS).cast("int")
+    fewest, most = F.col("x.n") * percent / 100, (F.col("x.left") + 1) * (100 + percent) / percent - F.col("x.n")
+    looking = placed.where((F.col("x.component") != F.col("largest")) & (fewest <= most))
+    looking = looking.select("gram", "x", F.explode(F.sequence(band(fewest), band(most))).alias("band"))
+    found = placed.select("gram", F.col("x").alias("y"), band(F.col("x.n")).alias("band"), (F.col("x.component") == F.col("largest")).alias("in_largest"))
+    rest = possible(looking.join(found, ["gram", "band"]).where(apart & (F.col("in_largest") | F.expr("x.doc_id < y.doc_id"))))
     rest = saved(rest.join(stars.union(tried), ["a", "b"], "left_anti"), "pairs-between-groups")
     more = saved(linked(rest), "links-between-groups")
     if not more.isEmpty():
