@@ -1,6 +1,10 @@
 """Url rules and article extraction on small made-up pages."""
 
-from tidepool.llm.site_tree import extract_articles, page_blocks
+import time
+
+import pytest
+
+from tidepool.llm.site_tree import extract_articles, page_text
 from tidepool.llm.url_filter import judge_urls
 
 
@@ -51,9 +55,53 @@ def test_constant_lines_and_copies_leave_articles(spark):
 
 
 def test_names_skip_boxes_but_not_layouts():
-    shown = lambda html: " ".join(text for _, text in page_blocks(html))
+    shown = page_text
     for name in ("content has-sidebar", "no-comments", "with-banner", "widget"):
         assert shown(f"<div class='{name}'><article>Story</article><div class='share'>Send</div></div>") == "Story", name
     assert shown("<div id='sidebar'><main><p>Story</main></div><div class='widget-2'>Ad</div>") == "Story"
     assert shown("<article>Story</article><div id='comments'><article>Me too</article></div>") == "Story"
     assert shown("<div class='has-sidebar'>Story<div class='left sidebar'>Links</div></div>") == "Story"
+
+
+def test_boxes_by_first_and_last_word():
+    boxes = ("header", "site-header", "left-sidebar", "top-menu", "cookie-bar", "leftSidebar2", "ad_slot", "x comments-area")
+    for name in boxes:
+        assert page_text(f"<div class='{name}'>Box</div><article>Story</article>") == "Story", name
+    for html in ("<div class='article-header'>Story</div>", "<h2 id='comments'>Story</h2>", "<header>Story</header>"):
+        assert page_text(f"<article>{html}</article>") == "Story", html
+    assert page_text("<p>Let <math><mi>x</mi></math> be one") == "Let x be one"
+    assert page_text("a<span class='ad'>Buy</span>b<br>c</p>d") == "ab c d"
+
+
+def test_common_parts_of_articles_stay_and_those_around_go(spark):
+    page = lambda i: (
+        f"<div class='top'><div class='slogan'>We care</div><p>Hello</div><main><h2>Background</h2><p>Story {i}</main><div class='x'>The end"
+        if i < 12 else f"<div class='slogan'>We care</div><div class='body'><h2>Background</h2><p>Story {i}</div>"
+    )
+    rows = [(i, f"http://{'a' if i < 12 else 'b'}.com/{i}", page(i), i, "x") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, row long, blocks string")
+    got = {r.page_id: r.text for r in extract_articles(pages).collect()}
+    assert got[3] == "Background Story 3" and got[30] == "Story 30"
+
+
+@pytest.mark.parametrize("html", ["<b>x" * 20_000, "<div>" * 20_000 + "x", "<p><div>" + "<b>" * 20_000 + "<p>x</p>" * 20_000, "<table><tr><td>x" * 10_000])
+def test_broken_pages_take_linear_time(html):
+    from tidepool.llm.site_tree import read_page, shown_by_nodes
+
+    start = time.process_time()
+    shown_by_nodes(*read_page(html, {}))
+    assert time.process_time() - start < 2
+
+
+def test_workers_need_no_package():
+    """What is sent to workers runs where the package cannot be imported."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    code = cloudpickle.dumps(page_text)
+    run = "import sys; sys.path = [p for p in sys.path if p]; from pyspark import cloudpickle; " \
+          "f = cloudpickle.loads(sys.stdin.buffer.read()); print(f('<nav>a</nav><p>b')); assert 'tidepool' not in sys.modules"
+    done = subprocess.run([sys.executable, "-c", run], input=code, capture_output=True, cwd="/")
+    assert done.stdout == b"b\n", done.stderr.decode()

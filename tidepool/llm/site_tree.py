@@ -2,11 +2,14 @@
 
 Pages of one host come from the same templates. Their DOMs are merged into one tree, in which a
 node stands for an element's path of tags, classes and ids. A node is important when what it
-shows, with all it contains, differs from page to page: the entropy of its contents, over the
-entropy it would have if every page showed something else, is near one for articles and near zero
-for notices and slogans. The text directly in an element is a leaf of its own, so a constant line
-beside an article does not touch the article. What nodes of low importance show on many pages is
-removed, along with elements that by their tag or class are never part of an article.
+contains, or how its children are laid out, differs from page to page: the entropy of either, over
+the entropy it would have if every page were different, is near one for articles and near zero for
+notices and slogans. The text directly in an element is a leaf of its own, so a constant line
+beside an article does not touch the article. What nodes of low importance show on several pages is
+removed, along with elements that by their tag or name are never part of an article. Inside a page's
+article or main element only the latter go, so common headings stay.
+
+Each page is parsed once. Its blocks are kept in a table, and the merged trees are joined to them.
 """
 
 from __future__ import annotations
@@ -14,181 +17,289 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import landed, saved
+from tidepool.llm.tables import landed, saved, sized
 from tidepool.llm.url_filter import host_and_path
 
 #: Elements whose text is never part of an article.
 SKIPPED_TAGS = frozenset(
-    "aside button canvas datalist dialog footer form head iframe input math menu nav noscript object option script "
+    "aside button canvas datalist dialog footer form head iframe input menu nav noscript object option script "
     "select style svg template textarea title".split()
 )
-#: The same by a whole class, id or role, apart from a number at its end. Parts of names do not count: ``has-sidebar`` is a
-#: layout around the article.
-SKIPPED_NAMES = frozenset(
+#: Boxes by the last word of a class, id or role, such as ``left-sidebar``.
+BOXES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer "
     "menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply respond share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar widget "
-    "ad-banner ad-container ad-slot breadcrumb-nav comment-form comment-list comments-area comments-section cookie-banner "
-    "cookie-consent cookie-notice footer-nav main-menu main-nav nav-menu newsletter-signup related-articles related-posts "
-    "share-buttons sidebar-widget site-footer site-navigation social-links social-share widget-area".split()
+    "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Boxes by the first word, such as ``cookie-bar``.
+BOX_PARTS = frozenset("ad ads advert breadcrumb comment comments cookie cookies newsletter related share social widget".split())
+#: Names that begin so are layouts around an article.
+LAYOUTS = frozenset("has is no with without".split())
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math q s samp small span strike "
+    "strong sub sup time tt u var wbr mi mn mo mrow ms msup msub mfrac mtext".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that are no box whatever their name.
+NEVER_BOXES = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new one of the same kind closes, and the elements that keep them apart.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 ENCLOSING = frozenset("article aside blockquote body div footer form header main nav ol section table ul dl".split())
-#: A node is part of the template below this importance; what at least so many pages of the host show there is removed.
-MIN_IMPORTANCE, MIN_PAGES = 0.2, 10
+#: A node is part of the template below this importance.
+MIN_IMPORTANCE = 0.2
+#: Pages that all differ, which each node is taken to have been seen on besides the real ones: few equal pages prove little.
+ASSUMED_PAGES = 1.0
 
+MODULUS, RADIX = (1 << 61) - 1, 1_000_003
 
-class Blocks(HTMLParser):
-    """Collects (path, text) of the blocks of a page, without elements skipped by tag or name.
 
-    Elements are numbered in order; those in ``holders`` are not skipped by name.
+def digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=7).digest())
+
+
+class Node(NamedTuple):
+    """A block-level element: its parent's number, its path as a hash, and how it may be skipped."""
+
+    parent: int
+    path: int
+    box: bool
+    article: bool  # in the page's article or main element
+
+
+class Open(NamedTuple):
+    tag: str
+    node: int
+    skipped: bool
+
+
+class Page(HTMLParser):
+    """Nodes and blocks of a page. Elements skipped by tag leave nothing; boxes are nodes like others.
+
+    Every tag is handled in constant time, apart from the elements that it closes.
     """
 
-    def __init__(self, holders: frozenset[int] = frozenset()) -> None:
+    def __init__(self, paths: dict[tuple[int, str], int]) -> None:
         super().__init__(convert_charrefs=True)
-        self.holders, self.n_elements = holders, 0
-        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, skipped by tag, elements around it skipped by name
-        self.around: dict[str, list[tuple[int, ...]]] = {"main": [], "article": []}  # the last of these for each such element
-        self.blocks: list[tuple[str, str]] = []
+        self.paths = paths  # hashes of paths by the parent's hash and the element; pages share them
+        self.nodes = [Node(-1, 0, False, False)]
+        self.open = [Open("", 0, False)]
+        self.places: dict[str, list[int]] = {}  # of open elements by tag, and of enclosing ones by ""
+        self.blocks: list[tuple[int, str]] = []
+        self.main: list[int] = []
+        self.articles: list[int] = []
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = next((p for t, p, *_ in reversed(self.open) if t not in INLINE_TAGS), "")
-            self.blocks.append((path, text))
+            self.blocks.append((self.open[-1].node, text))
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE_TAGS:
+        inline = tag in INLINE_TAGS
+        if not inline:
             self.end_block()
         if tag in VOID_TAGS:
             return
         if tag in CLOSED_BY_NEXT:
-            self.close_element(CLOSED_BY_NEXT[tag].split(), ENCLOSING)
+            self.close_element(CLOSED_BY_NEXT[tag].split(), True)
         elif tag in ENCLOSING:
-            self.close_element(["p"], ENCLOSING)
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        above = self.open[-1] if self.open else ("", "", False, ())
-        in_article = any(t in ("article", "main") for t, *_ in self.open)
-        skipped = above[2] or tag in SKIPPED_TAGS or (tag == "header" and not in_article)
-        named, self.n_elements = above[3], self.n_elements + 1
-        if tag in self.around and not skipped:
-            self.around[tag].append(named)
-        elif tag not in ("html", "body") and self.n_elements not in self.holders:
-            if any(name.rstrip("-_0123456789") in SKIPPED_NAMES for name in names.split()):
-                named = (*named, self.n_elements)
-        style = ".".join([tag, *re.sub(r"\d+", "0", names).split()])
-        self.open.append((tag, above[1] if tag in INLINE_TAGS else f"{above[1]}/{style}", skipped, named))
-
-    def close_element(self, tags: list[str], within: frozenset[str]) -> None:
-        """Close the innermost open element among ``tags``, unless one of ``within`` lies between."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in tags:
-                if any(tag not in INLINE_TAGS for tag, *_ in self.open[i:]):
-                    self.end_block()
-                del self.open[i:]
-                return
-            if self.open[i][0] in within:
-                return
+            self.close_element(["p"], True)
+        above = self.open[-1]
+        around = self.nodes[above.node]
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        box = bool(names) and tag not in NEVER_BOXES and is_box(names, around.article)
+        skipped = above.skipped or tag in SKIPPED_TAGS or (tag == "header" and not around.article) or (inline and box)
+        node = above.node
+        if not inline and not skipped:
+            style = " ".join([tag, *re.sub(r"\d+", "0", names.lower()).split()])
+            path = self.paths.get((around.path, style))
+            if path is None:
+                path = self.paths[around.path, style] = digest(f"{around.path} {style}")
+            node = len(self.nodes)
+            self.nodes.append(Node(above.node, path, box, around.article or tag in ("article", "main")))
+            if tag == "main":
+                self.main.append(node)
+            elif tag == "article":
+                self.articles.append(node)
+        for key in (tag, "") if tag in ENCLOSING else (tag,):
+            self.places.setdefault(key, []).append(len(self.open))
+        self.open.append(Open(tag, node, skipped))
+
+    def close_element(self, tags: list[str], within: bool) -> None:
+        """Close the innermost open element among ``tags``; ``within``: unless an enclosing one lies between."""
+        place = max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+        if not place or (within and self.places.get("") and self.places[""][-1] > place):
+            return
+        closed = self.open[place:]
+        if any(tag not in INLINE_TAGS for tag, *_ in closed):
+            self.end_block()
+        for tag, *_ in closed:
+            self.places[tag].pop()
+            if tag in ENCLOSING:
+                self.places[""].pop()
+        del self.open[place:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self.end_block()
-        self.close_element([tag], frozenset() if tag not in INLINE_TAGS else ENCLOSING)
+        self.close_element([tag], tag in INLINE_TAGS)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and (self.open[-1][2] or self.open[-1][3])):
+        if not self.open[-1].skipped:
             self.text.append(data)
 
+    def without_boxes(self) -> list[tuple[int, str]]:
+        """The blocks that stand in no box.
 
-def page_blocks(html: str | None) -> list[tuple[str, str]]:
-    """The blocks of a page in order, as (path, text).
+        Elements around the page's main element are no boxes, nor are those around its first article when every
+        article stands in one.
+        """
+        boxed = [False] * len(self.nodes)
 
-    Elements around the page's main element are not skipped by name, nor are those around its
-    first article when every article stands in such elements.
-    """
+        def mark() -> None:
+            for i, node in enumerate(self.nodes):
+                boxed[i] = i not in holders and (node.box or (node.parent >= 0 and boxed[node.parent]))
 
-    def read(holders: frozenset[int]) -> Blocks:
-        parser = Blocks(holders)
-        parser.feed(html or "")
-        parser.close()
-        parser.end_block()
-        return parser
+        holders: set[int] = set()
+        mark()
+        chosen = self.main + (self.articles[:1] if self.articles and all(boxed[i] for i in self.articles) else [])
+        for node in chosen:
+            while node >= 0 and node not in holders:
+                holders.add(node)
+                node = self.nodes[node].parent
+        if holders:
+            mark()
+        return [(node, text) for node, text in self.blocks if not boxed[node]]
 
-    parser = read(frozenset())
-    articles = parser.around["article"]
-    holders = frozenset().union(*parser.around["main"], *(articles[:1] if all(articles) else ()))
-    return read(holders).blocks if holders else parser.blocks
 
+def is_box(names: str, in_article: bool) -> bool:
+    """Whether one of an element's names says that it is no part of an article."""
+    for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split():
+        words = [w for w in re.split(r"[-_]+", name.rstrip("-_0123456789")) if w]
+        if not words or words[0] in LAYOUTS or "with" in words:
+            continue
+        if words[-1] in BOXES or (len(words) > 1 and words[0] in BOX_PARTS) or (words[-1] == "header" and not in_article):
+            return True
+    return False
 
-def digest(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
+def read_page(html: str | None, paths: dict[tuple[int, str], int]) -> tuple[Page, list[tuple[int, str]]]:
+    page = Page(paths)
+    page.feed(html or "")
+    page.close()
+    page.end_block()
+    return page, page.without_boxes()
 
-@lru_cache(maxsize=1 << 16)
-def node_digest(node: str) -> int:
-    """The same for nodes, which come again on page after page."""
-    return digest(node)
 
+def page_text(html: str | None) -> str:
+    """The text of a page without elements skipped by tag or name."""
+    return " ".join(text for _, text in read_page(html, {})[1])
 
-@lru_cache(maxsize=1 << 16)
-def nodes_around(path: str) -> tuple[str, ...]:
-    """The nodes that show a block at ``path``: its own text as the leaf ``path/``, and every branch up to the root."""
-    return (f"{path}/", *(path[:i] for i in range(len(path) + 1) if i == len(path) or path[i] == "/"))
 
+class Shown(NamedTuple):
+    """What a node of a page shows: hashes of its path, its texts and its layout, and a stretch of the page's blocks."""
 
-def node_contents(blocks: list[tuple[str, str]]) -> dict[str, int]:
-    """What each node of a page shows with all it contains, as a hash of node and texts."""
-    shown: dict[str, list[str]] = {}
-    for path, text in blocks:
-        for node in nodes_around(path):
-            shown.setdefault(node, [node]).append(text)
-    return {node: digest("\n".join(texts)) for node, texts in shown.items()}
+    node: int
+    content: int
+    layout: int
+    first: int
+    end: int
 
 
-def template_contents(pages: DataFrame, min_importance: float, min_pages: int) -> DataFrame:
-    """(host, ``removed``): the contents that at least ``min_pages`` pages show in a node of low importance.
+def shown_by_nodes(page: Page, blocks: list[tuple[int, str]]) -> tuple[int, list[Shown]]:
+    """The hash of all blocks, and what every node shows that neither stands in the article nor holds it.
 
-    Pages of a host that show the same count as one, so copies of an article make no template.
+    A node's blocks stand next to each other, so their hash follows from that of the blocks so far. The text directly in
+    an element is a leaf. Nodes with the same path show the same thing: all that they contain together.
     """
-
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    prefix, children = [0], [0] * len(page.nodes)
+    first, end, leaves = {}, {}, []
+    for i, (node, text) in enumerate(blocks):
+        prefix.append((prefix[-1] * RADIX + digest(text)) % MODULUS)
+        first.setdefault(node, i)
+        end[node] = i + 1
+        leaves.append((node, i))
+    near_article = [node.article for node in page.nodes]
+    for n in range(len(page.nodes) - 1, 0, -1):  # children come after their parent
+        parent = page.nodes[n].parent
+        near_article[parent] |= near_article[n]
+        if n in first:
+            first[parent] = min(first[n], first.get(parent, first[n]))
+            end[parent] = max(end[n], end.get(parent, 0))
+            children[parent] = (children[parent] * RADIX + page.nodes[n].path) % MODULUS
+    hashed = lambda a, b: (prefix[b] - prefix[a] * pow(RADIX, b - a, MODULUS)) % MODULUS
+    found = [(page.nodes[n].path, children[n], a, end[n]) for n, a in sorted(first.items()) if n and not near_article[n]]
+    found += [(page.nodes[n].path ^ 1, 0, i, i + 1) for n, i in leaves if not page.nodes[n].article]
+    contents: dict[int, int] = {}
+    layouts: dict[int, int] = {}
+    for path, layout, a, b in found:
+        contents[path] = (contents.get(path, 0) * RADIX + hashed(a, b)) % MODULUS
+        layouts[path] = (layouts.get(path, 0) * RADIX + layout) % MODULUS
+    return prefix[-1], [Shown(path, contents[path], layouts[path], a, b) for path, _, a, b in found]
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with their ``blocks`` and ``nodes`` in place of the html; ``page`` is the hash of all that a page shows."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths: dict[tuple[int, str], int] = {}
+        shown = pa.struct([(name, pa.int64()) for name in Shown._fields])
         for batch in batches:
-            rows = []
-            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-                shown = node_contents(page_blocks(html))
-                rows += [(host, node_digest(node), content, shown[""]) for node, content in shown.items()]
-            columns = zip(*rows) if rows else [[]] * 4
-            types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["host", "node", "content", "page"])
-
-    contents = pages.select("host", "html").mapInArrow(nodes, "host string, node long, content long, page long")
-    counted = contents.groupBy("host", "node", "content").agg(F.count_distinct("page").alias("n"))
-    merged = counted.groupBy("host", "node").agg(
-        F.sum("n").alias("n_pages"),
-        F.sum(F.col("n") * F.log("n")).alias("n_log_n"),
-        F.collect_list(F.when(F.col("n") >= min_pages, F.col("content"))).alias("common"),
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                texts, nodes, whole = [], [], []
+                for html in part["html"]:
+                    page, blocks = read_page(html.as_py(), paths)
+                    texts.append([text for _, text in blocks])
+                    content, by_node = shown_by_nodes(page, blocks)
+                    whole.append(content)
+                    nodes.append([node._asdict() for node in by_node])
+                if len(paths) > 1_000_000:
+                    paths.clear()
+                columns = [pa.array(texts, pa.list_(pa.string())), pa.array(whole, pa.int64()), pa.array(nodes, pa.list_(shown))]
+                yield pa.record_batch([part["page_id"], part["url"], part["host"], *columns], ["page_id", "url", "host", "blocks", "page", "nodes"])
+
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return pages.mapInArrow(
+        parse, f"page_id {id_type}, url string, host string, blocks array<string>, page long, "
+        "nodes array<struct<node:long,content:long,layout:long,first:long,end:long>>"
+    )
+
+
+def importance(shown: DataFrame, by: str) -> DataFrame:
+    """(host, node, ``by_<by>``): the entropy of a column over the pages of a node, as a share of the greatest possible one.
+
+    ``ASSUMED_PAGES`` more pages, all different, are added to the real ones.
+    """
+    counted = shown.groupBy("host", "node", by).agg(F.count("*").alias("n"))
+    sums = counted.groupBy("host", "node").agg(F.sum("n").alias("n_pages"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
+    most = F.log(F.col("n_pages") + ASSUMED_PAGES)
+    return sums.select("host", "node", ((most - F.col("n_log_n") / (F.col("n_pages") + ASSUMED_PAGES)) / most).alias(f"by_{by}"))
+
+
+def template_contents(parsed: DataFrame, min_importance: float) -> DataFrame:
+    """(host, node, content): what several pages show in a node of low importance.
+
+    Pages of a host that show the same count as one, so copies of an article make no template.
+    """
+    shown = parsed.select("host", "page", F.inline("nodes")).groupBy("host", "page", "node").agg(
+        F.min("content").alias("content"), F.min("layout").alias("layout")
     )
-    entropy = F.log("n_pages") - F.col("n_log_n") / F.col("n_pages")
-    low = merged.where((F.size("common") > 0) & (F.col("n_pages") > 1)).where(entropy / F.log("n_pages") < min_importance)
-    return low.groupBy("host").agg(F.flatten(F.collect_list("common")).alias("removed"))
+    low = importance(shown, "content").where(F.col("by_content") < min_importance)
+    low = low.join(importance(shown, "layout").where(F.col("by_layout") < min_importance), ["host", "node"])
+    repeated = shown.groupBy("host", "node", "content").agg(F.count("*").alias("n")).where("n > 1")
+    return repeated.join(low, ["host", "node"]).select("host", "node", "content")
 
 
-def extract_articles(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_articles(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its length ``n_chars`` for every row of ``pages``.
 
     Blocks keep their order and are joined by one space; white space inside a block becomes one
@@ -196,26 +307,19 @@ def extract_articles(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, m
     rows are extracted alike; other columns are not read.
     """
     known = pages.select("page_id", "url", F.coalesce(host_and_path(F.col("url"))[0], F.lit("")).alias("host"), "html")
-    # Templates have few contents. The table is written first, so that Spark knows its size for the join.
-    common = saved(template_contents(known, min_importance, min_pages), "template-contents")
-    small = F.broadcast if common.count() <= 100_000 else lambda table: table
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, by_host = [], {}
-            for i, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
-                if host not in by_host:
-                    by_host[host] = frozenset(batch["removed"][i].as_py() or ())
-                blocks, removed = page_blocks(html), by_host[host]
-                if removed:
-                    gone = {node for node, content in node_contents(blocks).items() if content in removed}
-                    blocks = [(path, text) for path, text in blocks if gone.isdisjoint(nodes_around(path))]
-                texts.append(" ".join(text for _, text in blocks))
-            columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
-            yield pa.record_batch(columns, ["page_id", "url", "text", "n_chars"])
-
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return known.join(small(common), "host", "left").mapInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")
+    # The row numbers are fixed by writing them.
+    parsed = saved(parsed_pages(known).withColumn("row", F.monotonically_increasing_id()), "parsed-pages")
+    templates = saved(template_contents(parsed, min_importance), "template-contents")
+    gone = (
+        parsed.select("row", "host", F.inline("nodes")).join(sized(templates, 500_000), ["host", "node", "content"])
+        .groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("gone"))
+    )
+    taken = F.flatten(F.transform("gone", lambda g: F.sequence(g["first"], g["end"] - 1)))
+    left = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("blocks") - F.lit(1).cast("long")), taken)
+    kept = F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(F.transform(left, lambda i: F.get("blocks", i.cast("int"))))
+    text = F.array_join(kept, " ")
+    found = parsed.select("row", "page_id", "url", "blocks").join(gone, "row", "left").select("page_id", "url", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
