@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.spans import bound, listed, matches, replaced, tagged
+from tidepool.llm.spans import bound, listed, matches, near, replaced, tagged
 from tidepool.llm.tables import landed
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -27,11 +27,6 @@ ENDPOINT = r"(?:https?|s3|ftp|jdbc:[a-z0-9]+|mongodb|redis|amqp)://[^\x20\x09-\x
 REACH = 200
 
 
-def near(parts: Column, others: Column, reach: int) -> Column:
-    """The parts with one of ``others`` at most ``reach`` characters away."""
-    return F.filter(parts, lambda p: F.exists(others, lambda o: F.abs(o["start"] - p["start"]) <= reach))
-
-
 def secret_spans(text: Column, reach: int = REACH) -> Column:
     """Tagged spans of the secrets in a text: ``base`` has the plain kinds, ``weak`` the linked parts."""
     long_enough = lambda m: F.length(F.regexp_extract(m["text"], ASSIGN, 2)) >= 12

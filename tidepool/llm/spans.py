@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN_TYPE = "array<struct<start:int,end:int,text:string>>"
+#: Matches whose places are added up in one go.
+SPANS_AT_ONCE = 64
 TAGGED_TYPE = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -24,6 +26,7 @@ def matches(text: Column, pattern: str) -> Column:
     """
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.arrays_zip(F.slice(between, 1, F.size(between) - 1).alias("gap"), found.alias("found"))
     start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN_TYPE).alias("spans"))
 
     def step(done: Column, pair: Column) -> Column:
@@ -32,9 +35,50 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.array(F.struct(first.alias("start"), end.alias("end"), pair["found"].alias("text")))
         return F.struct(end.alias("at"), F.concat(F.coalesce(done["spans"], F.array().cast(SPAN_TYPE)), span).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(between) - 1).alias("gap"), found.alias("found"))
-    none = F.array().cast(SPAN_TYPE)
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda done: done["spans"])).otherwise(none)
+    def located(pairs: Column) -> Column:
+        """Each step copies the spans so far, so they are built in short parts, which are then moved to their places."""
+        number = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / SPANS_AT_ONCE).cast("int"))
+        parts = F.transform(number, lambda i: F.aggregate(F.slice(pairs, i * SPANS_AT_ONCE + 1, SPANS_AT_ONCE), start, step))
+        ends = lambda parts: F.aggregate(
+            parts, F.array(F.lit(0)), lambda ends, part: F.concat(ends, F.array(F.element_at(ends, -1) + part["at"]))
+        )
+        moved = lambda spans, by: F.transform(
+            spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["text"].alias("text"))
+        )
+        place = lambda parts: bound(ends(parts), lambda by: F.flatten(F.transform(parts, lambda part, i: moved(part["spans"], F.get(by, i)))))
+        return bound(parts, place)
+
+    return F.when(text.rlike(pattern), bound(pairs, located)).otherwise(F.array().cast(SPAN_TYPE))
+
+
+def near(parts: Column, others: Column, reach: int) -> Column:
+    """The parts with one of ``others`` at most ``reach`` characters away, by their starts.
+
+    Starts are sorted into stretches of ``reach`` characters. All within a stretch are near each other; of the
+    neighbouring ones, only the last or first start matters. So the time does not grow with the pairs.
+    """
+    stretch = lambda start: F.floor(start / reach).cast("int")
+    entry = lambda at, start: F.struct(at.alias("at"), start.alias("start"))
+    far = 1 << 30
+
+    def outermost(last: bool) -> Column:
+        """By stretch, the last or first of the other starts; one out of reach where there is none."""
+        numbers = F.sequence(F.lit(0), F.coalesce(F.array_max(F.transform(F.concat(parts, others), lambda s: stretch(s["start"]))), F.lit(0)) + 1)
+        none = F.transform(numbers, lambda at: entry(at, F.lit(-far if last else far)))
+        every = F.array_sort(F.concat(none, F.transform(others, lambda o: entry(stretch(o["start"]), o["start"]))))
+        step = 1 if last else -1
+        chosen = lambda every: F.filter(every, lambda e, i: (i + step < 0) | ~e["at"].eqNullSafe(F.get(every, i + step)["at"]))
+        return F.transform(bound(every, chosen), lambda e: e["start"])
+
+    def choose(ends: Column) -> Column:
+        def reached(p: Column) -> Column:
+            at, start = stretch(p["start"]), p["start"]
+            before = F.when(at > 0, start - F.get(ends["last"], at - 1) <= reach).otherwise(False)
+            return (F.get(ends["last"], at) >= 0) | before | (F.get(ends["first"], at + 1) - start <= reach)
+
+        return F.filter(parts, reached)
+
+    return bound(F.struct(outermost(True).alias("last"), outermost(False).alias("first")), choose)
 
 
 def tagged(spans: Column, kind: str, rank: int) -> Column:
