@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.arrays import BYTE_SYMBOLS, Hashes
 from tidepool.llm.repeats import byte_hashes, covered, settled_and_open, window_runs, with_runs
-from tidepool.llm.tables import landed, saved
+from tidepool.llm.tables import landed, saved, sized
 
 LENGTH = 200
 #: Bytes of the short piece by which equal strings find each other.
@@ -26,6 +27,9 @@ GRAM = 100
 SHALLOW = 24
 #: Stretches of text that one task sorts together, on average.
 STRETCHES_PER_TASK = 5_000
+#: Stretches with one short piece in common that are sorted together, at most; those of a more common piece are told
+#: apart by what surrounds it, in slices of so many places of the piece.
+MAX_TOGETHER, PLACES = 500, 20
 
 
 def agreeing(data: np.ndarray, starts: np.ndarray, depth: int = SHALLOW) -> np.ndarray:
@@ -111,17 +115,40 @@ def repeated_suffixes(data: bytes, starts: np.ndarray, length: int) -> np.ndarra
     return repeated
 
 
-def repeated_strings(texts: DataFrame, opened: DataFrame, length: int) -> DataFrame:
+def by_surroundings(text: bytes, run: dict, length: int, gram: int, places: int = PLACES) -> Iterator[tuple[int, int, int]]:
+    """(first string, number of strings, key) of slices of a run; equal strings have equal keys.
+
+    Equal strings have the run's short piece at the same place. Those with the piece within ``places`` neighbouring places
+    share all but ``places - 1`` of their bytes, and the key is a hash of these. So a common line that is shorter
+    than that does not bring strings of different texts together.
+    """
+    first, last = run["first"], run["first"] + run["size"] - 1
+    hashes = Hashes(BYTE_SYMBOLS[np.frombuffer(text[first : last + length], np.uint8)])
+    piece = first + int(np.argmax(hashes.each(gram).view(np.int64) == run["anchor"]))
+    for place in range(0, length - gram + 1, places):
+        a, b = max(first, piece - place - places + 1), min(last, piece - place)
+        if a <= b:
+            common = text[piece - place : piece - place + length - places + 1]
+            yield a, b - a + 1, int.from_bytes(hashlib.blake2b(common, digest_size=7).digest())
+
+
+def repeated_strings(texts: DataFrame, opened: DataFrame, length: int, gram: int, max_together: int) -> DataFrame:
     """Runs (doc_id, first, size) of strings in open runs that occur at least twice among them."""
     n_tasks = max(1, opened.count() // STRETCHES_PER_TASK)
+    # At most one for every ``max_together`` open runs.
+    common = saved(opened.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > max_together).select("anchor"), "common-pieces")
+    opened = opened.join(sized(common.withColumn("common", F.lit(True)), 500_000), "anchor", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["runs"].is_valid())
             rows = [
-                (i, r["first"], r["anchor"], text[r["first"] : r["first"] + r["size"] - 1 + length])
+                (i, first, key, text[first : first + size - 1 + length])
                 for i, text, own in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist())
                 for r in own
+                for first, size, key in (
+                    by_surroundings(text, r, length, gram) if r["common"] else [(r["first"], r["size"], r["anchor"])]
+                )
             ]
             columns = zip(*rows) if rows else [[]] * 4
             types = (pa.int64(), pa.int32(), pa.int64(), pa.binary())
@@ -144,7 +171,7 @@ def repeated_strings(texts: DataFrame, opened: DataFrame, length: int) -> DataFr
     return by_anchor.applyInArrow(sort, "doc_id long, first int, size int")
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, max_together: int = MAX_TOGETHER) -> DataFrame:
     """Each row of ``docs`` without the bytes in a string of ``length`` bytes that also starts elsewhere.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches), ``kept_sha256``
@@ -157,7 +184,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = G
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = saved(window_runs(texts, byte_hashes, length, gram), "byte-runs")
     settled, opened = settled_and_open(runs)
-    removed = settled.select("doc_id", "first", "size").unionByName(repeated_strings(texts, opened, length))
+    removed = settled.select("doc_id", "first", "size").unionByName(repeated_strings(texts, opened, length, gram, max_together))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
