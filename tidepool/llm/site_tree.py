@@ -318,6 +318,8 @@ def extract_articles(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -
     left = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("blocks") - F.lit(1).cast("long")), taken)
     kept = F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(F.transform(left, lambda i: F.get("blocks", i.cast("int"))))
     text = F.array_join(kept, " ")
+    # Texts are shuffled only when more pages than can be broadcast have something to remove.
+    gone = sized(saved(gone, "template-blocks"), 500_000)
     found = parsed.select("row", "page_id", "url", "blocks").join(gone, "row", "left").select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
