@@ -4,6 +4,11 @@ One Aho-Corasick automaton holds all pieces. It reads a text once; at each chara
 follows its output links to every piece that ends there, and each of them relaxes the best
 score of that position. The best path back from the end is the encoding. Characters that no
 piece covers are written as bytes, so decoding restores every text exactly.
+
+Models of merged pairs score a piece by its place in the order of merges, so a sum of scores
+says nothing about a whole text. For them, two pieces may follow each other only if merging
+their joint text gives these two again. That leaves the one path that merging the whole text
+gives, so the ids are those that the model's own encoder writes.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -25,14 +31,20 @@ SPACE = "▁"
 BYTE_PENALTY = 10.0
 #: Encodings of words that one task remembers, at most.
 REMEMBERED_WORDS = 400_000
+#: Neighbouring pieces of which one task remembers whether they may follow each other, at most.
+REMEMBERED_PAIRS = 400_000
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary: its text pieces as (text, id, score), and the ids of the 256 bytes."""
+    """A vocabulary: its text pieces as (text, id, score), and the ids of the 256 bytes.
+
+    ``merged`` tells that the pieces come from merging pairs, the highest score first.
+    """
 
     pieces: tuple[tuple[str, int, float], ...]
     byte_ids: tuple[int, ...]
+    merged: bool = False
 
     @property
     def by_words(self) -> bool:
@@ -41,26 +53,32 @@ class Pieces:
 
 
 def read_pieces(model_file: str) -> Pieces:
-    """Read a ``.model`` file. It must have byte pieces, since texts must survive a round trip."""
+    """Read a ``.model`` file. It must have byte pieces, since texts must survive a round trip.
+
+    Models of merged pairs are known by their scores: whole numbers, where others have logarithms.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
     byte_ids = tuple(i for i in ids if model.is_byte(i))
     if len(byte_ids) != 256:
         raise ValueError(f"{model_file} has no byte pieces")
     special = lambda i: model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
-    texts = ((model.id_to_piece(i).replace(SPACE, " "), i, model.get_score(i)) for i in ids if not special(i))
-    return Pieces(tuple(texts), byte_ids)
+    texts = tuple((model.id_to_piece(i).replace(SPACE, " "), i, model.get_score(i)) for i in ids if not special(i))
+    return Pieces(texts, byte_ids, merged=all(score.is_integer() for _, _, score in texts))
 
 
 class Encoder:
     """Encodes and decodes single texts; one is built in each task."""
 
     def __init__(self, vocabulary: Pieces):
+        self.alone = {text for text, _, _ in vocabulary.pieces if len(text) == 1}
         self.automaton = ahocorasick.Automaton()
         for text, i, score in vocabulary.pieces:
-            self.automaton.add_word(text, (score, len(text), i))
+            if not vocabulary.merged or self.alone.issuperset(text):  # merging starts from single characters
+                self.automaton.add_word(text, (score, len(text), i))
         self.automaton.make_automaton()
-        self.alone = {text for text, _, _ in vocabulary.pieces if len(text) == 1}
+        self.merged = vocabulary.merged
+        self.may_follow = lru_cache(REMEMBERED_PAIRS)(self.stay_apart)
         self.byte_ids = vocabulary.byte_ids
         self.byte_score = min(score for _, _, score in vocabulary.pieces) - BYTE_PENALTY
         self.texts = {i: text.encode() for text, i, _ in vocabulary.pieces}
@@ -69,11 +87,35 @@ class Encoder:
         self.words = re.compile(r"\n| *[^ \n]+| +").findall if vocabulary.by_words else lambda text: [text]
         self.known: dict[str, list[int]] = {}
 
+    def merge(self, text: str) -> list[str]:
+        """A short text after merging neighbours as long as a piece results, the best and then the first pair first."""
+        parts = list(text)
+        while len(parts) > 1:
+            joined = [(self.automaton.get(a + b, (float("-inf"),))[0], -at) for at, (a, b) in enumerate(zip(parts, parts[1:]))]
+            score, at = max(joined)
+            if score == float("-inf"):
+                break
+            parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
+        return parts
+
+    def stay_apart(self, before: int, piece: int) -> bool:
+        """Whether merging leaves two neighbouring pieces as they are; -1 before stands for bytes or the start."""
+        parts = [self.texts[i].decode() for i in (before, piece) if i >= 0]
+        return self.merge("".join(parts)) == parts
+
     def best_path(self, text: str) -> list[int]:
-        """Ids of the pieces with the highest total score; of equal paths, the first found."""
+        """Ids of the pieces with the highest total score; of equal paths, the first found.
+
+        With merged pieces, only paths count whose neighbours stay apart.
+        """
         # best[i]: of the text up to character i. Its last entry, which index -1 reads, stands for the start.
         best, last = [float("-inf")] * len(text) + [0.0], [(0, -1)] * len(text)
-        if self.alone.issuperset(text):  # a piece for every character: bytes are never better
+        if self.merged:
+            last[:-1] = [(0 if character in self.alone else 1, -1) for character in text]
+            for end, (_, length, i) in self.automaton.iter(text):
+                if last[end][0] == 0 and self.may_follow(last[end - length][1], i):
+                    last[end] = (length, i)
+        elif self.alone.issuperset(text):  # a piece for every character: bytes are never better
             for end, (score, length, i) in self.automaton.iter(text):
                 score += best[end - length]
                 if score > best[end]:
