@@ -393,3 +393,14 @@ def test_keyed_stream_job_on_odd_tables(spark, scratch, name):
     finally:
         spark.conf.unset("tidepool.scan.blockRows")
     _compare(result, oracle.duck(src), sql)
+
+
+def test_late_logins_correct_the_alerts(spark, scratch):
+    src, landed, run = oracle.data_dir(SOURCE), f"{scratch}/landed", f"{scratch}/run"
+    land(src, "login_log", landed, 4, 0, 2)
+    alerts.login_alert_correction_job(spark, landed, run, max_files_per_trigger=1)
+    land(src, "login_log", landed, 4, 2, 4)
+    for _ in range(2):  # nothing new the second time
+        corrections = alerts.login_alert_correction_job(spark, landed, run, max_files_per_trigger=1)
+        assert not corrections.where("is_add").isEmpty()
+        _compare(corrections, oracle.duck(src), alerts.LOGIN_ALERT_CORRECTION_SQL)

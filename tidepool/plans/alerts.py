@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.timefn import window_start_ms
 from tidepool.operators.dedup import first_delivery
 from tidepool.operators.messages import parse_ticks
+from tidepool.plans.logs import CONSECUTIVE_FAIL_LOGINS_SQL, fail_pairs
 from tidepool.session import new_run_dir
 from tidepool.sources.tables import stream_table
 from tidepool.sources.topics import topic_records_of
@@ -27,7 +28,7 @@ from tidepool.streaming.event_time import (
     spend_burst_pattern,
     tick_window_pattern,
 )
-from tidepool.streaming.runner import RunningJob
+from tidepool.streaming.runner import RunningJob, read_output
 
 OUT_OF_ORDER_MS = 500
 TICK_DELAY_MS = 3_000
@@ -51,6 +52,35 @@ def login_fail_alert_job(spark: SparkSession, data_dir: str, run_dir: str | None
             trigger, end_of_input)
 
 
+def login_alert_correction_job(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """What late rows change about the failed-login alerts: alerts to add and alerts to withdraw.
+
+    Alerts go out without waiting for late rows, which land in the late output. Each run takes the files that
+    have come since the last one, then judges all logins of the users with late rows again. The corrections are
+    written as a whole to ``<run>/corrections/upto=<batch>``, so a repeated run neither loses nor doubles any.
+    """
+    run = run_dir or new_run_dir(spark, "login_alert_correction_job")
+
+    def keep_logins(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch.drop("arrived_at").write.mode("overwrite").parquet(f"{run}/logins/batch_id={batch_id}")
+        return batch
+
+    job = EventTimeJob(run, consecutive_fail_pattern(), LOG_ARRIVAL, "ts_ms", OUT_OF_ORDER_MS,
+                       keep=["log_id", "user_id", "state", "ts_ms", "arrived_at"], prepare=keep_logins)
+    alerts = job.run(_log_stream(spark, data_dir, "login_log", ["log_id", "user_id", "state", "ts_ms"], max_files_per_trigger))
+    users = job.late_rows(spark, "user_id bigint").select("user_id").distinct()
+    logins = read_output(spark, f"{run}/logins", "log_id bigint, user_id bigint, state string, ts_ms bigint")
+    complete = fail_pairs(logins.join(users, "user_id", "left_semi"))
+    sent = alerts.join(users, "user_id", "left_semi")
+    # An alert on both sides adds up to nothing.
+    both = complete.withColumn("side", F.lit(1)).unionByName(sent.withColumn("side", F.lit(-1)))
+    changes = both.groupBy(*complete.columns).agg(F.sum("side").alias("side")).where("side <> 0")
+    path = f"{run}/corrections/upto={job.last_batch(spark)}"
+    changes.select((F.col("side") > 0).alias("is_add"), *complete.columns).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def order_pay_timeout_job(spark: SparkSession, data_dir: str, run_dir: str | None = None, trigger: str | None = None,
                           end_of_input: bool = True, max_files_per_trigger: int | None = None,
                           hold_ms: int | None = None) -> DataFrame | RunningJob:
@@ -144,6 +174,11 @@ SELECT user_id, pl AS first_log_id, log_id AS second_log_id, pt AS first_ts_ms,
 FROM o WHERE ps = 'fail' AND state = 'fail' AND ts_ms - pt < 5000
 """
 
+LOGIN_ALERT_CORRECTION_SQL = f"""
+WITH a AS ({LOGIN_FAIL_ALERT_SQL}), b AS ({CONSECUTIVE_FAIL_LOGINS_SQL})
+SELECT true AS is_add, * FROM (FROM b EXCEPT FROM a) UNION ALL SELECT false, * FROM (FROM a EXCEPT FROM b)
+"""
+
 ORDER_PAY_TIMEOUT_SQL = _on_time_sql("pay_log") + """
 , n AS (SELECT *,
           first_value(CASE WHEN state = 'pay' THEN ts_ms END IGNORE NULLS) OVER v AS pay_ts,

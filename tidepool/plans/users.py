@@ -5,16 +5,20 @@ Rows without a user are left out. Days are UTC dates of the event time, however
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.timefn import utc_day_of_ms, window_start_ms
 from tidepool.operators.sequence import ordered_scan, ordered_scans
-from tidepool.operators.windows import sessions
+from tidepool.operators.windows import ordered_values, sessions
+from tidepool.session import new_run_dir
 from tidepool.sources.tables import read_table
 
 SESSION_GAP_MS = 10_000
 HOUR_MS = 3_600_000
+#: Longest action path that is searched.
+MAX_PATH = 5
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +179,42 @@ t AS (SELECT ms, sum(sum(n)) OVER (ORDER BY ms) AS online FROM e GROUP BY ms)
 SELECT ms - ms % 3600000 AS hour_start_ms, max(online)::BIGINT AS peak_users, arg_min(ms, (-online, ms)) AS peak_ms
 FROM t GROUP BY 1 HAVING max(online) > 0
 """
+
+
+def frequent_action_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths of 2 to 5 actions that at least one percent of all sessions take, other actions in between or not.
+
+    Sessions are written once and read by the count and by every step of the search. Null actions are left out.
+    """
+    in_order = F.array_compact(ordered_values(["ts_ms", "seq"], "action"))
+    steps = F.transform(in_order, lambda action: F.array(action)).alias("sequence")
+    path = new_run_dir(spark, "frequent_action_paths")
+    sessions(_actions(spark, data_dir), ["user_id"], ["ts_ms", "seq"], "ts_ms", SESSION_GAP_MS, aggs=[steps]).select("sequence").write.parquet(path)
+    taken = spark.read.parquet(path)
+    total = taken.count()
+    # The search rounds its least number of sessions up; a little less than one percent keeps paths right at the limit.
+    found = PrefixSpan(minSupport=0.01 - 1e-12, maxPatternLength=MAX_PATH).findFrequentSequentialPatterns(taken)
+    return found.where((F.size("sequence") > 1) & (F.col("freq") * 100 >= total)).select(
+        F.flatten("sequence").alias("path"), F.col("freq").alias("sessions"), (F.col("freq") / F.lit(total)).alias("share")
+    )
+
+
+def _longer_paths_sql(n: int) -> str:
+    """Paths of ``n`` actions: each frequent shorter one with every action after its first place in a session."""
+    return f"""
+c{n} AS (SELECT c.sid, list_append(c.path, a.action) AS path, min(a.pos) AS pos
+         FROM c{n - 1} c JOIN f{n - 1} USING (path) JOIN a ON a.sid = c.sid AND a.pos > c.pos AND a.action IS NOT NULL
+         GROUP BY c.sid, c.path, a.action),
+f{n} AS (SELECT path, count(*)::BIGINT AS sessions FROM c{n} GROUP BY path HAVING 100 * count(*) >= (SELECT n FROM total))"""
+
+
+FREQUENT_ACTION_PATHS_SQL = f"""
+WITH g AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER w <= 10000 THEN 0 ELSE 1 END AS new
+           FROM user_actions WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq)),
+a AS (SELECT action, sum(new) OVER o AS sid, row_number() OVER o AS pos FROM g WINDOW o AS (ORDER BY user_id, ts_ms, seq ROWS UNBOUNDED PRECEDING)),
+total AS (SELECT count(DISTINCT sid) AS n FROM a),
+c1 AS (SELECT sid, [action] AS path, min(pos) AS pos FROM a WHERE action IS NOT NULL GROUP BY sid, action),
+f1 AS (SELECT DISTINCT path FROM c1), {",".join(map(_longer_paths_sql, range(2, MAX_PATH + 1)))}
+SELECT path, sessions, sessions / (SELECT n FROM total) AS share
+FROM ({" UNION ALL ".join(f"FROM f{n}" for n in range(2, MAX_PATH + 1))})
+"""
