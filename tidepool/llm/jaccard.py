@@ -152,6 +152,9 @@ def promising(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
 
 def overlaps(pairs: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
     """(a, b, ``n_both``, ``n_either``) for each pair: the chosen entries of the incidence product, in blocks of rows."""
+    # Few texts are in a pair; the others need not be shuffled.
+    ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    texts = texts.join(sized(ends, MAX_BROADCAST_IDS), "doc_id", "left_semi")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     rows = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
 
