@@ -29,6 +29,8 @@ from tidepool.llm.tables import landed
 SPACE = "▁"
 #: How much worse than the worst piece a character written as bytes is.
 BYTE_PENALTY = 10.0
+#: The score of a text that is no piece.
+NEVER = float("-inf")
 #: Encodings of words that one task remembers, at most.
 REMEMBERED_WORDS = 400_000
 #: Neighbouring pieces of which one task remembers whether they may follow each other, at most.
@@ -78,6 +80,7 @@ class Encoder:
                 self.automaton.add_word(text, (score, len(text), i))
         self.automaton.make_automaton()
         self.merged = vocabulary.merged
+        self.scores = {text: score for text, _, score in vocabulary.pieces if self.alone.issuperset(text)}
         self.may_follow = lru_cache(REMEMBERED_PAIRS)(self.stay_apart)
         self.byte_ids = vocabulary.byte_ids
         self.byte_score = min(score for _, _, score in vocabulary.pieces) - BYTE_PENALTY
@@ -89,13 +92,15 @@ class Encoder:
 
     def merge(self, text: str) -> list[str]:
         """A short text after merging neighbours as long as a piece results, the best and then the first pair first."""
+        score = lambda at: self.scores.get(parts[at] + parts[at + 1], NEVER)
         parts = list(text)
-        while len(parts) > 1:
-            joined = [(self.automaton.get(a + b, (float("-inf"),))[0], -at) for at, (a, b) in enumerate(zip(parts, parts[1:]))]
-            score, at = max(joined)
-            if score == float("-inf"):
-                break
-            parts[-at : 2 - at] = ["".join(parts[-at : 2 - at])]
+        joined = [score(at) for at in range(len(parts) - 1)]
+        while joined and (best := max(joined)) > NEVER:
+            at = joined.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            for side in range(max(at - 1, 0), min(at + 1, len(joined))):
+                joined[side] = score(side)
         return parts
 
     def stay_apart(self, before: int, piece: int) -> bool:
