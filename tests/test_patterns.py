@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidepool.operators import patterns
 from tidepool.operators.patterns import (
     consecutive_pairs,
     followed_by,
@@ -92,3 +93,15 @@ def test_repeated_within(spark):
     assert sum(m for c, m in got.values() if True) >= 1 + 3 + 6
     matches = repeated_within_matches(df, ["uid"], "ts", "log_id", pos, 5, 86_400_000)
     assert {(r.start_log_id, r.end_log_id, r.rows_in_match) for r in matches.collect()} == exp_matches
+
+
+def test_matches_across_blocks_of_ends(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "ENDS_PER_BLOCK", 4)
+    rows = [(uid, 1.0, t * 5_000_000, i) for uid, first in [("a", 0), (None, 100), ("b", 200)] for t, i in enumerate(range(first, first + 40))]
+    df = spark.createDataFrame(rows, "uid string, money double, ts long, log_id long")
+    matches = repeated_within_matches(df, ["uid"], "ts", "log_id", F.col("money") > 0, 5, 86_400_000)
+    got = [(r.start_log_id, r.end_log_id, r.rows_in_match) for r in matches.collect()]
+    assert sorted(got) == sorted(_brute_runs(rows, 5, 86_400_000)[1])
+    # Matches grow with the square of a run, so they are made after the join and never shuffled.
+    plan = matches._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.sequence import ordered_scan
 
+#: Neighbouring rows of a key that matches look up their ends in together.
+ENDS_PER_BLOCK = 512
+
 
 def consecutive_pairs(
     df: DataFrame,
@@ -145,22 +148,28 @@ def repeated_within_matches(
     A match is the first k qualifying rows from its start, for each k from
     ``min_count`` up to the start's run.  Columns: keys, ``start_<tie>``,
     ``end_<tie>``, ``end_<ts>``, ``rows_in_match``.  The output grows with the
-    square of a run's length, as the pattern's semantics require.
+    square of a run's length, as the pattern's semantics require; what is
+    shuffled is a row for each start and block of ``ENDS_PER_BLOCK`` ends.
     """
     runs, reals = _runs(df, keys, ts, tie, qualifies, within_ms)
+    first, last = F.col("pos") + (min_count - 1), F.col("pos") + F.col("run") - 1
+    block = lambda pos: F.floor(pos / ENDS_PER_BLOCK)
     starts = runs.where(F.col("run") >= min_count).select(
-        *keys,
-        F.col("_id").alias("_start"),
-        F.explode(F.sequence(F.lit(min_count), F.col("run").cast("int"))).alias("rows_in_match"),
-        F.col("pos"),
-    ).withColumn("_end_pos", F.col("pos") + F.col("rows_in_match") - 1)
-    ends = reals.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("pos").alias("_e_pos"), "_id", "_t")
-    cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_end_pos") == F.col("_e_pos")]
-    joined = starts.join(ends, cond)
-    return joined.select(
+        *keys, F.col("_id").alias("_start"), "pos", "run", F.explode(F.sequence(block(first), block(last))).alias("_block")
+    )
+    ends = reals.groupBy(*[F.col(k).alias(f"_e_{k}") for k in keys], block(F.col("pos")).alias("_e_block")).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "_id", "_t"))).alias("_ends")
+    ).withColumns({"_ids": F.col("_ends._id"), "_ts": F.col("_ends._t")}).drop("_ends")
+    cond = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_block") == F.col("_e_block")]
+    before = F.col("_block") * ENDS_PER_BLOCK
+    # Every start and block becomes its matches here, after the last shuffle.
+    matches = starts.join(ends, cond).withColumn("_at", F.explode(F.sequence(
+        F.greatest(first - before, F.lit(0)).cast("int"), F.least(last - before, F.lit(ENDS_PER_BLOCK - 1)).cast("int")
+    )))
+    return matches.select(
         *keys,
         F.col("_start").alias(f"start_{tie}"),
-        F.col("_id").alias(f"end_{tie}"),
-        F.col("_t").alias(f"end_{ts}"),
-        F.col("rows_in_match").cast("int").alias("rows_in_match"),
+        F.get("_ids", F.col("_at")).alias(f"end_{tie}"),
+        F.get("_ts", F.col("_at")).alias(f"end_{ts}"),
+        (before + F.col("_at") - F.col("pos") + 1).cast("int").alias("rows_in_match"),
     )
