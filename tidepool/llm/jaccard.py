@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -176,6 +176,11 @@ def overlaps(pairs: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
     return rows.mapInArrow(multiply, "a long, b long, n_both long, n_either long")
 
 
+def size_range(n: Column, left: Column, percent: int) -> tuple[Column, Column]:
+    """The sizes of sets that a set of ``n`` can be similar to, if ``left`` n-grams come after the first one in common."""
+    return n * percent / 100, (left + 1) * (100 + percent) / percent - n
+
+
 def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -194,8 +199,15 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     firsts = sized(classes.select(F.col("first").alias("doc_id")).distinct(), MAX_BROADCAST_IDS)
     rare = rarest_shingles(texts, frequent_shingles(sets), n_words, percent).join(firsts, "doc_id")
     by_gram = Window.partitionBy("gram")
-    shared = rare.select("*", F.min("doc_id").over(by_gram).alias("low"), F.max("doc_id").over(by_gram).alias("high"), F.count("*").over(by_gram).alias("n_docs"))
-    shared = shared.where("low < high").groupBy("gram", "doc_id", "text", "n", "left").agg(F.max("n_docs").alias("n_docs"))
+    by_size = by_gram.orderBy("n")
+    shared = rare.select(
+        "*", F.min("doc_id").over(by_gram).alias("low"), F.max("doc_id").over(by_gram).alias("high"), F.count("*").over(by_gram).alias("n_docs"),
+        F.min("n").over(by_gram).alias("least"), F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"),
+    )
+    # Many texts share an n-gram only with texts that are too long or too short for a link; those rows are left out.
+    fewest, most = size_range(F.col("n"), F.col("left"), percent)
+    partner = ((F.col("smaller") >= fewest) & (F.col("least") <= most)) | (F.col("larger") <= most)
+    shared = shared.where((F.col("low") < F.col("high")) & partner).groupBy("gram", "doc_id", "text", "n", "left").agg(F.max("n_docs").alias("n_docs"))
     shared = saved(shared, "shared-shingles")
     wanted = saved(shared.select("doc_id").distinct(), "compared-ids")
     compared = saved(texts.join(sized(wanted, MAX_BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
@@ -250,10 +262,11 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     # paired with itself.
     placed = between(groups)
     counted = placed.groupBy("gram", "x.component").agg(F.count("*").alias("n"))
-    largest = counted.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
+    largest = counted.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n_docs"))
     placed = placed.join(largest, "gram")
-    band = lambda size: F.floor(F.log(size) * BANDS).cast("int")
-    fewest, most = F.col("x.n") * percent / 100, (F.col("x.left") + 1) * (100 + percent) / percent - F.col("x.n")
+    # The few documents of most n-grams are all in one band, since a row for each band would be more than their pairs.
+    band = lambda size: F.when(F.col("n_docs") > BANDS, F.floor(F.log(size) * BANDS).cast("int")).otherwise(0)
+    fewest, most = size_range(F.col("x.n"), F.col("x.left"), percent)
     looking = placed.where((F.col("x.component") != F.col("largest")) & (fewest <= most))
     looking = looking.select("gram", "x", F.explode(F.sequence(band(fewest), band(most))).alias("band"))
     found = placed.select("gram", F.col("x").alias("y"), band(F.col("x.n")).alias("band"), (F.col("x.component") == F.col("largest")).alias("in_largest"))
