@@ -37,6 +37,9 @@ N_CENTRES = 16
 MAX_BROADCAST_IDS = 2_000_000
 #: Sizes of sets are looked up in bands, so many for each factor of e.
 BANDS = 32
+#: Similar documents have several of their rarest n-grams in common, one more for each so many that they must share in all.
+#: Fewer make chance matches rarer, for more rows to group.
+SHARED_PER_RARE = 20
 #: Length of the bitmap by which most pairs are told apart; a multiple of 64.
 BITS = 2048
 
@@ -91,11 +94,16 @@ def frequent_shingles(sets: DataFrame, limit: int = MAX_FREQUENT) -> np.ndarray:
     return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
 
 
+def rare_in_common(n: Column, percent: int) -> Column:
+    """How many of the ``rarest_shingles`` two similar texts have in common at least, if neither has fewer than ``n`` n-grams."""
+    return F.floor(n * percent / (100 * SHARED_PER_RARE)) + 1
+
+
 def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percent: int) -> DataFrame:
-    """The rarest n-grams of each text, as many as cannot all be missing in a similar one.
+    """The rarest n-grams of each text, so many that a similar one has ``rare_in_common`` of them.
 
-    One row for each: ``gram``, ``doc_id``, ``text`` (a name of the set), its size ``n``, and how many of its
-    n-grams are ``left``, that is, come after this one from the rarest to the most frequent.
+    One row for each: ``gram``, ``doc_id``, ``text`` (a name of the set if the id has ``several``, else 0), its size ``n``,
+    and how many of its n-grams are ``left``, that is, come after this one from the rarest to the most frequent.
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,9 +114,10 @@ def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percen
                 text, grams = text[order], grams[order]
                 size = np.bincount(text, minlength=b - a)
                 nth = np.arange(len(text)) - (np.cumsum(size) - size)[text]
-                rare = nth <= (size - -(-percent * size // 100))[text]
+                rare = nth <= (size - -(-percent * size // 100) + percent * size // (100 * SHARED_PER_RARE))[text]
                 names = np.zeros(b - a, np.uint64)
                 np.add.at(names, text, grams)
+                names[~batch["several"].slice(a, b - a).to_numpy(zero_copy_only=False)] = 0
                 names, text, left = (names >> np.uint64(32)).astype(np.uint32).view(np.int32), text[rare], (size[text] - nth - 1)[rare]
                 ids = batch["doc_id"].slice(a, b - a).take(pa.array(text))
                 columns = [grams[rare].view(np.int64), ids, names[text], size[text].astype(np.int32), left.astype(np.int32)]
@@ -177,8 +186,8 @@ def overlaps(pairs: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
 
 
 def size_range(n: Column, left: Column, percent: int) -> tuple[Column, Column]:
-    """The sizes of sets that a set of ``n`` can be similar to, if ``left`` n-grams come after the first one in common."""
-    return n * percent / 100, (left + 1) * (100 + percent) / percent - n
+    """The sizes of sets that a set of ``n`` can be similar to, if ``left`` n-grams come after one of the first in common."""
+    return n * percent / 100, (left + rare_in_common(n, percent)) * (100 + percent) / percent - n
 
 
 def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -195,9 +204,16 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     named = sets.where("n > 0 and doc_id is not null")
     # Documents with the same set are one row of the matrix, named by the smallest id.
     classes = saved(named.groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("first")), "set-classes")
+    first = named.join(classes, ["n", "sum1", "sum2"]).groupBy("doc_id").agg(
+        F.min("first").alias("first"), F.max(F.expr("doc_id = first")).alias("is_first"), F.expr("min(sum1) <> max(sum1)").alias("several")
+    )
+    first = saved(first, "first-copies")
     texts = texts.where("doc_id is not null")
-    firsts = sized(classes.select(F.col("first").alias("doc_id")).distinct(), MAX_BROADCAST_IDS)
-    rare = rarest_shingles(texts, frequent_shingles(sets), n_words, percent).join(firsts, "doc_id")
+    # Only the few ids that are copies or have several texts are looked up, so that the texts stay in place.
+    special = sized(first.where("several or not is_first").select("doc_id", "is_first", "several"), MAX_BROADCAST_IDS)
+    firsts = texts.join(special, "doc_id", "left").where(F.coalesce("is_first", F.lit(True)))
+    firsts = firsts.select("doc_id", "text", F.coalesce("several", F.lit(False)).alias("several"))
+    rare = rarest_shingles(firsts, frequent_shingles(sets), n_words, percent)
     by_gram = Window.partitionBy("gram")
     by_size = by_gram.orderBy("n")
     shared = rare.select(
@@ -209,8 +225,12 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     partner = ((F.col("smaller") >= fewest) & (F.col("least") <= most)) | (F.col("larger") <= most)
     shared = shared.where((F.col("low") < F.col("high")) & partner).groupBy("gram", "doc_id", "text", "n", "left").agg(F.max("n_docs").alias("n_docs"))
     shared = saved(shared, "shared-shingles")
-    wanted = saved(shared.select("doc_id").distinct(), "compared-ids")
-    compared = saved(texts.join(sized(wanted, MAX_BROADCAST_IDS), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
+    # In a large collection most texts share some rare n-gram by chance, but too few of them for a link.
+    degree = shared.groupBy("doc_id").agg(F.sum("n_docs").alias("degree"), F.count("*").alias("n_rare"), F.min("n").alias("n"))
+    enough = F.col("n_rare") >= rare_in_common(F.col("n") * percent / 100, percent)
+    degree = sized(saved(degree.where(enough).select("doc_id", "degree"), "compared-ids"), MAX_BROADCAST_IDS)
+    shared = saved(shared.join(degree, "doc_id"), "likely-shingles")
+    compared = saved(texts.join(degree.select("doc_id"), "doc_id").dropDuplicates(["doc_id", "text"]), "compared-texts")
 
     bits = saved(bitmaps(compared, n_words), "bitmaps")
 
@@ -218,9 +238,9 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
         pairs = saved(promising(pairs, bits, percent), "promising-pairs")
         return overlaps(pairs, compared, n_words).where(F.col("n_both") * 100 >= F.col("n_either") * percent).select("a", "b")
 
-    # Up to their first n-gram in common two documents share nothing; what is left must suffice for a link.
+    # Up to their first n-grams in common two documents share nothing else; what is left must suffice for a link.
     left = F.expr("least(x.left, y.left)")
-    near = (left + 1) * (100 + percent) >= F.expr("x.n + y.n") * percent
+    near = (left + rare_in_common(F.expr("least(x.n, y.n)"), percent)) * (100 + percent) >= F.expr("x.n + y.n") * percent
 
     def possible(rows: DataFrame) -> DataFrame:
         """Pairs (x, y), one row for each rare n-gram in common that is ``near``, that can still reach the similarity."""
@@ -232,16 +252,15 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
 
     # First each document with the best connected one that shares an n-gram.
     member = F.struct("doc_id", "text", "n", "left")
-    degree = saved(shared.groupBy("doc_id").agg(F.sum("n_docs").alias("degree")), "degrees")
-    hubs = shared.join(degree, "doc_id").groupBy("gram").agg(F.max_by(member, F.struct("degree", "doc_id")).alias("x"))
+    hubs = shared.groupBy("gram").agg(F.max_by(member, F.struct("degree", "doc_id")).alias("x"))
     stars = shared.select("gram", member.alias("y")).join(hubs, "gram").where(near & F.expr("x.doc_id <> y.doc_id"))
     stars = saved(possible(stars), "star-pairs")
     links = saved(linked(stars), "star-links")
     groups = connected_components(links)
 
-    def between(groups: DataFrame) -> DataFrame:
-        """(gram, x) for the n-grams whose documents lie in several groups; x is a document with its group."""
-        placed = shared.join(sized(groups, MAX_BROADCAST_IDS), F.col("doc_id") == F.col("id"), "left").select(
+    def between(groups: DataFrame, rows: DataFrame) -> DataFrame:
+        """(gram, x) for the n-grams of ``rows`` whose documents lie in several groups; x is a document with its group."""
+        placed = rows.join(sized(groups, MAX_BROADCAST_IDS), F.col("doc_id") == F.col("id"), "left").select(
             "gram", F.struct("doc_id", "text", "n", "left", F.coalesce("component", "doc_id").alias("component")).alias("x")
         )
         several = placed.groupBy("gram").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).where("low < high")
@@ -250,7 +269,7 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     apart = near & F.expr("x.component <> y.component")
 
     # Near copies that differ from the best connected one are often linked to others: a few are tried for all.
-    placed = between(groups)
+    placed = between(groups, shared)
     nth = F.row_number().over(by_gram.orderBy(F.xxhash64("x.doc_id"), "x.doc_id"))
     centres = placed.withColumn("nth", nth).where(F.col("nth") <= N_CENTRES).select("gram", F.col("x").alias("y"))
     tried = saved(possible(placed.join(centres, "gram").where(apart)).join(stars, ["a", "b"], "left_anti"), "centre-pairs")
@@ -260,7 +279,7 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     # Then the pairs that share an n-gram but still lie in different groups. Only documents outside an n-gram's largest
     # group look for others, and only among sizes that allow a link, so neither a large group nor a common passage is
     # paired with itself.
-    placed = between(groups)
+    placed = between(groups, placed.select("gram", "x.doc_id", "x.text", "x.n", "x.left"))
     counted = placed.groupBy("gram", "x.component").agg(F.count("*").alias("n"))
     largest = counted.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n_docs"))
     placed = placed.join(largest, "gram")
@@ -276,7 +295,6 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
-    first = named.join(classes, ["n", "sum1", "sum2"]).select("doc_id", "first").groupBy("doc_id").agg(F.min("first").alias("first"))
     component = first.join(groups, F.col("first") == F.col("id"), "left").select("doc_id", F.coalesce("component", "first").alias("component"))
     return sets.join(component, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
