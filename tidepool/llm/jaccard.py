@@ -87,11 +87,22 @@ def set_sizes(texts: DataFrame, n_words: int) -> DataFrame:
     return texts.mapInArrow(measure, "doc_id long, n long, sum1 long, sum2 long, frequent array<struct<gram:long,n:long>>")
 
 
-def frequent_shingles(sets: DataFrame, limit: int = MAX_FREQUENT) -> np.ndarray:
-    """The most frequent n-grams among those that are frequent in some batch; at most ``limit``."""
+def frequent_shingles(sets: DataFrame, limit: int = MAX_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams among those that are frequent in some batch, at most ``limit``, and the rank of each; the rarest has 1."""
     counted = sets.select(F.inline("frequent")).groupBy("gram").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "gram").limit(limit).select("gram").toPandas()
-    return np.sort(top["gram"].to_numpy(np.int64).view(np.uint64))
+    grams = top["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], (len(grams) - order).astype(np.int32)
+
+
+def ranks(grams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The rank of each n-gram among the frequent ones; 0 for all others."""
+    known, rank = frequent
+    if not len(known):
+        return np.zeros(len(grams), np.int32)
+    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[at] == grams, rank[at], 0)
 
 
 def rare_in_common(n: Column, percent: int) -> Column:
@@ -99,7 +110,7 @@ def rare_in_common(n: Column, percent: int) -> Column:
     return F.floor(n * percent / (100 * SHARED_PER_RARE)) + 1
 
 
-def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percent: int) -> DataFrame:
+def rarest_shingles(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], n_words: int, percent: int) -> DataFrame:
     """The rarest n-grams of each text, so many that a similar one has ``rare_in_common`` of them.
 
     One row for each: ``gram``, ``doc_id``, ``text`` (a name of the set if the id has ``several``, else 0), its size ``n``,
@@ -110,7 +121,7 @@ def rarest_shingles(texts: DataFrame, frequent: np.ndarray, n_words: int, percen
         for batch in batches:
             for a, b, data, offsets in chunks(batch["text"]):
                 text, grams = shingle_sets(data, offsets, n_words)
-                order = np.lexsort((grams, np.isin(grams, frequent), text))
+                order = np.lexsort((grams, ranks(grams, frequent), text))
                 text, grams = text[order], grams[order]
                 size = np.bincount(text, minlength=b - a)
                 nth = np.arange(len(text)) - (np.cumsum(size) - size)[text]
@@ -185,9 +196,9 @@ def overlaps(pairs: DataFrame, texts: DataFrame, n_words: int) -> DataFrame:
     return rows.mapInArrow(multiply, "a long, b long, n_both long, n_either long")
 
 
-def size_range(n: Column, left: Column, percent: int) -> tuple[Column, Column]:
-    """The sizes of sets that a set of ``n`` can be similar to, if ``left`` n-grams come after one of the first in common."""
-    return n * percent / 100, (left + rare_in_common(n, percent)) * (100 + percent) / percent - n
+def size_range(n: Column, left: Column, so_far: Column | int, percent: int) -> tuple[Column, Column]:
+    """The sizes of sets that a set of ``n`` can be similar to, if ``so_far`` n-grams are in common and ``left`` more come after them."""
+    return n * percent / 100, (left + so_far) * (100 + percent) / percent - n
 
 
 def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -221,7 +232,7 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
         F.min("n").over(by_gram).alias("least"), F.lag("n").over(by_size).alias("smaller"), F.lead("n").over(by_size).alias("larger"),
     )
     # Many texts share an n-gram only with texts that are too long or too short for a link; those rows are left out.
-    fewest, most = size_range(F.col("n"), F.col("left"), percent)
+    fewest, most = size_range(F.col("n"), F.col("left"), rare_in_common(F.col("n"), percent), percent)
     partner = ((F.col("smaller") >= fewest) & (F.col("least") <= most)) | (F.col("larger") <= most)
     shared = shared.where((F.col("low") < F.col("high")) & partner).groupBy("gram", "doc_id", "text", "n", "left").agg(F.max("n_docs").alias("n_docs"))
     shared = saved(shared, "shared-shingles")
@@ -250,9 +261,10 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
         ).agg((F.count("*") + F.min(left)).alias("most"))  # those in common so far, and all that are left after the last one
         return counted.where(F.col("most") * (100 + percent) >= F.col("n_sum") * percent).select("a", "b").distinct()
 
-    # First each document with the best connected one that shares an n-gram.
+    # First each document with the best connected one that shares an n-gram. Among equals it is the one with most n-grams left:
+    # the text that others were copied from has none of its own, and is like more of them than any copy is.
     member = F.struct("doc_id", "text", "n", "left")
-    hubs = shared.groupBy("gram").agg(F.max_by(member, F.struct("degree", "doc_id")).alias("x"))
+    hubs = shared.groupBy("gram").agg(F.max_by(member, F.struct("degree", "left", "doc_id")).alias("x"))
     stars = shared.select("gram", member.alias("y")).join(hubs, "gram").where(near & F.expr("x.doc_id <> y.doc_id"))
     stars = saved(possible(stars), "star-pairs")
     links = saved(linked(stars), "star-links")
@@ -266,30 +278,32 @@ def similar_groups(docs: DataFrame, n_words: int = N_WORDS, percent: int = SIMIL
         several = placed.groupBy("gram").agg(F.min("x.component").alias("low"), F.max("x.component").alias("high")).where("low < high")
         return saved(placed.join(several.select("gram"), "gram"), "shingles-between-groups")
 
-    apart = near & F.expr("x.component <> y.component")
+    apart = F.expr("x.component <> y.component")
 
     # Near copies that differ from the best connected one are often linked to others: a few are tried for all.
     placed = between(groups, shared)
     nth = F.row_number().over(by_gram.orderBy(F.xxhash64("x.doc_id"), "x.doc_id"))
     centres = placed.withColumn("nth", nth).where(F.col("nth") <= N_CENTRES).select("gram", F.col("x").alias("y"))
-    tried = saved(possible(placed.join(centres, "gram").where(apart)).join(stars, ["a", "b"], "left_anti"), "centre-pairs")
+    tried = saved(possible(placed.join(centres, "gram").where(near & apart)).join(stars, ["a", "b"], "left_anti"), "centre-pairs")
     links = saved(links.union(linked(tried)), "centre-links")
     groups = connected_components(links)
 
     # Then the pairs that share an n-gram but still lie in different groups. Only documents outside an n-gram's largest
     # group look for others, and only among sizes that allow a link, so neither a large group nor a common passage is
-    # paired with itself.
+    # paired with itself. The first n-gram in common is enough to find a pair, and there all that are left must suffice:
+    # a text that is a little too different from a large group has its own n-grams first, and then too few are left.
     placed = between(groups, placed.select("gram", "x.doc_id", "x.text", "x.n", "x.left"))
     counted = placed.groupBy("gram", "x.component").agg(F.count("*").alias("n"))
     largest = counted.groupBy("gram").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n_docs"))
     placed = placed.join(largest, "gram")
     # The few documents of most n-grams are all in one band, since a row for each band would be more than their pairs.
     band = lambda size: F.when(F.col("n_docs") > BANDS, F.floor(F.log(size) * BANDS).cast("int")).otherwise(0)
-    fewest, most = size_range(F.col("x.n"), F.col("x.left"), percent)
+    fewest, most = size_range(F.col("x.n"), F.col("x.left"), 1, percent)
     looking = placed.where((F.col("x.component") != F.col("largest")) & (fewest <= most))
     looking = looking.select("gram", "x", F.explode(F.sequence(band(fewest), band(most))).alias("band"))
     found = placed.select("gram", F.col("x").alias("y"), band(F.col("x.n")).alias("band"), (F.col("x.component") == F.col("largest")).alias("in_largest"))
-    rest = possible(looking.join(found, ["gram", "band"]).where(apart & (F.col("in_largest") | F.expr("x.doc_id < y.doc_id"))))
+    enough_left = (left + 1) * (100 + percent) >= F.expr("x.n + y.n") * percent
+    rest = possible(looking.join(found, ["gram", "band"]).where(enough_left & apart & (F.col("in_largest") | F.expr("x.doc_id < y.doc_id"))))
     rest = saved(rest.join(stars.union(tried), ["a", "b"], "left_anti"), "pairs-between-groups")
     more = saved(linked(rest), "links-between-groups")
     if not more.isEmpty():
