@@ -10,6 +10,7 @@ import pytest
 
 import oracle
 from tidepool.plans import actions, alerts, streams, students, topics, words
+from tidepool.streaming.event_time import EventTimeJob
 
 SOURCE = "sf0.001"
 
@@ -404,3 +405,28 @@ def test_late_logins_correct_the_alerts(spark, scratch):
         corrections = alerts.login_alert_correction_job(spark, landed, run, max_files_per_trigger=1)
         assert not corrections.where("is_add").isEmpty()
         _compare(corrections, oracle.duck(src), alerts.LOGIN_ALERT_CORRECTION_SQL)
+
+
+def test_rows_held_to_the_end_are_read_once(spark, scratch, monkeypatch):
+    """Without a bound on the order of files, only the end of the input looks at the rows that were held."""
+    reads, held = [], EventTimeJob._held
+    monkeypatch.setattr(EventTimeJob, "_held", lambda self, spark, first, last: reads.append((first, last)) or held(self, spark, first, last))
+    os.makedirs(f"{scratch}/landed")
+    _logins(spark, f"{scratch}/landed/login_log-0.parquet", [(1, "fail", 1000, 1000), (2, "fail", 2000, 2000)])
+    out = alerts.login_fail_alert_job(spark, f"{scratch}/landed", run_dir=f"{scratch}/run")
+    assert [(r.first_log_id, r.second_log_id) for r in out.collect()] == [(1, 2)]
+    assert reads == [(0, 0)]
+
+
+def test_a_bound_set_later_counts_the_rows_already_held(spark, scratch):
+    """The newest arrival is in the first file, which was held before there was a bound."""
+    landed, run = f"{scratch}/landed", f"{scratch}/run"
+    os.makedirs(landed)
+    _logins(spark, f"{landed}/login_log-0.parquet", [(1, "fail", 1000, 1000), (3, "success", 9000, 9000)])
+    alerts.login_fail_alert_job(spark, landed, run_dir=run, end_of_input=False)
+    _logins(spark, f"{landed}/login_log-1.parquet", [(2, "fail", 2000, 2000)])
+    alerts.login_fail_alert_job(spark, landed, run_dir=run, end_of_input=False, hold_ms=0)
+    progress = spark.read.parquet(f"{run}/meta/batch_id=1").first()
+    assert (progress.newest, progress.cut) == (9_000_000, 9_000_000)
+    out = alerts.login_fail_alert_job(spark, landed, run_dir=run, hold_ms=0)
+    assert [(r.first_log_id, r.second_log_id) for r in out.collect()] == [(1, 2)]

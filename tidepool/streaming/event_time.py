@@ -51,8 +51,8 @@ class Pattern:
     ``step(state, on_time, watermark, final)`` returns (emitted rows, new
     state), optionally followed by a list of intermediate DataFrames both are
     computed from; those are persisted for the micro-batch and released after
-    it is written.  ``watermark`` is None before any event, ``final`` releases
-    all.
+    it is written.  ``watermark`` is None before any event and when ``final``
+    releases all.
     """
 
     input_schema: str
@@ -208,8 +208,8 @@ class Progress(NamedTuple):
 
     ``version``: the last batch that took held rows further and wrote state;
     ``held_from``: the first batch with rows still held; ``newest``: the
-    greatest arrival so far and ``cut``: arrivals before it have been taken
-    (both in microseconds); ``max_ts``: the greatest event time among those taken.
+    greatest arrival seen and ``cut``: arrivals before it have been taken (both
+    in microseconds, neither known while all rows are held to the end); ``max_ts``: the greatest event time among those taken.
     """
 
     version: int = -1
@@ -298,7 +298,11 @@ class EventTimeJob:
             if self.prepare is not None:
                 batch.unpersist()
         at = F.unix_micros(self.arrival[0])
-        oldest, newest = self._held(spark, batch_id, batch_id).agg(F.min(at), F.max(at)).first()
+        oldest = newest = None
+        if self.hold_ms is not None or before.cut is not None:
+            # Until there is a cut, batches may have been held without a look at their arrivals.
+            first = before.held_from if before.cut is None else batch_id
+            oldest, newest = self._held(spark, first, batch_id).agg(F.min(at), F.max(at)).first()
         if oldest is not None and before.cut is not None and oldest < before.cut:
             behind = self._held(spark, batch_id, batch_id).where(at < before.cut).drop("batch_id")
             missed = (F.lit(before.cut) - at) / 1000
@@ -321,7 +325,7 @@ class EventTimeJob:
     def _take(self, spark: SparkSession, rows: DataFrame, before: Progress, batch_id: int, final: bool) -> int | None:
         """Run the pattern over the next rows in arrival order and write what it decides.
 
-        Returns the greatest event time so far. ``final`` decides everything and keeps no state.
+        Returns the greatest event time so far, for the next batch. ``final`` decides everything and keeps no state.
         """
         kept: list[DataFrame] = []
         max_ts, watermark = before.max_ts, None
@@ -335,9 +339,10 @@ class EventTimeJob:
                 marked.where("_late").select(*self.keep, "watermark_ms").write.mode("overwrite").parquet(
                     f"{self.root}/late/batch_id={batch_id}/ended={int(final)}"
                 )
-                latest = marked.agg(F.max(self.ts)).first()[0]
-                max_ts = max((v for v in (before.max_ts, latest) if v is not None), default=None)
-                watermark = None if max_ts is None else max_ts - self.delay
+                if not final:
+                    latest = marked.agg(F.max(self.ts)).first()[0]
+                    max_ts = max((v for v in (before.max_ts, latest) if v is not None), default=None)
+                    watermark = None if max_ts is None else max_ts - self.delay
                 rows = marked.where(~F.col("_late"))
             emitted, state, *shared = self.pattern.step(self._state(spark, before.version), rows, watermark, final)
             kept += shared[0] if shared else []
