@@ -1,12 +1,13 @@
 """The ordered scan against a plain per-key loop, with hot keys forced to split."""
 
 import random
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators.sequence import ordered_scan
+from tidepool.operators.sequence import ordered_scan, ordered_scans
 
 
 def _rows(seed, n=1500):
@@ -125,3 +126,14 @@ def test_ordered_scan_with_tiny_blocks(spark):
     for r in got:
         e = exp[r["id"]]
         assert (r.p1, r.p2, r.s, r.nx, r.pos) == (e["p1"], e["p2"], e["s"], e["nx"], e["pos"]), r["id"]
+
+
+def test_later_steps_repeat_only_split_keys(spark):
+    """A key of null is split like any other; keys of few rows are not sorted again for what blocks inherit."""
+    df = spark.range(200).selectExpr("if(id < 150, null, id) AS k", "id AS seq")
+    number = lambda d: d.withColumn("new", (F.col("prev").isNull() | (F.col("seq") % 10 == 0)).cast("int"))
+    steps = [(None, {"lags": {"prev": ("seq", 1)}}), (number, {"running": {"session": ("sum", "new")}})]
+    out = ordered_scans(df, ["k"], ["seq"], steps, block_rows=25)
+    assert sorted((r.seq, r.session) for r in out.collect()) == [(i, i // 10 + 1 if i < 150 else 1) for i in range(200)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join LeftOuter, \(k#\w+ <=> __tp_k0", plan)) == 1

shop_funnel_daily: only split users are sorted again for block summaries

Symptom: On 36 million actions, tasks of the funnel spilled 11,375 MB from memory (1727 MB on disk).
Evidence: One user has more rows than fit a block and is split. What its later blocks inherit in the second and third pass was summed up from the earlier passes' windows, run again over all users and filtered afterwards. These repeats made 8188 MB of the spill.
Fix: Windows are partitioned by the block number, and now only blocks of split keys have one. So the filter moves ahead of the shuffle and the windows, and the repeats handle split users alone. All ordered scans with several passes gain, such as sessions.
Effect: at 1 GB of input CPU 384 -> 340 s, shuffle 1.34 -> 0.81 GB, spill 0.05 -> 0.04 GB, read 1.15 -> 1.15 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1825 -> 1184 s, shuffle 8.07 -> 4.90 GB, spill 0.44 -> 0.27 GB, read 6.90 -> 6.90 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 451 -> 344 s, shuffle 1.33 -> 0.89 GB, spill 0.09 -> 0.04 GB, read 1.13 -> 1.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -208,7 +208,9 @@ def ordered_scans(
         df = df.withColumn(f"{_P}all", F.lit(0))
         keys = [f"{_P}all"]
     blocks = assign_blocks(df, keys, block_on or order[0], block_rows, spread=keys == [f"{_P}all"])
-    cur = df if blocks is None else blocks
+    # Only blocks of split keys keep a number. As windows are partitioned by it, a later step's summaries
+    # filter on it ahead of the earlier windows and run those again for split keys' rows alone.
+    cur = df if blocks is None else blocks.select(*df.columns, F.when(F.col(f"{_P}split"), F.col(f"{_P}blk")).alias(f"{_P}blk"))
     added: list[str] = []
     for prepare, spec in steps:
         if prepare is not None:
@@ -242,7 +244,7 @@ def _normalize(spec: Mapping) -> dict:
 
 
 def _blocked_scan(blocked, keys, order, lags, running, following, prior, position, remaining):
-    """One scan over rows carrying ``__tp_blk``/``__tp_split``; keeps those columns."""
+    """One scan over rows carrying ``__tp_blk``, null for keys that are not split; keeps that column."""
     base_cols = list(blocked.columns)
     part = keys + [f"{_P}blk"]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -269,7 +271,7 @@ def _blocked_scan(blocked, keys, order, lags, running, following, prior, positio
     )
 
     # Per-block summaries of split keys, then what each block inherits.
-    hot = blocked.where(F.col(f"{_P}split"))
+    hot = blocked.where(F.col(f"{_P}blk").isNotNull())
     ocols = [F.col(c) for c in order]
     lag_src = list(dict.fromkeys(c for c, _ in lags.values()))
     depth = max((k for _, k in lags.values()), default=0)
